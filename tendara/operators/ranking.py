@@ -6,6 +6,11 @@ several partitions because the order ends in a unique key), numbers rows
 inside each partition, and adds the row counts of earlier partitions. The
 per-partition counts table has one row per partition, so broadcasting it is
 bounded by the partition count, not by the data.
+
+The sorted, numbered rows are read twice (for the counts and for the final
+numbers), so they are checkpointed once to the session's checkpoint folder:
+a recomputed range shuffle could choose other bounds, and the two reads must
+see the same partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tendara.session import checkpoint_dir
+
 _PART = "_rank_part"
 _ROW = "_rank_row"
 _GLOBAL = "_rank_global"
@@ -31,12 +38,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     `order` must end in a unique key so the rank is deterministic.
     """
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
-    # An explicit partition count keeps the range layout fixed under adaptive execution,
-    # so both uses of `staged` below see the same partitions.
+    # An explicit partition count keeps adaptive execution from merging range partitions.
     staged = (df.repartitionByRange(_partitions(df), *keys)
               .sortWithinPartitions(*keys)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)))
+    checkpoint_dir(df.sparkSession)
+    staged = staged.checkpoint(eager=True)
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,
@@ -48,10 +56,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     if not within:
         return ranked.withColumn(name, F.col(_GLOBAL).cast("int")).drop(_GLOBAL)
     firsts = ranked.groupBy(*within).agg(F.min(_GLOBAL).alias("_first"))
-    cond = None
-    for c in within:
-        eq = ranked[c].eqNullSafe(firsts[c])
-        cond = eq if cond is None else cond & eq
     joined = ranked.join(firsts.withColumnsRenamed({c: f"_w_{c}" for c in within}),
                          on=[ranked[c].eqNullSafe(F.col(f"_w_{c}")) for c in within])
     return (joined.withColumn(name, (F.col(_GLOBAL) - F.col("_first") + 1).cast("int"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import search
+from tendara.plans import accounts, rfq, search
+from tendara.sources import change_log
 from tendara.sources import tables as table_source
 from tendara.sources.tables import Tables
 
@@ -48,3 +49,87 @@ def project_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_stats(spark: SparkSession, root: str) -> DataFrame:
     return search.sector_stats(Tables(spark, root))
+
+
+def rfq_inbox(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.rfq_inbox(Tables(spark, root), pillar="valves")
+
+
+def buyer_rfqs(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.buyer_rfqs(Tables(spark, root))
+
+
+def rfq_detail(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.rfq_detail(Tables(spark, root))
+
+
+def buyer_rfq_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.buyer_rfq_stats(Tables(spark, root))
+
+
+def supplier_rfq_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.supplier_rfq_stats(Tables(spark, root))
+
+
+def quote_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.quote_summary(Tables(spark, root))
+
+
+def rank_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.rank_quotes(Tables(spark, root))
+
+
+def price_documents(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.price_documents(Tables(spark, root))
+
+
+def issue_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.issue_invoices(Tables(spark, root))
+
+
+def invoice_history(spark: SparkSession, root: str) -> DataFrame:
+    return rfq.invoice_history(Tables(spark, root))
+
+
+def emergency_queue(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.emergency_queue(Tables(spark, root))
+
+
+def score_history(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.score_history(Tables(spark, root))
+
+
+def plan_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.plan_catalog(Tables(spark, root))
+
+
+def current_subscription(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.current_subscription(Tables(spark, root))
+
+
+def account_view(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.account_view(Tables(spark, root))
+
+
+def resolve_emails(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.resolve_emails(Tables(spark, root))
+
+
+def platform_stats(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.platform_stats(Tables(spark, root))
+
+
+def recent_users(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.recent_users(Tables(spark, root))
+
+
+def owner_company(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.owner_companies(Tables(spark, root))
+
+
+def pending_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return accounts.pending_suppliers(Tables(spark, root))
+
+
+def ingest_change_requests(spark: SparkSession, root: str) -> DataFrame:
+    return change_log.ingest_change_requests(Tables(spark, root).change_requests)

@@ -70,3 +70,26 @@ def write_ingested(log: DataFrame, out_root: str, mode: str = "overwrite") -> No
      .write.mode(mode).partitionBy("kind").parquet(f"{out_root}/requests"))
     (staged.filter(F.col("status") != "ok")
      .write.mode(mode).parquet(f"{out_root}/quarantine"))
+
+
+# Reference SQL (DuckDB): the first received row of every request, as a CTE body.
+FIRST_REQUESTS_SQL = """
+SELECT request_id, kind, ts, received_at, actor_user_id, body,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at NULLS FIRST, body NULLS FIRST,
+                               kind NULLS FIRST, ts NULLS FIRST, actor_user_id NULLS FIRST) AS rn
+  FROM change_requests)
+WHERE rn = 1
+"""
+
+INGEST_CHANGE_REQUESTS_SQL = f"""
+WITH req AS ({FIRST_REQUESTS_SQL})
+SELECT request_id, kind, ts, received_at, actor_user_id,
+       CASE WHEN kind NOT IN ('view', 'login', 'quote', 'rfq', 'profile', 'user', 'score', 'expert',
+                              'certification', 'emergency', 'award', 'feedback', 'lead', 'subscription',
+                              'manufacturer', 'assignment', 'verification', 'cancellation', 'project')
+            THEN 'unknown_kind'
+            WHEN obj IS NULL THEN 'malformed' ELSE 'ok' END AS status
+FROM req
+"""
