@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import accounts, rfq, search
+from tendara.plans import accounts, rfq, scoring, search
 from tendara.sources import change_log
 from tendara.sources import tables as table_source
 from tendara.sources.tables import Tables
@@ -133,3 +133,31 @@ def pending_suppliers(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_change_requests(spark: SparkSession, root: str) -> DataFrame:
     return change_log.ingest_change_requests(Tables(spark, root).change_requests)
+
+
+def score_local_content(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.score_local_content(Tables(spark, root))
+
+
+def benchmark_scores(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.benchmark_scores(Tables(spark, root))
+
+
+def score_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.score_profiles(Tables(spark, root))
+
+
+def sla_deadlines(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.sla_deadlines(Tables(spark, root))
+
+
+def assign_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.assign_numbers(Tables(spark, root))
+
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.validate_requests(Tables(spark, root))
+
+
+def build_notifications(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.build_notifications(Tables(spark, root))
