@@ -117,3 +117,24 @@ def iso_date(name: str) -> Column:
 def null_unless_truthy(value: Column, name: str) -> Column:
     """The site stores a falsy number (0, '', false) as NULL."""
     return F.when(truthy(name), value)
+
+
+def value_truthy(value: Column) -> Column:
+    """Truthiness of a VARIANT value (for elements of a list field)."""
+    t = F.schema_of_variant(value)
+    return (F.when(value.isNull() | (t == "VOID"), F.lit(False))
+            .when(t == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+            .when(t == "STRING", F.length(F.try_variant_get(value, "$", "string")) > 0)
+            .when(is_number_type(t), F.try_variant_get(value, "$", "double") != 0)
+            .otherwise(F.lit(True)))
+
+
+def variant_list(name: str) -> Column:
+    """Field as an array of VARIANT elements when it is a JSON array, else NULL."""
+    return F.when(json_type(name).startswith("ARRAY"),
+                  F.try_variant_get(F.col(BODY), _path(name), "array<variant>"))
+
+
+def default_if_absent(value: Column, name: str, default) -> Column:
+    """`value`, or `default` when the field is absent or null."""
+    return F.when(present(name), value).otherwise(F.lit(default))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import accounts, rfq, scoring, search
+from tendara.plans import accounts, changes, rfq, scoring, search
 from tendara.sources import change_log
 from tendara.sources import tables as table_source
 from tendara.sources.tables import Tables
@@ -161,3 +161,87 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def build_notifications(spark: SparkSession, root: str) -> DataFrame:
     return scoring.build_notifications(Tables(spark, root))
+
+
+def register_users(spark: SparkSession, root: str) -> DataFrame:
+    return changes.register_users(Tables(spark, root))
+
+
+def record_logins(spark: SparkSession, root: str) -> DataFrame:
+    return changes.record_logins(Tables(spark, root))
+
+
+def patch_supplier_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return changes.patch_supplier_profiles(Tables(spark, root))
+
+
+def replace_pillars(spark: SparkSession, root: str) -> DataFrame:
+    return changes.replace_pillars(Tables(spark, root))
+
+
+def add_certifications(spark: SparkSession, root: str) -> DataFrame:
+    return changes.add_certifications(Tables(spark, root))
+
+
+def register_manufacturers(spark: SparkSession, root: str) -> DataFrame:
+    return changes.register_manufacturers(Tables(spark, root))
+
+
+def upsert_experts(spark: SparkSession, root: str) -> DataFrame:
+    return changes.upsert_experts(Tables(spark, root))
+
+
+def create_rfqs(spark: SparkSession, root: str) -> DataFrame:
+    return changes.create_rfqs(Tables(spark, root))
+
+
+def submit_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return changes.submit_quotes(Tables(spark, root))
+
+
+def award_rfqs(spark: SparkSession, root: str) -> DataFrame:
+    return changes.award_rfqs(Tables(spark, root))
+
+
+def rfq_lifecycle_state(spark: SparkSession, root: str) -> DataFrame:
+    return changes.rfq_lifecycle_state(Tables(spark, root))
+
+
+def create_emergencies(spark: SparkSession, root: str) -> DataFrame:
+    return changes.create_emergencies(Tables(spark, root))
+
+
+def assign_emergencies(spark: SparkSession, root: str) -> DataFrame:
+    return changes.assign_emergencies(Tables(spark, root))
+
+
+def verify_companies(spark: SparkSession, root: str) -> DataFrame:
+    return changes.verify_companies(Tables(spark, root))
+
+
+def add_projects(spark: SparkSession, root: str) -> DataFrame:
+    return changes.add_projects(Tables(spark, root))
+
+
+def record_scores(spark: SparkSession, root: str) -> DataFrame:
+    return changes.record_scores(Tables(spark, root))
+
+
+def create_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return changes.create_subscriptions(Tables(spark, root))
+
+
+def cancel_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return changes.cancel_subscriptions(Tables(spark, root))
+
+
+def route_feedback(spark: SparkSession, root: str) -> DataFrame:
+    return changes.route_feedback(Tables(spark, root))
+
+
+def apply_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    return changes.apply_view_counts(Tables(spark, root))
+
+
+def view_counts_by_window(spark: SparkSession, root: str) -> DataFrame:
+    return changes.view_counts_by_window(Tables(spark, root))
