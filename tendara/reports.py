@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import accounts, changes, rfq, scoring, search
+from tendara.plans import accounts, changes, integrity, policies, rfq, scoring, search
 from tendara.sources import change_log
 from tendara.sources import tables as table_source
 from tendara.sources.tables import Tables
@@ -245,3 +245,35 @@ def apply_view_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def view_counts_by_window(spark: SparkSession, root: str) -> DataFrame:
     return changes.view_counts_by_window(Tables(spark, root))
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_constraints(Tables(spark, root))
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.cascade_delete(Tables(spark, root))
+
+
+def match_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return policies.match_suppliers(Tables(spark, root))
+
+
+def unresponsive_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return policies.unresponsive_suppliers(Tables(spark, root))
+
+
+def sla_report(spark: SparkSession, root: str) -> DataFrame:
+    return policies.sla_report(Tables(spark, root))
+
+
+def stale_certifications(spark: SparkSession, root: str) -> DataFrame:
+    return policies.stale_certifications(Tables(spark, root))
+
+
+def plan_usage(spark: SparkSession, root: str) -> DataFrame:
+    return policies.plan_usage(Tables(spark, root))
+
+
+def retention_due(spark: SparkSession, root: str) -> DataFrame:
+    return policies.retention_due(Tables(spark, root))
