@@ -13,6 +13,7 @@ from tendara.plans import accounts, changes, integrity, policies, rfq, scoring,
 from tendara.sources import change_log
 from tendara.sources import tables as table_source
 from tendara.sources.tables import Tables
+from tendara.streaming import emergencies, rfq_state, source, views
 
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -277,3 +278,30 @@ def plan_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_due(spark: SparkSession, root: str) -> DataFrame:
     return policies.retention_due(Tables(spark, root))
+
+
+def stream_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the log as arriving files through the streaming counter."""
+    folder = source.scratch_folder(spark, "view-counts")
+    arrivals = source.replay_log(Tables(spark, root).change_requests, folder)
+    views.run_view_counter(spark, arrivals, f"{folder}/checkpoint", f"{folder}/out")
+    return views.current_view_counts(spark, f"{folder}/out")
+
+
+def stream_emergency_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the log as arriving files through the emergency intake."""
+    t = Tables(spark, root)
+    folder = source.scratch_folder(spark, "emergency-intake")
+    arrivals = source.replay_log(t.change_requests, folder)
+    emergencies.run_emergency_intake(spark, arrivals, f"{folder}/checkpoint", f"{folder}/out",
+                                     t.emergency_rfqs.count())
+    return emergencies.accepted_emergencies(spark, f"{folder}/out")
+
+
+def stream_rfq_state(spark: SparkSession, root: str) -> DataFrame:
+    """Replays the log as arriving files through the RFQ state stream."""
+    t = Tables(spark, root)
+    folder = source.scratch_folder(spark, "rfq-state")
+    arrivals = source.replay_log(t.change_requests, folder)
+    rfq_state.run_rfq_state(spark, t, arrivals, f"{folder}/checkpoint", f"{folder}/out")
+    return rfq_state.current_rfq_state(spark, t, f"{folder}/out")
