@@ -28,7 +28,8 @@ from tendara.functions.body import (BODY, boolean_value, iso_date, json_type, nu
                                     variant_list)
 from tendara.functions.scoring import profile_score
 from tendara.operators.ownership import owner_company, owner_profile_ids
-from tendara.operators.ranking import first_per_key
+from tendara.functions.text import contains_ci
+from tendara.operators.ranking import first_per_key, page_rows, top_n_per_key
 from tendara.plans.accounts import bounded_plans
 from tendara.plans.scoring import (accepted_emergency_requests, accepted_rfq_requests, effective_urgency,
                                    local_content_scores, numbered, sla_deadline)
@@ -490,3 +491,57 @@ def view_counts_by_window(t: Tables, window: str = "1 hour") -> DataFrame:
     views = view_events(t.change_requests)
     return (views.groupBy(F.window("ts", window).start.alias("window_start"), "target_kind", "target_id")
             .agg(F.count(F.lit(1)).alias("views")))
+
+
+def published_reviews(t: Tables) -> DataFrame:
+    """Reviews created from signed-in supplier and expert ratings."""
+    reqs = requests_of(t.change_requests, "feedback").filter(rules.accepted(rules.rules_for("feedback")))
+    review = F.coalesce(rules.feedback_type().isin(*rules.REVIEW_TYPES), F.lit(False))
+    return reqs.filter(review).select(
+        F.col("request_id").alias("review_id"), F.col("actor_user_id").alias("reviewer_user_id"),
+        text("targetType").alias("target_type"), text("targetId").alias("target_id"),
+        number("rating", "int").alias("rating"), text("title").alias("title"), text("comment").alias("comment"),
+        F.lit(True).alias("is_published"), F.col("ts").alias("created_at"))
+
+
+def supplier_reviews(t: Tables, n: int = 10) -> DataFrame:
+    """The n newest published reviews of each supplier company with the reviewer's
+    name; reviews whose reviewer is not a stored user drop out."""
+    reviews = published_reviews(t).filter(F.col("target_type") == "supplier")
+    names = t.users.select(F.col("id").alias("reviewer_user_id"), F.col("full_name").alias("reviewer_name"))
+    rows = reviews.join(names, "reviewer_user_id").withColumnRenamed("target_id", "supplier_company_id")
+    return top_n_per_key(rows, ["supplier_company_id"], [F.col("created_at").desc(), F.col("review_id").asc()], n
+                         ).select("supplier_company_id", "review_id", "rating", "title", "comment", "reviewer_name",
+                                  "created_at", "position")
+
+
+def expert_profiles(t: Tables) -> DataFrame:
+    """Expert profiles of signed-in users after the logged submissions, with names."""
+    experts = upsert_experts(t).filter(F.col("user_id").isNotNull())
+    return experts.join(t.users.select(F.col("id").alias("user_id"), "full_name"), "user_id")
+
+
+def expert_search(t: Tables, specialization: str | None = None, city: str | None = None,
+                  available: bool = False, aramco: bool = False, search: str | None = None,
+                  verified_only: bool = True, page: int = 1, limit: int | None = None) -> DataFrame:
+    """Experts filtered by exact specialization, city substring, availability, Aramco
+    badge and free text over name, bio and title; badge first, then years of
+    experience descending with unknown years first."""
+    e = expert_profiles(t)
+    if verified_only:
+        e = e.filter(F.col("verified").eqNullSafe(True))
+    if specialization is not None:
+        e = e.filter(F.coalesce(F.array_contains("specializations", specialization), F.lit(False)))
+    if city is not None:
+        e = e.filter(contains_ci("location_city", city))
+    if available:
+        e = e.filter(F.col("available").eqNullSafe(True))
+    if aramco:
+        e = e.filter(F.col("aramco_badge").eqNullSafe(True))
+    if search is not None:
+        e = e.filter(contains_ci("full_name", search) | contains_ci("bio_en", search) | contains_ci("title", search))
+    order = [F.col("aramco_badge").desc_nulls_first(), F.col("years_experience").desc_nulls_first(),
+             F.col("user_id").asc()]
+    return page_rows(e.select("user_id", "full_name", "title", "specializations", "years_experience",
+                              "aramco_badge", "sabic_badge", "available", "day_rate_sar", "location_city"),
+                     order, page, limit)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import accounts, changes, integrity, policies, rfq, scoring, search
+from tendara.plans import accounts, batch, changes, integrity, policies, rfq, scoring, search
 from tendara.sources import change_log
 from tendara.sources import tables as table_source
 from tendara.sources.tables import Tables
@@ -305,3 +305,25 @@ def stream_rfq_state(spark: SparkSession, root: str) -> DataFrame:
     arrivals = source.replay_log(t.change_requests, folder)
     rfq_state.run_rfq_state(spark, t, arrivals, f"{folder}/checkpoint", f"{folder}/out")
     return rfq_state.current_rfq_state(spark, t, f"{folder}/out")
+
+
+def supplier_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return changes.supplier_reviews(Tables(spark, root))
+
+
+def expert_search(spark: SparkSession, root: str) -> DataFrame:
+    """The site's expert directory: verified experts only, badge first."""
+    return changes.expert_search(Tables(spark, root))
+
+
+def export_supplier_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the supplier documents as JSON lines and reads them back."""
+    folder = source.scratch_folder(spark, "supplier-documents")
+    docs = search.export_supplier_documents(Tables(spark, root), folder)
+    return spark.read.schema(docs.schema).json(folder)
+
+
+def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every request when the whole log is applied as one batch."""
+    _, outcomes = batch.apply_change_batch(Tables(spark, root))
+    return outcomes
