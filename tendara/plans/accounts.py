@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendara.functions.body import text
+from tendara.functions.body import BODY, parse_body, text
 from tendara.functions.text import is_false, is_true
 from tendara.operators.ownership import owner_company
 from tendara.operators.ranking import first_per_key, number_rows, page_rows, top_n_per_key
@@ -90,7 +90,8 @@ def account_view(t: Tables) -> DataFrame:
 def resolve_emails(t: Tables) -> DataFrame:
     """Every lower-cased email used to log in, resolved to its user (exact stored
     match) with the active flag and the user's company approvals and score."""
-    logins = requests_of(t.change_requests, "login")
+    logins = (t.change_requests.filter(F.col("kind") == "login").select("body").distinct()
+              .withColumn(BODY, parse_body("body")))
     emails = logins.select(F.lower(text("email")).alias("email")).filter(F.col("email").isNotNull()).distinct()
     users = t.users.select("email", F.col("id").alias("user_id"), "is_active")
     owners = owner_company(t.companies)
@@ -239,9 +240,10 @@ SELECT user_id, request_id, ts, position FROM (
 """
 
 RESOLVE_EMAILS_SQL = f"""
-WITH req AS ({FIRST_REQUESTS_SQL}),
-em AS (SELECT DISTINCT lower(json_extract_string(obj, '$.email')) AS email FROM req
-       WHERE kind = 'login' AND json_extract_string(obj, '$.email') IS NOT NULL),
+WITH em AS (SELECT DISTINCT lower(json_extract_string(obj, '$.email')) AS email
+       FROM (SELECT CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
+             FROM change_requests WHERE kind = 'login')
+       WHERE json_extract_string(obj, '$.email') IS NOT NULL),
 oc AS ({OWNER_COMPANY_SQL})
 SELECT em.email, u.id AS user_id, u.is_active, oc.company_id, c.aramco_approved, c.sabic_approved, c.iktva_score
 FROM em JOIN users u ON u.email = em.email LEFT JOIN oc ON oc.user_id = u.id

@@ -384,7 +384,8 @@ def add_projects(t: Tables) -> DataFrame:
         F.when(json_type("status").isNull(), F.lit("Open")).otherwise(text("status")).alias("status"),
         null_unless_truthy(number("estimatedValueSar", "decimal(14,2)"), "estimatedValueSar").alias("estimated_value_sar"),
         null_unless_truthy(number("iktvaTarget", "decimal(5,2)"), "iktvaTarget").alias("iktva_target"),
-        _list_or_empty("tags").alias("tags"), F.col("actor_user_id").alias("added_by"))
+        F.when(json_type("tags").isNull(), F.array().cast("array<string>")).otherwise(string_list("tags"))
+        .alias("tags"), F.col("actor_user_id").alias("added_by"))
     fresh = rows.join(t.projects.select("reference_id"), "reference_id", "left_anti")
     cols = ["request_id", "title", "client", "sector", "status", "estimated_value_sar", "iktva_target", "tags",
             "added_by", "ts"]
