@@ -34,6 +34,8 @@ from tendara.plans.accounts import bounded_plans
 from tendara.plans.scoring import (accepted_emergency_requests, accepted_rfq_requests, effective_urgency,
                                    local_content_scores, numbered, sla_deadline)
 from tendara.sources.change_log import requests_of
+from tendara.sources.request_sql import (in_set, j_date, j_list, j_num, j_present, j_string, j_text, j_truthy,
+                                         j_type, required, requests_cte)
 from tendara.sources.tables import Tables
 
 
@@ -546,3 +548,224 @@ def expert_search(t: Tables, specialization: str | None = None, city: str | None
     return page_rows(e.select("user_id", "full_name", "title", "specializations", "years_experience",
                               "aramco_badge", "sabic_badge", "available", "day_rate_sar", "location_city"),
                      order, page, limit)
+
+
+# Reference SQL (DuckDB) stating what the change jobs return, written from the
+# row-at-a-time rules.
+
+_OWNER_COMPANY_SQL = """
+SELECT owner_user_id AS user_id, id AS company_id FROM (
+  SELECT owner_user_id, id, row_number() OVER (PARTITION BY owner_user_id ORDER BY created_at ASC NULLS LAST, id) AS rn
+  FROM companies WHERE owner_user_id IS NOT NULL) WHERE rn = 1
+"""
+
+_OWNER_PROFILE_SQL = """
+SELECT user_id, company_id, profile_id FROM (
+  SELECT c.owner_user_id AS user_id, c.id AS company_id, p.id AS profile_id,
+         row_number() OVER (PARTITION BY c.owner_user_id ORDER BY c.created_at ASC NULLS LAST, c.id, p.id) AS rn
+  FROM companies c JOIN supplier_profiles p ON p.company_id = c.id WHERE c.owner_user_id IS NOT NULL) WHERE rn = 1
+"""
+
+REGISTER_USERS_SQL = f"""
+WITH v AS (
+  SELECT request_id, ts, lower({j_text('email')}) AS email, {j_string('role')} AS role, {j_text('nameEn')} AS full_name,
+         CASE WHEN {j_truthy('companyName')} AND {in_set(j_string('role'), ('supplier', 'buyer', 'investor'))}
+              THEN {j_text('companyName')} END AS company_name
+  FROM ({requests_cte('user')})
+  WHERE {required('email', 'role', 'nameEn')} AND {in_set(j_string('role'), ('buyer', 'supplier', 'expert', 'investor'))}
+    AND regexp_full_match({j_text('email')}, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+')),
+f AS (SELECT *, row_number() OVER (PARTITION BY email ORDER BY ts, request_id) AS rn
+      FROM v WHERE email NOT IN (SELECT email FROM users))
+SELECT request_id, email, role, full_name, company_name,
+       company_name IS NOT NULL AND role = 'supplier' AS has_profile
+FROM f WHERE rn = 1
+"""
+
+RECORD_LOGINS_SQL = f"""
+SELECT actor_user_id AS user_id, max(ts) AS last_login FROM ({requests_cte('login')})
+WHERE actor_user_id IN (SELECT id FROM users WHERE is_active) GROUP BY actor_user_id
+"""
+
+ADD_CERTIFICATIONS_SQL = f"""
+WITH op AS ({_OWNER_PROFILE_SQL})
+SELECT r.request_id, op.profile_id AS supplier_id, {j_text('standard')} AS standard,
+       {j_text('issuingBody')} AS issuing_body, {j_text('certificateNo')} AS certificate_no,
+       {j_date('issuedDate')} AS issued_date, {j_date('expiryDate')} AS expiry_date, false AS verified
+FROM ({requests_cte('certification')}) r JOIN op ON op.user_id = r.actor_user_id
+WHERE {j_truthy('standard')}
+"""
+
+CREATE_RFQS_SQL = f"""
+WITH oc AS ({_OWNER_COMPANY_SQL}),
+r AS (SELECT * FROM ({requests_cte('rfq')})
+      WHERE actor_user_id IS NOT NULL AND {required('title', 'description', 'pillar')})
+SELECT r.request_id,
+       'RFQ-' || CAST(year(r.ts) AS VARCHAR) || '-' ||
+       lpad(CAST((SELECT count(*) FROM rfqs) + row_number() OVER (ORDER BY r.ts, r.request_id) AS VARCHAR), 5, '0') AS rfq_number,
+       r.actor_user_id AS buyer_user_id, oc.company_id AS buyer_company_id,
+       {j_text('title', 'r.obj')} AS title, {j_text('description', 'r.obj')} AS description,
+       {j_text('pillar', 'r.obj')} AS pillar,
+       CASE WHEN {j_truthy('budgetSar', 'r.obj')} THEN {j_num('budgetSar', 'DECIMAL(12,2)', 'r.obj')} END AS budget_sar,
+       CASE WHEN {j_truthy('iktvaRequired', 'r.obj')} THEN {j_num('iktvaRequired', 'DECIMAL(5,2)', 'r.obj')} END AS iktva_required,
+       {j_date('deliveryDate', 'r.obj')} AS delivery_date,
+       coalesce({j_list('standardsRequired', 'r.obj')}, []) AS standards_required,
+       'open' AS status, 0 AS responses_count, r.ts AS created_at
+FROM r LEFT JOIN oc ON oc.user_id = r.actor_user_id
+"""
+
+_ACCEPTED_AWARDS_SQL = f"""
+SELECT a.request_id, a.ts, a.rfq_id, a.response_id FROM (
+  SELECT request_id, ts, actor_user_id, {j_text('rfqId')} AS rfq_id, {j_text('responseId')} AS response_id
+  FROM ({requests_cte('award')}) WHERE {j_truthy('responseId')}) a
+JOIN rfq_responses q ON q.id = a.response_id AND q.rfq_id = a.rfq_id
+JOIN rfqs f ON f.id = a.rfq_id JOIN companies c ON c.id = f.buyer_company_id
+WHERE c.owner_user_id = a.actor_user_id
+"""
+
+_ACCEPTED_QUOTES_SQL = f"""
+WITH oc AS ({_OWNER_COMPANY_SQL}), aw AS ({_ACCEPTED_AWARDS_SQL}),
+q AS (SELECT r.*, {j_text('rfqId', 'r.obj')} AS rfq_id FROM ({requests_cte('quote')}) r
+      JOIN users u ON u.id = r.actor_user_id WHERE u.role = 'supplier' AND {j_truthy('priceSar', 'r.obj')})
+SELECT q.*, oc.company_id AS supplier_company_id FROM q JOIN oc ON oc.user_id = q.actor_user_id
+WHERE q.rfq_id IN (SELECT id FROM rfqs WHERE status = 'open')
+  AND NOT EXISTS (SELECT 1 FROM aw WHERE aw.rfq_id = q.rfq_id
+                  AND (aw.ts < q.ts OR (aw.ts = q.ts AND aw.request_id < q.request_id)))
+"""
+
+SUBMIT_QUOTES_SQL = f"""
+SELECT request_id, rfq_id, supplier_company_id, actor_user_id AS supplier_user_id,
+       {j_num('priceSar', 'DECIMAL(12,2)')} AS price_sar,
+       CASE WHEN {j_truthy('leadTimeDays')} THEN {j_num('leadTimeDays', 'INTEGER')} END AS lead_time_days,
+       CASE WHEN {j_truthy('iktvaScore')} THEN {j_num('iktvaScore', 'DECIMAL(5,2)')} END AS iktva_score,
+       {j_text('notes')} AS notes, 'submitted' AS status, ts AS submitted_at
+FROM ({_ACCEPTED_QUOTES_SQL})
+"""
+
+AWARD_RFQS_SQL = f"""
+WITH w AS (SELECT rfq_id, response_id AS winner FROM (
+  SELECT *, row_number() OVER (PARTITION BY rfq_id ORDER BY ts DESC, request_id DESC) AS rn
+  FROM ({_ACCEPTED_AWARDS_SQL})) WHERE rn = 1)
+SELECT q.id AS response_id, q.rfq_id, CASE WHEN q.id = w.winner THEN 'awarded' ELSE 'rejected' END AS status,
+       'awarded' AS rfq_status
+FROM rfq_responses q JOIN w ON w.rfq_id = q.rfq_id
+"""
+
+RFQ_LIFECYCLE_STATE_SQL = f"""
+WITH w AS (SELECT rfq_id, response_id AS winner FROM (
+  SELECT *, row_number() OVER (PARTITION BY rfq_id ORDER BY ts DESC, request_id DESC) AS rn
+  FROM ({_ACCEPTED_AWARDS_SQL})) WHERE rn = 1),
+nq AS (SELECT rfq_id, count(*) AS n, min(price_sar) AS p FROM ({SUBMIT_QUOTES_SQL}) GROUP BY rfq_id),
+sq AS (SELECT rfq_id, count(*) AS n, min(price_sar) AS p, min(id) FILTER (WHERE status = 'awarded') AS aw
+       FROM rfq_responses GROUP BY rfq_id)
+SELECT r.id AS rfq_id, CASE WHEN w.winner IS NOT NULL THEN 'awarded' ELSE r.status END AS status,
+       CAST(coalesce(sq.n, 0) + coalesce(nq.n, 0) AS BIGINT) AS quote_count,
+       CAST(CASE WHEN sq.p IS NULL THEN nq.p WHEN nq.p IS NULL THEN sq.p ELSE least(sq.p, nq.p) END AS DECIMAL(12,2)) AS lowest_price,
+       coalesce(w.winner, sq.aw) AS awarded_response_id
+FROM rfqs r LEFT JOIN w ON w.rfq_id = r.id LEFT JOIN nq ON nq.rfq_id = r.id LEFT JOIN sq ON sq.rfq_id = r.id
+"""
+
+_URGENCY = (f"(CASE WHEN {j_type('urgency')} IS NULL THEN 'urgent' "
+            f"WHEN {j_string('urgency')} IN ('critical', 'urgent', 'standard') THEN {j_string('urgency')} END)")
+
+CREATE_EMERGENCIES_SQL = f"""
+WITH e AS (SELECT *, {_URGENCY} AS u FROM ({requests_cte('emergency')})
+           WHERE {required('contactName', 'contactPhone', 'pillar', 'description')}
+             AND ({j_type('urgency')} IS NULL OR {in_set(j_string('urgency'), ('critical', 'urgent', 'standard'))}))
+SELECT request_id,
+       'ERQ-' || CAST(year(ts) AS VARCHAR) || '-' ||
+       lpad(CAST((SELECT count(*) FROM emergency_rfqs) + row_number() OVER (ORDER BY ts, request_id) AS VARCHAR), 5, '0') AS erq_number,
+       actor_user_id AS requester_user_id, {j_text('contactName')} AS contact_name,
+       {j_text('contactPhone')} AS contact_phone, {j_text('pillar')} AS pillar, {j_text('description')} AS description,
+       u AS urgency, {j_truthy('plantDown')} AS plant_down,
+       ts + to_hours(CASE u WHEN 'critical' THEN 2 WHEN 'urgent' THEN 24 ELSE 72 END) AS deadline,
+       'new' AS status, ts AS created_at
+FROM e
+"""
+
+ASSIGN_EMERGENCIES_SQL = f"""
+WITH a AS (SELECT request_id, ts, {j_text('id')} AS emergency_id,
+                  CASE WHEN {j_present('supplierId')} THEN {j_text('supplierId')} END AS sup
+           FROM ({requests_cte('assignment')})
+           WHERE actor_user_id IN (SELECT id FROM users WHERE role = 'admin')),
+ok AS (SELECT * FROM a WHERE emergency_id IN (SELECT id FROM emergency_rfqs)
+       AND (sup IS NULL OR sup IN (SELECT id FROM companies)))
+SELECT emergency_id, 'assigned' AS status, sup AS assigned_supplier_id, ts AS assigned_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY emergency_id ORDER BY ts DESC, request_id DESC) AS rn FROM ok) WHERE rn = 1
+"""
+
+VERIFY_COMPANIES_SQL = f"""
+WITH a AS (SELECT request_id, ts, actor_user_id, {j_text('id')} AS company_id FROM ({requests_cte('verification')})
+           WHERE actor_user_id IN (SELECT id FROM users WHERE role = 'admin'))
+SELECT company_id, true AS verified, ts AS verified_at, actor_user_id AS verified_by FROM (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY ts DESC, request_id DESC) AS rn
+  FROM a WHERE company_id IN (SELECT id FROM companies)) WHERE rn = 1
+"""
+
+ADD_PROJECTS_SQL = f"""
+WITH a AS (SELECT * FROM ({requests_cte('project')})
+           WHERE actor_user_id IN (SELECT id FROM users WHERE role = 'admin')
+             AND {required('title', 'client', 'sector')} AND {j_present('referenceId')}),
+f AS (SELECT *, {j_text('referenceId')} AS reference_id FROM a),
+g AS (SELECT *, row_number() OVER (PARTITION BY reference_id ORDER BY ts, request_id) AS rn FROM f
+      WHERE reference_id NOT IN (SELECT reference_id FROM projects))
+SELECT request_id, reference_id, {j_text('title')} AS title, {j_text('client')} AS client, {j_text('sector')} AS sector,
+       CASE WHEN {j_type('status')} IS NULL THEN 'Open' ELSE {j_text('status')} END AS status,
+       CASE WHEN {j_truthy('estimatedValueSar')} THEN {j_num('estimatedValueSar', 'DECIMAL(14,2)')} END AS estimated_value_sar,
+       CASE WHEN {j_truthy('iktvaTarget')} THEN {j_num('iktvaTarget', 'DECIMAL(5,2)')} END AS iktva_target,
+       CASE WHEN {j_type('tags')} IS NULL THEN [] ELSE {j_list('tags')} END AS tags,
+       true AS is_published, actor_user_id AS added_by, ts AS created_at
+FROM g WHERE rn = 1
+"""
+
+CREATE_SUBSCRIPTIONS_SQL = f"""
+WITH oc AS ({_OWNER_COMPANY_SQL}),
+s AS (SELECT *, {j_text('planSlug')} AS slug FROM ({requests_cte('subscription')})
+      WHERE actor_user_id IS NOT NULL AND {j_truthy('planSlug')})
+SELECT s.request_id, oc.company_id, s.slug AS plan_slug,
+       CASE WHEN p.price_sar = 0 AND p.slug <> 'enterprise' THEN 'active' ELSE 'pending' END AS status,
+       s.ts AS current_period_start, s.ts + INTERVAL 1 MONTH AS current_period_end
+FROM s JOIN subscription_plans p ON p.slug = s.slug AND p.is_active JOIN oc ON oc.user_id = s.actor_user_id
+"""
+
+CANCEL_SUBSCRIPTIONS_SQL = f"""
+WITH c AS (SELECT request_id, ts, actor_user_id, {j_text('id')} AS subscription_id
+           FROM ({requests_cte('cancellation')}) WHERE actor_user_id IS NOT NULL),
+ok AS (SELECT c.* FROM c JOIN subscriptions s ON s.id = c.subscription_id
+       JOIN companies co ON co.id = s.company_id AND co.owner_user_id = c.actor_user_id)
+SELECT subscription_id, 'cancelled' AS status, max(ts) AS cancelled_at FROM (SELECT DISTINCT * FROM ok)
+GROUP BY subscription_id
+"""
+
+ROUTE_FEEDBACK_SQL = f"""
+WITH f AS (SELECT *, coalesce(CASE WHEN {j_type('type')} IS NULL THEN 'platform_rating' ELSE {j_text('type')} END
+                              IN ('supplier_rating', 'expert_rating'), false) AS is_review
+           FROM ({requests_cte('feedback')})
+           WHERE coalesce({j_num('rating')} BETWEEN 1 AND 5, false))
+SELECT request_id, CASE WHEN is_review THEN 'review' ELSE 'notice' END AS route, actor_user_id AS reviewer_user_id,
+       CASE WHEN is_review THEN {j_text('targetType')} END AS target_type,
+       CASE WHEN is_review THEN {j_text('targetId')} END AS target_id,
+       {j_num('rating', 'INTEGER')} AS rating, CASE WHEN is_review THEN true END AS is_published
+FROM f
+WHERE NOT is_review OR ({j_truthy('targetId')} AND {j_truthy('targetType')} AND actor_user_id IS NOT NULL)
+"""
+
+_VIEWS_SQL = f"""
+SELECT request_id, ts, {j_string('kind')} AS target_kind, {j_text('target_id')} AS target_id
+FROM ({requests_cte('view')})
+WHERE {j_string('kind')} IN ('supplier_list', 'supplier_detail', 'project') AND {j_text('target_id')} IS NOT NULL
+"""
+
+APPLY_VIEW_COUNTS_SQL = f"""
+WITH v AS ({_VIEWS_SQL}),
+sv AS (SELECT target_id, count(*) AS n FROM v WHERE target_kind <> 'project' GROUP BY 1),
+pv AS (SELECT target_id, count(*) AS n FROM v WHERE target_kind = 'project' GROUP BY 1)
+SELECT 'supplier_profiles' AS table_name, p.id AS row_id, CAST(coalesce(p.views_count, 0) + sv.n AS INTEGER) AS views_count
+FROM supplier_profiles p JOIN sv ON sv.target_id = p.company_id
+UNION ALL
+SELECT 'projects', p.id, CAST(coalesce(p.views_count, 0) + pv.n AS INTEGER) FROM projects p JOIN pv ON pv.target_id = p.id
+"""
+
+VIEW_COUNTS_BY_WINDOW_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, target_kind, target_id, count(*) AS views
+FROM ({_VIEWS_SQL}) GROUP BY ALL
+"""
