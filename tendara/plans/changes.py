@@ -31,6 +31,7 @@ from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.functions.text import contains_ci
 from tendara.operators.ranking import first_per_key, page_rows, top_n_per_key
 from tendara.plans.accounts import bounded_plans
+from tendara.plans.scoring import SCORE_LOCAL_CONTENT_SQL as _SCORE_SQL
 from tendara.plans.scoring import (accepted_emergency_requests, accepted_rfq_requests, effective_urgency,
                                    local_content_scores, numbered, sla_deadline)
 from tendara.sources.change_log import requests_of
@@ -769,3 +770,14 @@ VIEW_COUNTS_BY_WINDOW_SQL = f"""
 SELECT date_trunc('hour', ts) AS window_start, target_kind, target_id, count(*) AS views
 FROM ({_VIEWS_SQL}) GROUP BY ALL
 """
+
+RECORD_SCORES_SQL = f"""
+WITH oc AS ({_OWNER_COMPANY_SQL}),
+sc AS (SELECT s.request_id, s.user_id, s.score, r.ts FROM ({_SCORE_SQL}) s
+       JOIN ({requests_cte('score')}) r ON r.request_id = s.request_id WHERE s.user_id IS NOT NULL),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, request_id DESC) AS rn
+                        FROM sc) WHERE rn = 1)
+SELECT oc.company_id, last.user_id, CAST(round(CAST(last.score AS DECIMAL(20,10)), 2) AS DECIMAL(5,2)) AS iktva_score,
+       last.ts AS scored_at
+FROM last JOIN oc ON oc.user_id = last.user_id
+"""

@@ -92,3 +92,8 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB): stored row count of every table.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in TABLE_NAMES)
