@@ -32,6 +32,7 @@ from tendara.functions.text import contains_ci
 from tendara.operators.ranking import first_per_key, page_rows, top_n_per_key
 from tendara.plans.accounts import bounded_plans
 from tendara.plans.scoring import SCORE_LOCAL_CONTENT_SQL as _SCORE_SQL
+from tendara.plans.scoring import SCORE_PROFILES_SQL as SCORE_PROFILES_SQL_REF
 from tendara.plans.scoring import (accepted_emergency_requests, accepted_rfq_requests, effective_urgency,
                                    local_content_scores, numbered, sla_deadline)
 from tendara.sources.change_log import requests_of
@@ -614,18 +615,24 @@ SELECT r.request_id,
 FROM r LEFT JOIN oc ON oc.user_id = r.actor_user_id
 """
 
-_ACCEPTED_AWARDS_SQL = f"""
+def _accepted_awards_sql(source: str = "change_requests") -> str:
+    return f"""
 SELECT a.request_id, a.ts, a.rfq_id, a.response_id FROM (
   SELECT request_id, ts, actor_user_id, {j_text('rfqId')} AS rfq_id, {j_text('responseId')} AS response_id
-  FROM ({requests_cte('award')}) WHERE {j_truthy('responseId')}) a
+  FROM ({requests_cte('award', source)}) WHERE {j_truthy('responseId')}) a
 JOIN rfq_responses q ON q.id = a.response_id AND q.rfq_id = a.rfq_id
 JOIN rfqs f ON f.id = a.rfq_id JOIN companies c ON c.id = f.buyer_company_id
 WHERE c.owner_user_id = a.actor_user_id
 """
 
-_ACCEPTED_QUOTES_SQL = f"""
-WITH oc AS ({_OWNER_COMPANY_SQL}), aw AS ({_ACCEPTED_AWARDS_SQL}),
-q AS (SELECT r.*, {j_text('rfqId', 'r.obj')} AS rfq_id FROM ({requests_cte('quote')}) r
+
+_ACCEPTED_AWARDS_SQL = _accepted_awards_sql()
+
+
+def _accepted_quotes_sql(source: str = "change_requests") -> str:
+    return f"""
+WITH oc AS ({_OWNER_COMPANY_SQL}), aw AS ({_accepted_awards_sql(source)}),
+q AS (SELECT r.*, {j_text('rfqId', 'r.obj')} AS rfq_id FROM ({requests_cte('quote', source)}) r
       JOIN users u ON u.id = r.actor_user_id WHERE u.role = 'supplier' AND {j_truthy('priceSar', 'r.obj')})
 SELECT q.*, oc.company_id AS supplier_company_id FROM q JOIN oc ON oc.user_id = q.actor_user_id
 WHERE q.rfq_id IN (SELECT id FROM rfqs WHERE status = 'open')
@@ -633,15 +640,20 @@ WHERE q.rfq_id IN (SELECT id FROM rfqs WHERE status = 'open')
                   AND (aw.ts < q.ts OR (aw.ts = q.ts AND aw.request_id < q.request_id)))
 """
 
-SUBMIT_QUOTES_SQL = f"""
+
+def _submit_quotes_sql(source: str = "change_requests") -> str:
+    return f"""
 SELECT request_id, rfq_id, supplier_company_id, actor_user_id AS supplier_user_id,
        {j_num('priceSar', 'DECIMAL(12,2)')} AS price_sar,
        CASE WHEN {j_truthy('leadTimeDays')} THEN {j_num('leadTimeDays', 'INTEGER')} END AS lead_time_days,
        CASE WHEN {j_truthy('iktvaScore')} THEN {j_num('iktvaScore', 'DECIMAL(5,2)')} END AS iktva_score,
        {j_text('notes')} AS notes, 'submitted' AS status, ts AS submitted_at
-FROM ({_ACCEPTED_QUOTES_SQL})
+FROM ({_accepted_quotes_sql(source)})
 """
 
+
+SUBMIT_QUOTES_SQL = _submit_quotes_sql()
+
 AWARD_RFQS_SQL = f"""
 WITH w AS (SELECT rfq_id, response_id AS winner FROM (
   SELECT *, row_number() OVER (PARTITION BY rfq_id ORDER BY ts DESC, request_id DESC) AS rn
@@ -651,11 +663,13 @@ SELECT q.id AS response_id, q.rfq_id, CASE WHEN q.id = w.winner THEN 'awarded' E
 FROM rfq_responses q JOIN w ON w.rfq_id = q.rfq_id
 """
 
-RFQ_LIFECYCLE_STATE_SQL = f"""
+def rfq_lifecycle_state_sql(source: str = "change_requests") -> str:
+    """State of every RFQ after the quote and award requests of `source`."""
+    return f"""
 WITH w AS (SELECT rfq_id, response_id AS winner FROM (
   SELECT *, row_number() OVER (PARTITION BY rfq_id ORDER BY ts DESC, request_id DESC) AS rn
-  FROM ({_ACCEPTED_AWARDS_SQL})) WHERE rn = 1),
-nq AS (SELECT rfq_id, count(*) AS n, min(price_sar) AS p FROM ({SUBMIT_QUOTES_SQL}) GROUP BY rfq_id),
+  FROM ({_accepted_awards_sql(source)})) WHERE rn = 1),
+nq AS (SELECT rfq_id, count(*) AS n, min(price_sar) AS p FROM ({_submit_quotes_sql(source)}) GROUP BY rfq_id),
 sq AS (SELECT rfq_id, count(*) AS n, min(price_sar) AS p, min(id) FILTER (WHERE status = 'awarded') AS aw
        FROM rfq_responses GROUP BY rfq_id)
 SELECT r.id AS rfq_id, CASE WHEN w.winner IS NOT NULL THEN 'awarded' ELSE r.status END AS status,
@@ -665,6 +679,9 @@ SELECT r.id AS rfq_id, CASE WHEN w.winner IS NOT NULL THEN 'awarded' ELSE r.stat
 FROM rfqs r LEFT JOIN w ON w.rfq_id = r.id LEFT JOIN nq ON nq.rfq_id = r.id LEFT JOIN sq ON sq.rfq_id = r.id
 """
 
+
+RFQ_LIFECYCLE_STATE_SQL = rfq_lifecycle_state_sql()
+
 _URGENCY = (f"(CASE WHEN {j_type('urgency')} IS NULL THEN 'urgent' "
             f"WHEN {j_string('urgency')} IN ('critical', 'urgent', 'standard') THEN {j_string('urgency')} END)")
 
@@ -781,3 +798,156 @@ SELECT oc.company_id, last.user_id, CAST(round(CAST(last.score AS DECIMAL(20,10)
        last.ts AS scored_at
 FROM last JOIN oc ON oc.user_id = last.user_id
 """
+
+# Quote and award requests that are not late: ts no more than a day behind the
+# largest ts among the rows received before them (the streaming rule).
+ON_TIME_QUOTES_AND_AWARDS_SQL = """
+(SELECT request_id, kind, ts, received_at, actor_user_id, body FROM (
+   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at NULLS FIRST, body NULLS FIRST,
+                                kind NULLS FIRST, ts NULLS FIRST, actor_user_id NULLS FIRST, before NULLS FIRST) AS rn
+   FROM (SELECT *, max(ts) OVER (ORDER BY received_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   AS before FROM change_requests))
+ WHERE rn = 1 AND kind IN ('quote', 'award') AND (before IS NULL OR ts >= before - INTERVAL 1 DAY))
+"""
+
+STREAM_RFQ_STATE_SQL = rfq_lifecycle_state_sql(ON_TIME_QUOTES_AND_AWARDS_SQL)
+
+
+def _create_emergencies_sql(order: str) -> str:
+    return CREATE_EMERGENCIES_SQL.replace("OVER (ORDER BY ts, request_id)", f"OVER (ORDER BY {order})")
+
+
+STREAM_EMERGENCY_INTAKE_SQL = _create_emergencies_sql("received_at, request_id")
+
+_RULE_SQL = {
+    "user": [("missing email", j_truthy("email")), ("missing role", j_truthy("role")),
+             ("missing nameEn", j_truthy("nameEn")),
+             ("invalid role", in_set(j_string("role"), ("buyer", "supplier", "expert", "investor"))),
+             ("invalid email", f"coalesce(regexp_full_match({j_text('email')}, '[^\\s@]+@[^\\s@]+\\.[^\\s@]+'), false)")],
+    "rfq": [(f"missing {f}", j_truthy(f)) for f in ("title", "description", "pillar")],
+    "quote": [("actor is not a supplier", "coalesce(u.role = 'supplier', false)"), ("missing priceSar", j_truthy("priceSar"))],
+    "award": [("missing responseId", j_truthy("responseId"))],
+    "emergency": [(f"missing {f}", j_truthy(f)) for f in ("contactName", "contactPhone", "pillar", "description")]
+    + [("invalid urgency", f"({j_type('urgency')} IS NULL OR {in_set(j_string('urgency'), ('critical', 'urgent', 'standard'))})")],
+    "expert": [("missing title", j_truthy("title")), ("missing yearsExperience", j_truthy("yearsExperience")),
+               ("missing specializations",
+                f"coalesce({j_type('specializations')} = 'ARRAY' AND json_array_length(obj, '$.specializations') > 0, false)")],
+    "manufacturer": [("invalid category", in_set(j_string("category"), ("casting", "forging", "materials")))]
+    + [(f"missing {f}", j_truthy(f)) for f in ("companyName", "contactName", "email", "phone")],
+    "project": [(f"missing {f}", j_truthy(f)) for f in ("title", "client", "sector")],
+    "certification": [("missing standard", j_truthy("standard"))],
+    "subscription": [("missing planSlug", j_truthy("planSlug"))],
+    "feedback": [("invalid rating", f"coalesce({j_num('rating')} BETWEEN 1 AND 5, false)"),
+                 ("review needs target and actor",
+                  f"(NOT coalesce((CASE WHEN {j_type('type')} IS NULL THEN 'platform_rating' ELSE {j_text('type')} END)"
+                  f" IN ('supplier_rating', 'expert_rating'), false) OR ({j_truthy('targetId')} AND "
+                  f"{j_truthy('targetType')} AND r.actor_user_id IS NOT NULL))")],
+    "lead": [(f"missing {f}", j_truthy(f)) for f in ("name", "company", "email", "role", "interest")]
+    + [("invalid email", f"coalesce(regexp_matches({j_text('email')}, '\\S+@\\S+\\.\\S+'), false)")],
+}
+
+
+def _validate_requests_sql() -> str:
+    kinds = []
+    for kind, checks in _RULE_SQL.items():
+        whens = " ".join(f"WHEN NOT ({cond}) THEN '{reason}'" for reason, cond in checks)
+        kinds.append(f"WHEN '{kind}' THEN (CASE {whens} END)")
+    reason = f"(CASE r.kind {' '.join(kinds)} END)"
+    return f"""
+SELECT r.request_id, r.kind, {reason} IS NULL AS accepted, {reason} AS reason
+FROM ({requests_cte()}) r LEFT JOIN users u ON u.id = r.actor_user_id
+"""
+
+
+VALIDATE_REQUESTS_SQL = _validate_requests_sql()
+
+
+def _latest_present(field: str, value: str) -> str:
+    return f"""(SELECT actor_user_id, v FROM (
+  SELECT actor_user_id, {value} AS v, row_number() OVER (PARTITION BY actor_user_id ORDER BY ts DESC, request_id DESC) AS rn
+  FROM r WHERE {j_present(field)}) WHERE rn = 1)"""
+
+
+PATCH_SUPPLIER_PROFILES_SQL = f"""
+WITH r AS (SELECT * FROM ({requests_cte('profile')}) WHERE actor_user_id IS NOT NULL),
+oc AS ({_OWNER_COMPANY_SQL}),
+sc AS (SELECT s.user_id, s.profile_score FROM (
+         SELECT p.*, r.ts, row_number() OVER (PARTITION BY p.user_id ORDER BY r.ts DESC, p.request_id DESC) AS rn
+         FROM ({SCORE_PROFILES_SQL_REF}) p JOIN r ON r.request_id = p.request_id) s WHERE rn = 1),
+prof AS (SELECT company_id, founding_year, description_en FROM (
+         SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY id) AS rn FROM supplier_profiles
+         WHERE company_id IS NOT NULL) WHERE rn = 1),
+a AS (SELECT DISTINCT actor_user_id FROM r),
+n AS {_latest_present('companyName', j_text('companyName'))},
+ci AS {_latest_present('city', j_text('city'))},
+w AS {_latest_present('website', j_text('website'))},
+cr AS {_latest_present('crNumber', j_text('crNumber'))},
+fy AS {_latest_present('foundingYear', j_num('foundingYear', 'INTEGER'))},
+de AS {_latest_present('descriptionEn', j_text('descriptionEn'))}
+SELECT a.actor_user_id AS user_id, oc.company_id,
+       CASE WHEN n.actor_user_id IS NOT NULL THEN n.v WHEN oc.company_id IS NULL THEN 'My Company' ELSE c.name_en END AS company_name,
+       CASE WHEN ci.actor_user_id IS NOT NULL THEN ci.v ELSE c.city END AS city,
+       CASE WHEN w.actor_user_id IS NOT NULL THEN w.v ELSE c.website END AS website,
+       CASE WHEN cr.actor_user_id IS NOT NULL THEN cr.v ELSE c.cr_number END AS cr_number,
+       CASE WHEN fy.actor_user_id IS NOT NULL THEN fy.v ELSE prof.founding_year END AS founding_year,
+       CASE WHEN de.actor_user_id IS NOT NULL THEN de.v ELSE prof.description_en END AS description_en,
+       sc.profile_score, sc.profile_score >= 70 AS profile_complete
+FROM a LEFT JOIN oc ON oc.user_id = a.actor_user_id LEFT JOIN companies c ON c.id = oc.company_id
+LEFT JOIN prof ON prof.company_id = oc.company_id LEFT JOIN sc ON sc.user_id = a.actor_user_id
+LEFT JOIN n ON n.actor_user_id = a.actor_user_id LEFT JOIN ci ON ci.actor_user_id = a.actor_user_id
+LEFT JOIN w ON w.actor_user_id = a.actor_user_id LEFT JOIN cr ON cr.actor_user_id = a.actor_user_id
+LEFT JOIN fy ON fy.actor_user_id = a.actor_user_id LEFT JOIN de ON de.actor_user_id = a.actor_user_id
+"""
+
+REPLACE_PILLARS_SQL = f"""
+WITH r AS (SELECT * FROM ({requests_cte('profile')}) WHERE actor_user_id IS NOT NULL
+           AND {j_type('pillars')} = 'ARRAY' AND json_array_length(obj, '$.pillars') > 0),
+last AS (SELECT actor_user_id, obj FROM (
+           SELECT *, row_number() OVER (PARTITION BY actor_user_id ORDER BY ts DESC, request_id DESC) AS rn FROM r)
+         WHERE rn = 1),
+e AS (SELECT actor_user_id, unnest(json_extract(obj, '$.pillars[*]')) AS el FROM last)
+SELECT actor_user_id AS user_id, json_extract_string(el, '$.pillar') AS pillar, {j_truthy('isPrimary', 'el')} AS is_primary,
+       coalesce({j_list('categories', 'el')}, []) AS sub_categories
+FROM e
+"""
+
+REGISTER_MANUFACTURERS_SQL = f"""
+WITH r AS (SELECT *, {j_string('category')} AS cat FROM ({requests_cte('manufacturer')})
+           WHERE {in_set(j_string('category'), ('casting', 'forging', 'materials'))}
+             AND {required('companyName', 'contactName', 'email', 'phone')}),
+oc AS ({_OWNER_COMPANY_SQL}),
+x AS (SELECT r.*, oc.company_id FROM r LEFT JOIN oc ON oc.user_id = r.actor_user_id),
+cr AS (SELECT request_id FROM (SELECT request_id, row_number() OVER (PARTITION BY actor_user_id ORDER BY ts, request_id) AS rn
+       FROM x WHERE actor_user_id IS NOT NULL AND company_id IS NULL) WHERE rn = 1)
+SELECT request_id, company_id, CASE WHEN cat = 'materials' THEN 'parts' ELSE 'machining' END AS pillar,
+       CASE cat WHEN 'casting' THEN list_concat(coalesce({j_list('castingProcesses')}, []), coalesce({j_list('materials')}, []))
+                WHEN 'forging' THEN list_concat(coalesce({j_list('forgingTypes')}, []), coalesce({j_list('materials')}, []))
+                ELSE list_concat(coalesce({j_list('productLines')}, []), coalesce({j_list('grades')}, [])) END AS sub_categories,
+       actor_user_id IS NULL OR request_id IN (SELECT request_id FROM cr) AS new_company
+FROM x
+"""
+
+_EXPERT_FIELDS_SQL = f"""{j_text('title')} AS title, {j_list('specializations')} AS specializations,
+       {j_num('yearsExperience', 'INTEGER')} AS years_experience, coalesce({j_list('certifications')}, []) AS certifications,
+       CASE WHEN {j_present('aramcoBadge')} THEN {j_truthy('aramcoBadge')} ELSE false END AS aramco_badge,
+       CASE WHEN {j_present('sabicBadge')} THEN {j_truthy('sabicBadge')} ELSE false END AS sabic_badge,
+       CASE WHEN {j_present('available')} THEN {j_truthy('available')} ELSE true END AS available,
+       CASE WHEN {j_truthy('dayRateSar')} THEN {j_num('dayRateSar', 'DECIMAL(10,2)')} END AS day_rate_sar,
+       {j_text('locationCity')} AS location_city, {j_text('bioEn')} AS bio_en"""
+
+UPSERT_EXPERTS_SQL = f"""
+WITH r AS (SELECT * FROM ({requests_cte('expert')})
+           WHERE {required('title', 'yearsExperience')} AND {j_type('specializations')} = 'ARRAY'
+             AND json_array_length(obj, '$.specializations') > 0),
+v AS (SELECT request_id, ts, actor_user_id, lower({j_text('email')}) AS em,
+             {required('email', 'fullName')} AS acct, {_EXPERT_FIELDS_SQL} FROM r),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY actor_user_id ORDER BY ts DESC, request_id DESC) AS rn
+                     FROM v WHERE actor_user_id IS NOT NULL) WHERE rn = 1),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY em ORDER BY ts, request_id) AS rn
+                     FROM v WHERE actor_user_id IS NULL AND acct AND em NOT IN (SELECT email FROM users)) WHERE rn = 1)
+SELECT actor_user_id AS user_id, title, specializations, years_experience, certifications, aramco_badge, sabic_badge,
+       available, day_rate_sar, location_city, bio_en, false AS verified FROM s
+UNION ALL
+SELECT NULL, title, specializations, years_experience, certifications, aramco_badge, sabic_badge,
+       available, day_rate_sar, location_city, bio_en, false FROM a
+"""

@@ -331,3 +331,21 @@ SELECT sector, count(*) AS tender_count, CAST(sum(estimated_value_sar) AS DECIMA
        CAST(row_number() OVER (ORDER BY sum(estimated_value_sar) DESC NULLS LAST, sector) AS INTEGER) AS position
 FROM projects WHERE is_published GROUP BY sector
 """
+
+EXPORT_SUPPLIER_DOCUMENTS_SQL = """
+WITH pil AS (
+  SELECT supplier_id, list({'pillar': pillar, 'primary': is_primary}
+                           ORDER BY pillar NULLS FIRST, is_primary NULLS FIRST) AS pillars
+  FROM (SELECT DISTINCT supplier_id, pillar, is_primary FROM supplier_pillars) GROUP BY 1
+),
+cer AS (
+  SELECT supplier_id, list({'standard': standard, 'verified': verified}
+                           ORDER BY standard NULLS FIRST, verified NULLS FIRST) AS certifications
+  FROM (SELECT DISTINCT supplier_id, standard, verified FROM supplier_certifications) GROUP BY 1
+)
+SELECT c.id AS company_id, c.name_en AS name, p.priority_tier AS tier, p.description_en AS description,
+       coalesce(pil.pillars, []) AS pillars, coalesce(cer.certifications, []) AS certifications
+FROM companies c JOIN supplier_profiles p ON p.company_id = c.id
+LEFT JOIN pil ON pil.supplier_id = p.id LEFT JOIN cer ON cer.supplier_id = p.id
+WHERE c.type = 'supplier'
+"""

@@ -73,16 +73,20 @@ def write_ingested(log: DataFrame, out_root: str, mode: str = "overwrite") -> No
 
 
 # Reference SQL (DuckDB): the first received row of every request, as a CTE body.
-FIRST_REQUESTS_SQL = """
+def first_requests_sql(source: str = "change_requests") -> str:
+    return f"""
 SELECT request_id, kind, ts, received_at, actor_user_id, body,
        CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS obj
 FROM (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at NULLS FIRST, body NULLS FIRST,
                                kind NULLS FIRST, ts NULLS FIRST, actor_user_id NULLS FIRST) AS rn
-  FROM change_requests)
+  FROM {source})
 WHERE rn = 1
 """
 
+
+FIRST_REQUESTS_SQL = first_requests_sql()
+
 INGEST_CHANGE_REQUESTS_SQL = f"""
 WITH req AS ({FIRST_REQUESTS_SQL})
 SELECT request_id, kind, ts, received_at, actor_user_id,

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from tendara.sources.change_log import FIRST_REQUESTS_SQL
+from tendara.sources.change_log import first_requests_sql
 
 
 def j_type(field: str, obj: str = "obj") -> str:
@@ -53,10 +53,10 @@ def j_date(field: str, obj: str = "obj") -> str:
     return f"(CASE WHEN regexp_full_match({s}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({s} AS DATE) END)"
 
 
-def requests_cte(kind: str | None = None) -> str:
+def requests_cte(kind: str | None = None, source: str = "change_requests") -> str:
     """First received row of every request (optionally of one kind), with `obj`."""
     where = f" WHERE kind = '{kind}'" if kind else ""
-    return f"SELECT * FROM ({FIRST_REQUESTS_SQL}){where}"
+    return f"SELECT * FROM ({first_requests_sql(source)}){where}"
 
 
 def required(*fields: str) -> str:
