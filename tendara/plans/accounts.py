@@ -11,7 +11,7 @@ from tendara.functions.body import BODY, parse_body, text
 from tendara.functions.text import is_false, is_true
 from tendara.operators.ownership import owner_company
 from tendara.operators.ranking import first_per_key, number_rows, page_rows, top_n_per_key
-from tendara.sources.change_log import FIRST_REQUESTS_SQL, requests_of
+from tendara.sources.change_log import FIRST_REQUESTS_SQL
 from tendara.sources.tables import Tables
 
 # Plans are a short fixed catalogue; anything larger is not broadcast.
@@ -35,7 +35,7 @@ def emergency_queue(t: Tables, n: int = 50) -> DataFrame:
 
 def score_history(t: Tables, n: int = 20) -> DataFrame:
     """Each signed-in user's n latest local-content score requests."""
-    scores = requests_of(t.change_requests, "score").filter(F.col("actor_user_id").isNotNull())
+    scores = t.requests("score").filter(F.col("actor_user_id").isNotNull())
     top = top_n_per_key(scores.select(F.col("actor_user_id").alias("user_id"), "request_id", "ts"),
                         ["user_id"], [F.col("ts").desc(), F.col("request_id").asc()], n)
     return top.select("user_id", "request_id", "ts", "position")

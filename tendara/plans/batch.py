@@ -18,7 +18,6 @@ from tendara.sources.tables import Tables
 
 def applied_requests(t: Tables) -> DataFrame:
     """request_id of every request some change job accepted."""
-    log = t.change_requests
     parts = [
         changes.register_users(t).select("request_id"),
         changes.create_rfqs(t).select("request_id"),
@@ -30,27 +29,26 @@ def applied_requests(t: Tables) -> DataFrame:
         changes.add_projects(t).select("request_id"),
         changes.create_subscriptions(t).select("request_id"),
         changes.route_feedback(t).select("request_id"),
-        changes.view_events(log).select("request_id"),
+        changes.view_events(t).select("request_id"),
         changes.score_log(t).select("request_id"),
     ]
-    reqs = changes.requests_of
     admins = t.users.filter(F.col("role") == "admin").select(F.col("id").alias("actor_user_id"))
-    parts.append(reqs(log, "verification").join(admins, "actor_user_id", "left_semi")
+    parts.append(t.requests("verification").join(admins, "actor_user_id", "left_semi")
                  .join(t.companies.select(F.col("id").alias("_id")), changes.text("id") == F.col("_id"), "left_semi")
                  .select("request_id"))
-    parts.append(reqs(log, "assignment").join(admins, "actor_user_id", "left_semi")
+    parts.append(t.requests("assignment").join(admins, "actor_user_id", "left_semi")
                  .join(t.emergency_rfqs.select(F.col("id").alias("_id")), changes.text("id") == F.col("_id"), "left_semi")
                  .select("request_id"))
     active = t.users.filter(F.col("is_active").eqNullSafe(True)).select(F.col("id").alias("actor_user_id"))
-    parts.append(reqs(log, "login").join(active, "actor_user_id", "left_semi").select("request_id"))
-    parts.append(reqs(log, "profile").filter(F.col("actor_user_id").isNotNull()).select("request_id"))
+    parts.append(t.requests("login").join(active, "actor_user_id", "left_semi").select("request_id"))
+    parts.append(t.requests("profile").filter(F.col("actor_user_id").isNotNull()).select("request_id"))
     owned = (t.subscriptions.select(F.col("id").alias("_sub"), "company_id")
              .join(t.companies.select(F.col("id").alias("company_id"), F.col("owner_user_id").alias("_owner")),
                    "company_id"))
-    parts.append(reqs(log, "cancellation").join(
+    parts.append(t.requests("cancellation").join(
         owned, (changes.text("id") == F.col("_sub")) & (F.col("actor_user_id") == F.col("_owner")), "left_semi")
         .select("request_id"))
-    expert = reqs(log, "expert").filter(scoring.rules.accepted(scoring.rules.rules_for("expert")))
+    expert = t.requests("expert").filter(scoring.rules.accepted(scoring.rules.rules_for("expert")))
     parts.append(expert.filter(F.col("actor_user_id").isNotNull()).select("request_id"))
     out = parts[0]
     for p in parts[1:]:
@@ -62,7 +60,7 @@ def change_outcomes(t: Tables) -> DataFrame:
     """Outcome of every distinct logged request: applied or rejected, with a reason."""
     validated = scoring.validate_requests(t)
     applied = applied_requests(t).withColumn("_applied", F.lit(True))
-    known = first_received(t.change_requests).select("request_id")
+    known = t.first_requests().select("request_id")
     return (known.join(validated, "request_id", "left").join(applied, "request_id", "left").select(
         "request_id", "kind",
         F.when(F.col("_applied"), F.lit("applied")).otherwise(F.lit("rejected")).alias("outcome"),
@@ -71,7 +69,12 @@ def change_outcomes(t: Tables) -> DataFrame:
 
 
 def apply_change_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Updated tables and per-request outcomes for one batch of the log."""
+    """Updated tables and per-request outcomes for one batch of the log.
+
+    The log is de-duplicated and written by kind once; every job then reads
+    its own kind's partition.
+    """
+    t = t.ingested()
     awards = changes.award_rfqs(t)
     quotes = changes.submit_quotes(t)
     rfqs = changes.rfqs_with_quote_counts(t).join(

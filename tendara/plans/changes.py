@@ -35,7 +35,6 @@ from tendara.plans.scoring import SCORE_LOCAL_CONTENT_SQL as _SCORE_SQL
 from tendara.plans.scoring import SCORE_PROFILES_SQL as SCORE_PROFILES_SQL_REF
 from tendara.plans.scoring import (accepted_emergency_requests, accepted_rfq_requests, effective_urgency,
                                    local_content_scores, numbered, sla_deadline)
-from tendara.sources.change_log import requests_of
 from tendara.sources.request_sql import (in_set, j_date, j_list, j_num, j_present, j_string, j_text, j_truthy,
                                          j_type, required, requests_cte)
 from tendara.sources.tables import Tables
@@ -66,7 +65,7 @@ def _actor_roles(t: Tables) -> DataFrame:
 def register_users(t: Tables) -> DataFrame:
     """Accepted sign-ups: valid requests whose lower-cased email is neither stored
     (exactly) nor taken by an earlier accepted request."""
-    reqs = requests_of(t.change_requests, "user")
+    reqs = t.requests("user")
     valid = reqs.filter(rules.accepted(rules.rules_for("user"))).select(
         "request_id", "ts", F.lower(text("email")).alias("email"), string_value("role").alias("role"),
         text("nameEn").alias("full_name"),
@@ -80,7 +79,7 @@ def register_users(t: Tables) -> DataFrame:
 
 def record_logins(t: Tables) -> DataFrame:
     """Latest successful login time of every active user with one."""
-    logins = requests_of(t.change_requests, "login").filter(F.col("actor_user_id").isNotNull())
+    logins = t.requests("login").filter(F.col("actor_user_id").isNotNull())
     active = t.users.filter(F.col("is_active").eqNullSafe(True)).select(F.col("id").alias("actor_user_id"))
     return (logins.join(active, "actor_user_id", "left_semi").groupBy("actor_user_id")
             .agg(F.max("ts").alias("last_login")).withColumnRenamed("actor_user_id", "user_id"))
@@ -113,7 +112,7 @@ def _field_value(name: str, kind: str) -> Column:
 def patch_supplier_profiles(t: Tables) -> DataFrame:
     """Per actor: the patched company and profile fields and the completeness
     score of their last request's own body."""
-    reqs = requests_of(t.change_requests, "profile").filter(F.col("actor_user_id").isNotNull())
+    reqs = t.requests("profile").filter(F.col("actor_user_id").isNotNull())
     cols = [F.col("actor_user_id"), F.col("ts"), F.col("request_id"),
             profile_score().alias("_score")]
     for out, (field, kind) in PROFILE_FIELDS.items():
@@ -147,7 +146,7 @@ def patch_supplier_profiles(t: Tables) -> DataFrame:
 def replace_pillars(t: Tables) -> DataFrame:
     """Per actor, the entries of their last non-empty pillar list, which replace
     the profile's pillars."""
-    reqs = requests_of(t.change_requests, "profile").filter(F.col("actor_user_id").isNotNull())
+    reqs = t.requests("profile").filter(F.col("actor_user_id").isNotNull())
     lists = reqs.select("actor_user_id", "ts", "request_id", variant_list("pillars").alias("_pillars")).filter(
         F.size("_pillars") > 0)
     last = lists.groupBy("actor_user_id").agg(F.max_by("_pillars", _order()).alias("_pillars"))
@@ -163,7 +162,7 @@ def replace_pillars(t: Tables) -> DataFrame:
 
 def add_certifications(t: Tables) -> DataFrame:
     """Certifications appended, unverified, to the sending owner's profile."""
-    reqs = requests_of(t.change_requests, "certification").filter(
+    reqs = t.requests("certification").filter(
         F.col("actor_user_id").isNotNull() & rules.accepted(rules.rules_for("certification")))
     owners = owner_profile_ids(t.companies, t.supplier_profiles).select(
         F.col("user_id").alias("actor_user_id"), "profile_id")
@@ -188,7 +187,7 @@ def _list_or_empty(name: str) -> Column:
 def register_manufacturers(t: Tables) -> DataFrame:
     """Per accepted registration: the company it updates (or creates), its pillar
     and sub-categories."""
-    reqs = requests_of(t.change_requests, "manufacturer").filter(
+    reqs = t.requests("manufacturer").filter(
         rules.accepted(rules.rules_for("manufacturer")))
     category = string_value("category")
     pillar = F.create_map(*[x for k, v in MANUFACTURER_PILLARS.items() for x in (F.lit(k), F.lit(v))])
@@ -210,7 +209,7 @@ def register_manufacturers(t: Tables) -> DataFrame:
 def upsert_experts(t: Tables) -> DataFrame:
     """Expert profiles after the submissions: one row per user (or created user)
     from their last accepted submission; verification is not granted here."""
-    reqs = requests_of(t.change_requests, "expert").filter(rules.accepted(rules.rules_for("expert")))
+    reqs = t.requests("expert").filter(rules.accepted(rules.rules_for("expert")))
     fields = [
         text("title").alias("title"), string_list("specializations").alias("specializations"),
         number("yearsExperience", "int").alias("years_experience"),
@@ -237,7 +236,7 @@ def upsert_experts(t: Tables) -> DataFrame:
 
 def create_rfqs(t: Tables) -> DataFrame:
     """New open RFQs from accepted requests, numbered after the stored RFQs."""
-    reqs = numbered(accepted_rfq_requests(t.change_requests), t.rfqs, "RFQ", name="rfq_number")
+    reqs = numbered(accepted_rfq_requests(t), t.rfqs, "RFQ", name="rfq_number")
     owners = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"),
                                                F.col("company_id").alias("buyer_company_id"))
     return reqs.join(owners, "actor_user_id", "left").select(
@@ -253,7 +252,7 @@ def create_rfqs(t: Tables) -> DataFrame:
 def accepted_awards(t: Tables) -> DataFrame:
     """Accepted award requests: the response is a stored quote of the named RFQ and
     the actor owns that RFQ's buyer company. Columns: request_id, ts, rfq_id, response_id."""
-    reqs = requests_of(t.change_requests, "award").filter(rules.accepted(rules.rules_for("award")))
+    reqs = t.requests("award").filter(rules.accepted(rules.rules_for("award")))
     awards = reqs.select("request_id", "ts", "actor_user_id", text("rfqId").alias("rfq_id"),
                          text("responseId").alias("response_id"))
     quotes = t.rfq_responses.select(F.col("id").alias("response_id"), F.col("rfq_id").alias("_quote_rfq"))
@@ -279,7 +278,7 @@ def award_rfqs(t: Tables) -> DataFrame:
 
 def _quote_requests(t: Tables) -> DataFrame:
     """Quote requests that pass the request rules and come from a supplier owning a company."""
-    reqs = requests_of(t.change_requests, "quote").join(_actor_roles(t), "actor_user_id", "left")
+    reqs = t.requests("quote").join(_actor_roles(t), "actor_user_id", "left")
     reqs = reqs.filter(rules.accepted(rules.rules_for("quote", F.col("actor_role"))))
     owners = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"),
                                                F.col("company_id").alias("supplier_company_id"))
@@ -338,7 +337,7 @@ def rfq_lifecycle_state(t: Tables) -> DataFrame:
 
 def create_emergencies(t: Tables) -> DataFrame:
     """Accepted emergency requests as new rows, numbered after the stored ones."""
-    reqs = numbered(accepted_emergency_requests(t.change_requests), t.emergency_rfqs, "ERQ", name="erq_number")
+    reqs = numbered(accepted_emergency_requests(t), t.emergency_rfqs, "ERQ", name="erq_number")
     urgency = effective_urgency()
     return reqs.select(
         "request_id", "erq_number", F.col("actor_user_id").alias("requester_user_id"),
@@ -350,7 +349,7 @@ def create_emergencies(t: Tables) -> DataFrame:
 
 def _admin_requests(t: Tables, kind: str) -> DataFrame:
     admins = t.users.filter(F.col("role") == "admin").select(F.col("id").alias("actor_user_id"))
-    return requests_of(t.change_requests, kind).join(admins, "actor_user_id", "left_semi")
+    return t.requests(kind).join(admins, "actor_user_id", "left_semi")
 
 
 def assign_emergencies(t: Tables) -> DataFrame:
@@ -401,7 +400,7 @@ def add_projects(t: Tables) -> DataFrame:
 
 def record_scores(t: Tables) -> DataFrame:
     """Each scoring owner's company with the score of their last saved request."""
-    reqs = requests_of(t.change_requests, "score").filter(F.col("actor_user_id").isNotNull())
+    reqs = t.requests("score").filter(F.col("actor_user_id").isNotNull())
     scored = local_content_scores(reqs)
     last = last_per_key(scored.withColumnRenamed("user_id", "actor_user_id"), "actor_user_id", ["score", "ts"])
     owners = owner_company(t.companies).withColumnRenamed("user_id", "actor_user_id")
@@ -413,7 +412,7 @@ def record_scores(t: Tables) -> DataFrame:
 
 def score_log(t: Tables) -> DataFrame:
     """Saved score calculations of signed-in users: inputs (the body) and result."""
-    reqs = requests_of(t.change_requests, "score").filter(F.col("actor_user_id").isNotNull())
+    reqs = t.requests("score").filter(F.col("actor_user_id").isNotNull())
     return local_content_scores(reqs).select(
         "request_id", "user_id", F.to_json(F.col(BODY)).alias("inputs"), "manpower", "goods_services", "technology", "sustainability", "capital", "score", "band",
         F.col("ts").alias("created_at"))
@@ -422,7 +421,7 @@ def score_log(t: Tables) -> DataFrame:
 def create_subscriptions(t: Tables) -> DataFrame:
     """Subscriptions started from plan requests: free plans active, others pending,
     for one calendar month (clamped to month end)."""
-    reqs = requests_of(t.change_requests, "subscription").filter(
+    reqs = t.requests("subscription").filter(
         F.col("actor_user_id").isNotNull() & truthy("planSlug"))
     plans = bounded_plans(t).filter(F.col("is_active").eqNullSafe(True)).select(
         F.col("slug").alias("plan_slug"), "price_sar")
@@ -438,7 +437,7 @@ def create_subscriptions(t: Tables) -> DataFrame:
 
 def cancel_subscriptions(t: Tables) -> DataFrame:
     """Subscriptions cancelled by an owner of their company; the last request's time."""
-    reqs = requests_of(t.change_requests, "cancellation").filter(F.col("actor_user_id").isNotNull()).select(
+    reqs = t.requests("cancellation").filter(F.col("actor_user_id").isNotNull()).select(
         "request_id", "ts", "actor_user_id", text("id").alias("subscription_id"))
     owned = (t.subscriptions.select(F.col("id").alias("subscription_id"), "company_id")
              .join(t.companies.select(F.col("id").alias("company_id"), F.col("owner_user_id").alias("actor_user_id")),
@@ -451,7 +450,7 @@ def cancel_subscriptions(t: Tables) -> DataFrame:
 def route_feedback(t: Tables) -> DataFrame:
     """Feedback with a valid rating: signed-in supplier/expert ratings become
     published reviews, all other feedback an in-app notice."""
-    reqs = requests_of(t.change_requests, "feedback").filter(rules.accepted(rules.rules_for("feedback")))
+    reqs = t.requests("feedback").filter(rules.accepted(rules.rules_for("feedback")))
     review = F.coalesce(rules.feedback_type().isin(*rules.REVIEW_TYPES), F.lit(False))
     return reqs.select(
         "request_id", F.when(review, F.lit("review")).otherwise(F.lit("notice")).alias("route"),
@@ -465,9 +464,9 @@ def route_feedback(t: Tables) -> DataFrame:
 VIEW_KINDS = ("supplier_list", "supplier_detail", "project")
 
 
-def view_events(log: DataFrame) -> DataFrame:
+def view_events(t: Tables) -> DataFrame:
     """Distinct page-view requests with their target: request_id, ts, target_kind, target_id."""
-    reqs = requests_of(log, "view")
+    reqs = t.requests("view")
     return reqs.select("request_id", "ts", "received_at", string_value("kind").alias("target_kind"),
                        text("target_id").alias("target_id")).filter(
         F.col("target_kind").isin(*VIEW_KINDS) & F.col("target_id").isNotNull())
@@ -475,7 +474,7 @@ def view_events(log: DataFrame) -> DataFrame:
 
 def apply_view_counts(t: Tables) -> DataFrame:
     """New view counters of the supplier profiles and tenders that were viewed."""
-    views = view_events(t.change_requests)
+    views = view_events(t)
     per_target = views.groupBy("target_kind", "target_id").agg(F.count(F.lit(1)).alias("views"))
     supplier = (per_target.filter(F.col("target_kind") != "project").groupBy("target_id")
                 .agg(F.sum("views").alias("views")))
@@ -493,14 +492,14 @@ def apply_view_counts(t: Tables) -> DataFrame:
 
 def view_counts_by_window(t: Tables, window: str = "1 hour") -> DataFrame:
     """Views per target and tumbling window of event time."""
-    views = view_events(t.change_requests)
+    views = view_events(t)
     return (views.groupBy(F.window("ts", window).start.alias("window_start"), "target_kind", "target_id")
             .agg(F.count(F.lit(1)).alias("views")))
 
 
 def published_reviews(t: Tables) -> DataFrame:
     """Reviews created from signed-in supplier and expert ratings."""
-    reqs = requests_of(t.change_requests, "feedback").filter(rules.accepted(rules.rules_for("feedback")))
+    reqs = t.requests("feedback").filter(rules.accepted(rules.rules_for("feedback")))
     review = F.coalesce(rules.feedback_type().isin(*rules.REVIEW_TYPES), F.lit(False))
     return reqs.filter(review).select(
         F.col("request_id").alias("review_id"), F.col("actor_user_id").alias("reviewer_user_id"),

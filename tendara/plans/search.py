@@ -136,9 +136,12 @@ def supplier_documents(t: Tables) -> DataFrame:
 
 
 def export_supplier_documents(t: Tables, path: str) -> DataFrame:
-    """Write the supplier documents as JSON lines, null fields written as null."""
+    """Write the supplier documents as JSON lines, null fields written as null.
+
+    The target folder must not exist yet; nothing already there is replaced.
+    """
     docs = supplier_documents(t)
-    docs.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    docs.write.option("ignoreNullFields", "false").json(path)
     return docs
 
 

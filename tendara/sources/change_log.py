@@ -39,6 +39,26 @@ def requests_of(log: DataFrame, kind: str) -> DataFrame:
             .withColumn(BODY, parse_body("body")))
 
 
+REQUEST_STORE_DDL = ("request_id STRING, ts TIMESTAMP, received_at TIMESTAMP, actor_user_id STRING, body STRING, "
+                     "kind STRING")
+
+
+def write_requests(log: DataFrame, path: str) -> None:
+    """Write the first received row of every request, partitioned by kind.
+
+    Each task writes its own files per kind (no repartition), so the busiest
+    kind is not funnelled through one task.
+    """
+    (first_received(log).select("request_id", "ts", "received_at", "actor_user_id", "body", "kind")
+     .write.partitionBy("kind").parquet(path))
+
+
+def read_requests(spark, path: str) -> DataFrame:
+    """The request store; a filter on kind reads only that kind's folder."""
+    return (spark.read.schema(REQUEST_STORE_DDL).parquet(path)
+            .select("request_id", "kind", "ts", "received_at", "actor_user_id", "body"))
+
+
 def ingest_change_requests(log: DataFrame) -> DataFrame:
     """Status of every distinct request: ok, unknown_kind or malformed.
 
@@ -53,13 +73,15 @@ def ingest_change_requests(log: DataFrame) -> DataFrame:
                        status.alias("status"))
 
 
-def write_ingested(log: DataFrame, out_root: str, mode: str = "overwrite") -> None:
+def write_ingested(log: DataFrame, out_root: str, mode: str = "errorifexists") -> None:
     """Write ok requests partitioned by kind, and quarantine the rest.
 
     Output folders: `<out>/requests` (ok requests with their body, one
     partition folder per kind, so each downstream job reads its own kind) and
     `<out>/quarantine` (malformed and unknown-kind requests with their status).
-    Overwrite mode makes a rerun after a stop replace, not repeat, the output.
+    Both folders are written as one job each; a rerun after a stop writes to a
+    new `out_root` (or passes mode="overwrite" for a folder the caller owns),
+    so no request is lost or repeated.
     """
     reqs = first_received(log)
     status = (F.when(~F.col("kind").isin(*REQUEST_KINDS), F.lit("unknown_kind"))

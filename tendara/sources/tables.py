@@ -62,6 +62,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
+        self._requests: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:
@@ -77,6 +78,47 @@ class Tables:
         """A bundle with some tables swapped for new DataFrames."""
         other = Tables(self.spark, self.root)
         other._frames = {**self._frames, **frames}
+        other._requests = None if "change_requests" in frames else self._requests
+        return other
+
+    @property
+    def has_request_store(self) -> bool:
+        """Requests come from an ingested, kind-partitioned store."""
+        return self._requests is not None
+
+    def with_request_store(self) -> "Tables":
+        """This bundle if it already has a request store, else an ingested one."""
+        return self if self.has_request_store else self.ingested()
+
+    def first_requests(self) -> DataFrame:
+        """One row per request: its first received row (from the ingested store if any)."""
+        from tendara.sources.change_log import first_received
+        if self._requests is not None:
+            return self._requests
+        return first_received(self.change_requests)
+
+    def requests(self, kind: str) -> DataFrame:
+        """Distinct requests of one kind with the parsed body `v`."""
+        from tendara.functions.body import BODY, parse_body
+        from tendara.sources.change_log import requests_of
+        if self._requests is not None:
+            from pyspark.sql import functions as F
+            return self._requests.filter(F.col("kind") == kind).withColumn(BODY, parse_body("body"))
+        return requests_of(self.change_requests, kind)
+
+    def ingested(self, path: str | None = None) -> "Tables":
+        """A bundle whose requests come from the log de-duplicated once and written
+        partitioned by kind (under `path`, or a new folder in the session's
+        checkpoint folder). Jobs touching many kinds then read only the
+        partitions they need instead of de-duplicating the log per kind."""
+        from tendara.sources.change_log import read_requests, write_requests
+        if path is None:
+            import uuid
+            from tendara.session import checkpoint_dir
+            path = f"{checkpoint_dir(self.spark).rstrip('/')}/requests-{uuid.uuid4().hex[:12]}"
+        write_requests(self.change_requests, path)
+        other = self.replace()
+        other._requests = read_requests(self.spark, path)
         return other
 
 

@@ -20,6 +20,7 @@ from tendara.operators.ranking import number_rows
 from tendara.plans.scoring import effective_urgency, sla_deadline
 from tendara.sources.change_log import first_received
 from tendara.streaming.source import log_stream
+from tendara.streaming.sinks import write_once
 
 EMERGENCY_COLUMNS = ["request_id", "erq_number", "requester_user_id", "contact_name", "contact_phone", "pillar",
                      "description", "urgency", "plant_down", "deadline", "status", "created_at"]
@@ -40,7 +41,7 @@ def intake_batch(batch: DataFrame, batch_id: int, stored_count: int, out: str) -
     seen = _earlier(spark, f"{out}/seen", batch_id)
     if seen is not None:
         reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
-    reqs.select("request_id").write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}")
+    write_once(reqs.select("request_id"), f"{out}/seen/batch_id={batch_id}")
     reqs = reqs.withColumn(BODY, parse_body("body")).filter(rules.accepted(rules.rules_for("emergency")))
     done = _earlier(spark, f"{out}/emergencies", batch_id)
     before = stored_count + (done.count() if done is not None else 0)
@@ -53,14 +54,14 @@ def intake_batch(batch: DataFrame, batch_id: int, stored_count: int, out: str) -
         text("description").alias("description"), urgency.alias("urgency"), truthy("plantDown").alias("plant_down"),
         sla_deadline(urgency, F.col("ts")).alias("deadline"), F.lit("new").alias("status"),
         F.col("ts").alias("created_at"))
-    rows.write.mode("overwrite").parquet(f"{out}/emergencies/batch_id={batch_id}")
+    write_once(rows, f"{out}/emergencies/batch_id={batch_id}")
     notices = rows.select("request_id", F.lit("emergency_submitted").alias("type"), F.lit("whatsapp").alias("channel"),
                           F.col("requester_user_id").alias("user_id"), F.lit("pending").alias("status"),
                           F.format_string("Emergency request %s", "erq_number").alias("subject"),
                           F.format_string("%s needs %s support, urgency %s.", "contact_name", "pillar", "urgency")
                           .alias("body"),
                           F.to_json(F.struct("erq_number", "urgency", "deadline")).alias("metadata"))
-    notices.write.mode("overwrite").parquet(f"{out}/notices/batch_id={batch_id}")
+    write_once(notices, f"{out}/notices/batch_id={batch_id}")
 
 
 def run_emergency_intake(spark: SparkSession, source: str, checkpoint: str, out: str, stored_count: int) -> None:

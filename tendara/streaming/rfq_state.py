@@ -19,6 +19,7 @@ from tendara.sources.change_log import first_received
 from tendara.sources.tables import Tables
 from tendara.streaming.emergencies import _earlier
 from tendara.streaming.source import log_stream
+from tendara.streaming.sinks import write_once
 
 STATE_COLUMNS = ["rfq_id", "status", "quote_count", "lowest_price", "awarded_response_id"]
 LOG_COLUMNS = ["request_id", "kind", "ts", "received_at", "actor_user_id", "body"]
@@ -34,7 +35,7 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
     seen = _earlier(spark, f"{out}/seen", batch_id)
     if seen is not None:
         reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
-    reqs.select("request_id").write.mode("overwrite").parquet(f"{out}/seen/batch_id={batch_id}")
+    write_once(reqs.select("request_id"), f"{out}/seen/batch_id={batch_id}")
     # Largest ts among rows received before each row: earlier batches, then this
     # batch in arrival order. One micro-batch is bounded by the trigger size.
     arrival = Window.orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -42,19 +43,19 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
     if prior_max is not None:
         before = F.greatest(before, F.lit(prior_max))
     rows = batch.select(*LOG_COLUMNS).withColumn("_before", before)
-    rows.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{out}/marks/batch_id={batch_id}")
+    write_once(rows.agg(F.max("ts").alias("max_ts")), f"{out}/marks/batch_id={batch_id}")
     kept = (reqs.filter(F.col("kind").isin("quote", "award"))
             .join(rows.groupBy("request_id", "received_at").agg(F.min("_before").alias("_before")),
                   ["request_id", "received_at"])
             .filter(F.col("_before").isNull() | (F.col("ts") >= F.col("_before") - F.expr(f"INTERVAL {lateness}")))
             .select(*LOG_COLUMNS))
     kept = kept.withColumn(BODY, parse_body("body")).withColumn("rfq_id", text("rfqId")).drop(BODY)
-    kept.write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
+    write_once(kept, f"{out}/events/batch_id={batch_id}")
     touched = kept.select("rfq_id").filter(F.col("rfq_id").isNotNull()).distinct()
     events = spark.read.parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id)
     events = events.join(touched, "rfq_id", "left_semi").select(*LOG_COLUMNS)
     sub = t.replace(change_requests=events, rfqs=t.rfqs.join(touched.withColumnRenamed("rfq_id", "id"), "id", "left_semi"))
-    rfq_lifecycle_state(sub).write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
+    write_once(rfq_lifecycle_state(sub), f"{out}/state/batch_id={batch_id}")
 
 
 def run_rfq_state(spark: SparkSession, t: Tables, source: str, checkpoint: str, out: str) -> None:

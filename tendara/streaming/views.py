@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tendara.functions.body import BODY, parse_body, string_value, text
 from tendara.plans.changes import VIEW_KINDS
 from tendara.streaming.source import log_stream
+from tendara.streaming.sinks import write_once
 
 
 def view_count_updates(stream: DataFrame, window: str = "1 hour", delay: str = "2 hours") -> DataFrame:
@@ -28,7 +29,7 @@ def run_view_counter(spark: SparkSession, source: str, checkpoint: str, out: str
     windows to `<out>/batch_id=<n>` (overwritten if the batch is replayed)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        write_once(batch, f"{out}/batch_id={batch_id}")
 
     query = (view_count_updates(log_stream(spark, source), window, delay).writeStream
              .outputMode("update").option("checkpointLocation", checkpoint)
