@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendara.functions.body import present, text
+from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.plans import changes, scoring
 from tendara.sources.change_log import first_received
 from tendara.sources.tables import Tables
@@ -34,10 +36,10 @@ def applied_requests(t: Tables) -> DataFrame:
     ]
     admins = t.users.filter(F.col("role") == "admin").select(F.col("id").alias("actor_user_id"))
     parts.append(t.requests("verification").join(admins, "actor_user_id", "left_semi")
-                 .join(t.companies.select(F.col("id").alias("_id")), changes.text("id") == F.col("_id"), "left_semi")
+                 .join(t.companies.select(F.col("id").alias("_id")), text("id") == F.col("_id"), "left_semi")
                  .select("request_id"))
     parts.append(t.requests("assignment").join(admins, "actor_user_id", "left_semi")
-                 .join(t.emergency_rfqs.select(F.col("id").alias("_id")), changes.text("id") == F.col("_id"), "left_semi")
+                 .join(t.emergency_rfqs.select(F.col("id").alias("_id")), text("id") == F.col("_id"), "left_semi")
                  .select("request_id"))
     active = t.users.filter(F.col("is_active").eqNullSafe(True)).select(F.col("id").alias("actor_user_id"))
     parts.append(t.requests("login").join(active, "actor_user_id", "left_semi").select("request_id"))
@@ -46,7 +48,7 @@ def applied_requests(t: Tables) -> DataFrame:
              .join(t.companies.select(F.col("id").alias("company_id"), F.col("owner_user_id").alias("_owner")),
                    "company_id"))
     parts.append(t.requests("cancellation").join(
-        owned, (changes.text("id") == F.col("_sub")) & (F.col("actor_user_id") == F.col("_owner")), "left_semi")
+        owned, (text("id") == F.col("_sub")) & (F.col("actor_user_id") == F.col("_owner")), "left_semi")
         .select("request_id"))
     expert = t.requests("expert").filter(scoring.rules.accepted(scoring.rules.rules_for("expert")))
     parts.append(expert.filter(F.col("actor_user_id").isNotNull()).select("request_id"))
@@ -72,31 +74,195 @@ def apply_change_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
     """Updated tables and per-request outcomes for one batch of the log.
 
     The log is de-duplicated and written by kind once; every job then reads
-    its own kind's partition.
+    its own kind's partition. Besides the snapshot tables, the result holds
+    the rows of the tables the site writes but the snapshot lacks: the
+    notification outbox, reviews, expert profiles and the score log.
     """
     t = t.ingested()
-    awards = changes.award_rfqs(t)
-    quotes = changes.submit_quotes(t)
-    rfqs = changes.rfqs_with_quote_counts(t).join(
-        awards.select(F.col("rfq_id").alias("id"), F.col("rfq_status").alias("_awarded")).distinct(), "id", "left"
-    ).withColumn("status", F.coalesce("_awarded", "status")).drop("_awarded")
-    responses = (t.rfq_responses.join(awards.select(F.col("response_id").alias("id"), F.col("status").alias("_s")),
-                                      "id", "left")
-                 .withColumn("status", F.coalesce("_s", "status")).drop("_s"))
-    new_quotes = quotes.select(F.sha2(F.concat_ws("|", F.lit("rfq_responses"), "request_id"), 256).substr(1, 32)
-                               .alias("id"), "rfq_id", "supplier_company_id", "supplier_user_id", "price_sar",
-                               "lead_time_days", "iktva_score", "notes", "status", "submitted_at")
-    responses = responses.unionByName(new_quotes, allowMissingColumns=True)
-    verified = changes.verify_companies(t)
-    scores = changes.record_scores(t)
-    companies = (t.companies.join(verified.withColumnsRenamed({"company_id": "id", "verified": "_v",
-                                                               "verified_at": "_va", "verified_by": "_vb"}), "id", "left")
-                 .join(scores.select(F.col("company_id").alias("id"), F.col("iktva_score").alias("_score")), "id", "left")
-                 .withColumn("verified", F.coalesce("_v", "verified"))
+    tables = {
+        "users": updated_users(t), "companies": updated_companies(t),
+        "supplier_profiles": updated_supplier_profiles(t), "supplier_pillars": updated_supplier_pillars(t),
+        "supplier_certifications": updated_supplier_certifications(t), "rfqs": updated_rfqs(t),
+        "rfq_responses": updated_rfq_responses(t), "emergency_rfqs": updated_emergency_rfqs(t),
+        "projects": updated_projects(t), "subscriptions": updated_subscriptions(t),
+        "notifications": scoring.build_notifications(t), "reviews": changes.published_reviews(t),
+        "expert_profiles": changes.upsert_experts(t), "iktva_calculations": changes.score_log(t),
+    }
+    return tables, change_outcomes(t)
+
+
+# ---------------------------------------------------------------- updated tables
+
+def new_id(table: str, key: str = "request_id") -> F.Column:
+    """Id of a row a request creates: a hash of the table and the request, so a
+    rerun creates the same ids instead of duplicates."""
+    return F.sha2(F.concat_ws("|", F.lit(table), F.col(key)), 256).substr(1, 32)
+
+
+def appended(base: DataFrame, new: DataFrame) -> DataFrame:
+    """`base` with `new` rows added; columns `new` lacks are NULL."""
+    return base.unionByName(new, allowMissingColumns=True).select(*base.columns)
+
+
+def _last_writes(writes: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Per key, the last written value of each field across all writers, in
+    (ts, request_id) order. `writes` columns: key, field, value, ts, request_id."""
+    order = F.struct("ts", "request_id")
+    aggs = []
+    for f in fields:
+        hit = F.col("field") == f
+        aggs += [F.max_by(F.col("value"), F.when(hit, order)).alias(f"_v_{f}"),
+                 F.max(hit).alias(f"_w_{f}")]
+    return writes.groupBy(key).agg(*aggs)
+
+
+def _apply_writes(base: DataFrame, key_col: str, last: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Overwrite `fields` (field name -> column) of `base` where a write happened."""
+    out = base.join(last.withColumnRenamed(last.columns[0], key_col), key_col, "left")
+    for f, col in fields.items():
+        dtype = dict(base.dtypes)[col]
+        out = out.withColumn(col, F.when(F.col(f"_w_{f}").eqNullSafe(True), F.col(f"_v_{f}").cast(dtype))
+                             .otherwise(F.col(col)))
+    return out.select(*base.columns)
+
+
+def updated_users(t: Tables) -> DataFrame:
+    """Users with new login times, plus accounts from accepted sign-ups."""
+    signups = changes.register_users(t).join(t.requests("user").select("request_id", "ts"), "request_id")
+    new = signups.select(new_id("users").alias("id"), "email", "full_name", "role",
+                         F.lit(True).alias("is_active"), F.lit(False).alias("email_verified"),
+                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    return appended(changes.users_with_logins(t), new)
+
+
+def updated_companies(t: Tables) -> DataFrame:
+    """Companies after sign-ups (new companies), profile edits and manufacturer
+    registrations (last writer per field across both), verifications and scores."""
+    owners = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"), "company_id")
+    profile = t.requests("profile").filter(F.col("actor_user_id").isNotNull()).join(owners, "actor_user_id")
+    profile_fields = {"name_en": "companyName", "city": "city", "website": "website", "cr_number": "crNumber"}
+    writes = None
+    for col, name in profile_fields.items():
+        w = profile.filter(present(name)).select(
+            "company_id", F.lit(col).alias("field"), text(name).alias("value"), "ts", "request_id")
+        writes = w if writes is None else writes.unionByName(w)
+    makers = (t.requests("manufacturer").filter(scoring.rules.accepted(scoring.rules.rules_for("manufacturer")))
+              .filter(F.col("actor_user_id").isNotNull()).join(owners, "actor_user_id"))
+    for col, name in {"name_en": "companyName", "city": "city", "website": "website"}.items():
+        writes = writes.unionByName(makers.select("company_id", F.lit(col).alias("field"),
+                                                  text(name).alias("value"), "ts", "request_id"))
+    last = _last_writes(writes, "company_id", list(profile_fields))
+    companies = _apply_writes(t.companies, "id", last, {c: c for c in profile_fields})
+    verified = changes.verify_companies(t).select(F.col("company_id").alias("id"), F.col("verified_at").alias("_va"),
+                                                  F.col("verified_by").alias("_vb"))
+    scores = changes.record_scores(t).select(F.col("company_id").alias("id"), F.col("iktva_score").alias("_score"))
+    companies = (companies.join(verified, "id", "left").join(scores, "id", "left")
+                 .withColumn("verified", F.when(F.col("_va").isNotNull(), F.lit(True)).otherwise(F.col("verified")))
                  .withColumn("verified_at", F.coalesce("_va", "verified_at"))
                  .withColumn("verified_by", F.coalesce("_vb", "verified_by"))
                  .withColumn("iktva_score", F.coalesce("_score", "iktva_score"))
-                 .drop("_v", "_va", "_vb", "_score"))
-    tables = {"users": changes.users_with_logins(t), "companies": companies, "rfqs": rfqs,
-              "rfq_responses": responses}
-    return tables, change_outcomes(t)
+                 .select(*t.companies.columns))
+    signups = changes.register_users(t).filter(F.col("company_name").isNotNull()).join(
+        t.requests("user").select("request_id", "ts"), "request_id")
+    new = signups.select(new_id("companies").alias("id"), new_id("users").alias("owner_user_id"),
+                         F.col("role").alias("type"), F.col("company_name").alias("name_en"),
+                         F.lit(True).alias("is_active"), F.lit(False).alias("verified"),
+                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    return appended(companies, new)
+
+
+def updated_supplier_profiles(t: Tables) -> DataFrame:
+    """Profiles with patched founding year and description, the submitted
+    completeness, view counters, and P1 profiles of new supplier companies."""
+    patched = changes.patch_supplier_profiles(t).filter(F.col("company_id").isNotNull()).select(
+        "company_id", F.col("founding_year").alias("_fy"), F.col("description_en").alias("_de"),
+        F.col("profile_score").alias("_ps"), F.col("profile_complete").alias("_pc"))
+    views = changes.apply_view_counts(t).filter(F.col("table_name") == "supplier_profiles").select(
+        F.col("row_id").alias("id"), F.col("views_count").alias("_views"))
+    profiles = (t.supplier_profiles.join(patched, "company_id", "left").join(views, "id", "left")
+                .withColumn("founding_year", F.when(F.col("_ps").isNotNull(), F.col("_fy")).otherwise(F.col("founding_year")))
+                .withColumn("description_en", F.when(F.col("_ps").isNotNull(), F.col("_de")).otherwise(F.col("description_en")))
+                .withColumn("profile_score", F.coalesce("_ps", "profile_score"))
+                .withColumn("profile_complete", F.coalesce("_pc", "profile_complete"))
+                .withColumn("views_count", F.coalesce("_views", "views_count"))
+                .select(*t.supplier_profiles.columns))
+    signups = changes.register_users(t).filter(F.col("has_profile")).join(
+        t.requests("user").select("request_id", "ts"), "request_id")
+    new = signups.select(new_id("supplier_profiles").alias("id"), new_id("companies").alias("company_id"),
+                         F.lit("P1").alias("priority_tier"), F.lit(0).alias("views_count"),
+                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
+    return appended(profiles, new)
+
+
+def updated_supplier_pillars(t: Tables) -> DataFrame:
+    """Pillars with each replaced set swapped in for its profile."""
+    owners = owner_profile_ids(t.companies, t.supplier_profiles).select("user_id", "profile_id")
+    replaced = changes.replace_pillars(t).join(owners, "user_id")
+    keep = t.supplier_pillars.join(replaced.select(F.col("profile_id").alias("supplier_id")).distinct(),
+                                   "supplier_id", "left_anti")
+    new = replaced.select(F.sha2(F.concat_ws("|", F.lit("supplier_pillars"), "profile_id", "pillar"), 256)
+                          .substr(1, 32).alias("id"), F.col("profile_id").alias("supplier_id"), "pillar",
+                          "sub_categories", "is_primary")
+    return appended(keep, new)
+
+
+def updated_supplier_certifications(t: Tables) -> DataFrame:
+    """Certifications with the owners' submitted ones appended, unverified."""
+    new = changes.add_certifications(t).withColumn("id", new_id("supplier_certifications"))
+    return appended(t.supplier_certifications, new)
+
+
+def updated_rfqs(t: Tables) -> DataFrame:
+    """RFQs with new requests, raised response counters and awarded statuses."""
+    awarded = changes.award_rfqs(t).select(F.col("rfq_id").alias("id"), F.col("rfq_status").alias("_awarded")).distinct()
+    rfqs = (changes.rfqs_with_quote_counts(t).join(awarded, "id", "left")
+            .withColumn("status", F.coalesce("_awarded", "status")).select(*t.rfqs.columns))
+    new = changes.create_rfqs(t).withColumn("id", new_id("rfqs")).withColumn("updated_at", F.col("created_at"))
+    return appended(rfqs, new)
+
+
+def updated_rfq_responses(t: Tables) -> DataFrame:
+    """Quotes with award statuses and the accepted new quotes."""
+    statuses = changes.award_rfqs(t).select(F.col("response_id").alias("id"), F.col("status").alias("_s"))
+    quotes = (t.rfq_responses.join(statuses, "id", "left").withColumn("status", F.coalesce("_s", "status"))
+              .select(*t.rfq_responses.columns))
+    new = changes.submit_quotes(t).withColumn("id", new_id("rfq_responses"))
+    return appended(quotes, new)
+
+
+def updated_emergency_rfqs(t: Tables) -> DataFrame:
+    """Emergencies with assignments applied and the accepted new requests."""
+    assigned = changes.assign_emergencies(t).select(F.col("emergency_id").alias("id"), F.lit(True).alias("_a"),
+                                                    F.col("assigned_supplier_id").alias("_sup"),
+                                                    F.col("assigned_at").alias("_at"))
+    rows = (t.emergency_rfqs.join(assigned, "id", "left")
+            .withColumn("status", F.when(F.col("_a"), F.lit("assigned")).otherwise(F.col("status")))
+            .withColumn("assigned_supplier_id", F.when(F.col("_a"), F.col("_sup")).otherwise(F.col("assigned_supplier_id")))
+            .withColumn("assigned_at", F.when(F.col("_a"), F.col("_at")).otherwise(F.col("assigned_at")))
+            .select(*t.emergency_rfqs.columns))
+    new = changes.create_emergencies(t).withColumn("id", new_id("emergency_rfqs"))
+    return appended(rows, new)
+
+
+def updated_projects(t: Tables) -> DataFrame:
+    """Tenders with view counters and the admins' new tenders."""
+    views = changes.apply_view_counts(t).filter(F.col("table_name") == "projects").select(
+        F.col("row_id").alias("id"), F.col("views_count").alias("_views"))
+    rows = (t.projects.join(views, "id", "left").withColumn("views_count", F.coalesce("_views", "views_count"))
+            .select(*t.projects.columns))
+    new = changes.add_projects(t).withColumn("id", new_id("projects")).withColumn("views_count", F.lit(0))
+    return appended(rows, new)
+
+
+def updated_subscriptions(t: Tables) -> DataFrame:
+    """Subscriptions with cancellations applied and the new ones started."""
+    cancelled = changes.cancel_subscriptions(t).select(F.col("subscription_id").alias("id"),
+                                                       F.col("cancelled_at").alias("_c"))
+    rows = (t.subscriptions.join(cancelled, "id", "left")
+            .withColumn("status", F.when(F.col("_c").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")))
+            .withColumn("cancelled_at", F.coalesce("_c", "cancelled_at")).select(*t.subscriptions.columns))
+    plans = t.subscription_plans.select(F.col("slug").alias("plan_slug"), F.col("id").alias("plan_id"))
+    new = (changes.create_subscriptions(t).join(plans, "plan_slug").withColumn("id", new_id("subscriptions"))
+           .withColumn("started_at", F.col("current_period_start"))
+           .withColumn("created_at", F.col("current_period_start")))
+    return appended(rows, new)

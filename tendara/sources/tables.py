@@ -7,12 +7,15 @@ another type fails the job before any row is read.
 
 from __future__ import annotations
 
-from functools import cached_property
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tendara.functions.body import BODY, parse_body
+from tendara.session import checkpoint_dir
+from tendara.sources.change_log import first_received, read_requests, requests_of, write_requests
 from tendara.sources.schemas import TABLE_DDL, TABLE_NAMES
 
 
@@ -92,17 +95,13 @@ class Tables:
 
     def first_requests(self) -> DataFrame:
         """One row per request: its first received row (from the ingested store if any)."""
-        from tendara.sources.change_log import first_received
         if self._requests is not None:
             return self._requests
         return first_received(self.change_requests)
 
     def requests(self, kind: str) -> DataFrame:
         """Distinct requests of one kind with the parsed body `v`."""
-        from tendara.functions.body import BODY, parse_body
-        from tendara.sources.change_log import requests_of
         if self._requests is not None:
-            from pyspark.sql import functions as F
             return self._requests.filter(F.col("kind") == kind).withColumn(BODY, parse_body("body"))
         return requests_of(self.change_requests, kind)
 
@@ -111,10 +110,7 @@ class Tables:
         partitioned by kind (under `path`, or a new folder in the session's
         checkpoint folder). Jobs touching many kinds then read only the
         partitions they need instead of de-duplicating the log per kind."""
-        from tendara.sources.change_log import read_requests, write_requests
         if path is None:
-            import uuid
-            from tendara.session import checkpoint_dir
             path = f"{checkpoint_dir(self.spark).rstrip('/')}/requests-{uuid.uuid4().hex[:12]}"
         write_requests(self.change_requests, path)
         other = self.replace()
