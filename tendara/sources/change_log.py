@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendara.functions.body import BODY, is_object, parse_body
+from tendara.sources.request_fields import typed_requests
 from tendara.sources.schemas import REQUEST_KINDS
 
 FIRST_ROW_ORDER = ("received_at", "body", "kind", "ts", "actor_user_id")
@@ -73,25 +74,28 @@ def ingest_change_requests(log: DataFrame) -> DataFrame:
                        status.alias("status"))
 
 
-def write_ingested(log: DataFrame, out_root: str, mode: str = "errorifexists") -> None:
-    """Write ok requests partitioned by kind, and quarantine the rest.
+def write_ingested(log: DataFrame, out_root: str) -> None:
+    """Ingest the log: typed ok requests, one output per kind, and a quarantine.
 
-    Output folders: `<out>/requests` (ok requests with their body, one
-    partition folder per kind, so each downstream job reads its own kind) and
-    `<out>/quarantine` (malformed and unknown-kind requests with their status).
-    Both folders are written as one job each; a rerun after a stop writes to a
-    new `out_root` (or passes mode="overwrite" for a folder the caller owns),
-    so no request is lost or repeated.
+    Output folders under `out_root` (which must be new): `store` (the first
+    received row of every request, partitioned by kind, written by one
+    de-duplication), `typed/<kind>` (ok requests of each kind with typed body
+    columns, read from that kind's store folder) and `quarantine` (malformed
+    and unknown-kind requests with their status). A rerun after a stop writes
+    a new `out_root`; the output depends only on the log, so nothing is lost
+    or repeated.
     """
-    reqs = first_received(log)
+    spark = log.sparkSession
+    write_requests(log, f"{out_root}/store")
+    store = read_requests(spark, f"{out_root}/store")
     status = (F.when(~F.col("kind").isin(*REQUEST_KINDS), F.lit("unknown_kind"))
               .when(~is_object("body"), F.lit("malformed"))
               .otherwise(F.lit("ok")))
-    staged = reqs.withColumn("status", status)
-    (staged.filter(F.col("status") == "ok").drop("status")
-     .write.mode(mode).partitionBy("kind").parquet(f"{out_root}/requests"))
-    (staged.filter(F.col("status") != "ok")
-     .write.mode(mode).parquet(f"{out_root}/quarantine"))
+    staged = store.withColumn("status", status)
+    staged.filter(F.col("status") != "ok").write.parquet(f"{out_root}/quarantine")
+    for kind in REQUEST_KINDS:
+        ok = store.filter((F.col("kind") == kind) & is_object("body")).withColumn(BODY, parse_body("body"))
+        typed_requests(ok, kind).write.parquet(f"{out_root}/typed/{kind}")
 
 
 # Reference SQL (DuckDB): the first received row of every request, as a CTE body.
