@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33)))
     checkpoint_dir(df.sparkSession)
-    staged = staged.checkpoint(eager=True)
+    # Persisting first lets the checkpoint write reuse the computed rows; once
+    # the checkpoint is written the cached copy is no longer read.
+    cached = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = cached.checkpoint(eager=True)
+    cached.unpersist()
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,

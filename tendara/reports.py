@@ -280,10 +280,15 @@ def retention_due(spark: SparkSession, root: str) -> DataFrame:
     return policies.retention_due(Tables(spark, root))
 
 
+# The stored log is replayed to the streams as this many arrival-ordered files
+# (one micro-batch each); results do not depend on the split.
+REPLAY_CHUNKS = 4
+
+
 def stream_view_counts(spark: SparkSession, root: str) -> DataFrame:
     """Replays the log as arriving files through the streaming counter."""
     folder = source.scratch_folder(spark, "view-counts")
-    arrivals = source.replay_log(Tables(spark, root).change_requests, folder)
+    arrivals = source.replay_log(Tables(spark, root).change_requests, folder, chunks=REPLAY_CHUNKS)
     views.run_view_counter(spark, arrivals, f"{folder}/checkpoint", f"{folder}/out")
     return views.current_view_counts(spark, f"{folder}/out")
 
@@ -292,7 +297,7 @@ def stream_emergency_intake(spark: SparkSession, root: str) -> DataFrame:
     """Replays the log as arriving files through the emergency intake."""
     t = Tables(spark, root)
     folder = source.scratch_folder(spark, "emergency-intake")
-    arrivals = source.replay_log(t.change_requests, folder)
+    arrivals = source.replay_log(t.change_requests, folder, chunks=REPLAY_CHUNKS)
     emergencies.run_emergency_intake(spark, arrivals, f"{folder}/checkpoint", f"{folder}/out",
                                      t.emergency_rfqs.count())
     return emergencies.accepted_emergencies(spark, f"{folder}/out")
@@ -302,7 +307,7 @@ def stream_rfq_state(spark: SparkSession, root: str) -> DataFrame:
     """Replays the log as arriving files through the RFQ state stream."""
     t = Tables(spark, root)
     folder = source.scratch_folder(spark, "rfq-state")
-    arrivals = source.replay_log(t.change_requests, folder)
+    arrivals = source.replay_log(t.change_requests, folder, chunks=REPLAY_CHUNKS)
     rfq_state.run_rfq_state(spark, t, arrivals, f"{folder}/checkpoint", f"{folder}/out")
     return rfq_state.current_rfq_state(spark, t, f"{folder}/out")
 
