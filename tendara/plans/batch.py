@@ -15,6 +15,7 @@ from tendara.functions.body import present, text
 from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.plans import changes, scoring
 from tendara.sources.change_log import first_received
+from tendara.sources.defaults import apply_defaults
 from tendara.sources.tables import Tables
 
 
@@ -99,9 +100,9 @@ def new_id(table: str, key: str = "request_id") -> F.Column:
     return F.sha2(F.concat_ws("|", F.lit(table), F.col(key)), 256).substr(1, 32)
 
 
-def appended(base: DataFrame, new: DataFrame) -> DataFrame:
-    """`base` with `new` rows added; columns `new` lacks are NULL."""
-    return base.unionByName(new, allowMissingColumns=True).select(*base.columns)
+def appended(base: DataFrame, new: DataFrame, table: str) -> DataFrame:
+    """`base` with `new` rows added; columns `new` lacks take the schema's defaults."""
+    return base.unionByName(apply_defaults(new, table).select(*base.columns))
 
 
 def _last_writes(writes: DataFrame, key: str, fields: list[str]) -> DataFrame:
@@ -132,7 +133,7 @@ def updated_users(t: Tables) -> DataFrame:
     new = signups.select(new_id("users").alias("id"), "email", "full_name", "role",
                          F.lit(True).alias("is_active"), F.lit(False).alias("email_verified"),
                          F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return appended(changes.users_with_logins(t), new)
+    return appended(changes.users_with_logins(t), new, "users")
 
 
 def updated_companies(t: Tables) -> DataFrame:
@@ -168,7 +169,7 @@ def updated_companies(t: Tables) -> DataFrame:
                          F.col("role").alias("type"), F.col("company_name").alias("name_en"),
                          F.lit(True).alias("is_active"), F.lit(False).alias("verified"),
                          F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return appended(companies, new)
+    return appended(companies, new, "companies")
 
 
 def updated_supplier_profiles(t: Tables) -> DataFrame:
@@ -191,7 +192,7 @@ def updated_supplier_profiles(t: Tables) -> DataFrame:
     new = signups.select(new_id("supplier_profiles").alias("id"), new_id("companies").alias("company_id"),
                          F.lit("P1").alias("priority_tier"), F.lit(0).alias("views_count"),
                          F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return appended(profiles, new)
+    return appended(profiles, new, "supplier_profiles")
 
 
 def updated_supplier_pillars(t: Tables) -> DataFrame:
@@ -203,13 +204,13 @@ def updated_supplier_pillars(t: Tables) -> DataFrame:
     new = replaced.select(F.sha2(F.concat_ws("|", F.lit("supplier_pillars"), "profile_id", "pillar"), 256)
                           .substr(1, 32).alias("id"), F.col("profile_id").alias("supplier_id"), "pillar",
                           "sub_categories", "is_primary")
-    return appended(keep, new)
+    return appended(keep, new, "supplier_pillars")
 
 
 def updated_supplier_certifications(t: Tables) -> DataFrame:
     """Certifications with the owners' submitted ones appended, unverified."""
     new = changes.add_certifications(t).withColumn("id", new_id("supplier_certifications"))
-    return appended(t.supplier_certifications, new)
+    return appended(t.supplier_certifications, new, "supplier_certifications")
 
 
 def updated_rfqs(t: Tables) -> DataFrame:
@@ -218,7 +219,7 @@ def updated_rfqs(t: Tables) -> DataFrame:
     rfqs = (changes.rfqs_with_quote_counts(t).join(awarded, "id", "left")
             .withColumn("status", F.coalesce("_awarded", "status")).select(*t.rfqs.columns))
     new = changes.create_rfqs(t).withColumn("id", new_id("rfqs")).withColumn("updated_at", F.col("created_at"))
-    return appended(rfqs, new)
+    return appended(rfqs, new, "rfqs")
 
 
 def updated_rfq_responses(t: Tables) -> DataFrame:
@@ -227,7 +228,7 @@ def updated_rfq_responses(t: Tables) -> DataFrame:
     quotes = (t.rfq_responses.join(statuses, "id", "left").withColumn("status", F.coalesce("_s", "status"))
               .select(*t.rfq_responses.columns))
     new = changes.submit_quotes(t).withColumn("id", new_id("rfq_responses"))
-    return appended(quotes, new)
+    return appended(quotes, new, "rfq_responses")
 
 
 def updated_emergency_rfqs(t: Tables) -> DataFrame:
@@ -241,7 +242,7 @@ def updated_emergency_rfqs(t: Tables) -> DataFrame:
             .withColumn("assigned_at", F.when(F.col("_a"), F.col("_at")).otherwise(F.col("assigned_at")))
             .select(*t.emergency_rfqs.columns))
     new = changes.create_emergencies(t).withColumn("id", new_id("emergency_rfqs"))
-    return appended(rows, new)
+    return appended(rows, new, "emergency_rfqs")
 
 
 def updated_projects(t: Tables) -> DataFrame:
@@ -250,8 +251,8 @@ def updated_projects(t: Tables) -> DataFrame:
         F.col("row_id").alias("id"), F.col("views_count").alias("_views"))
     rows = (t.projects.join(views, "id", "left").withColumn("views_count", F.coalesce("_views", "views_count"))
             .select(*t.projects.columns))
-    new = changes.add_projects(t).withColumn("id", new_id("projects")).withColumn("views_count", F.lit(0))
-    return appended(rows, new)
+    new = changes.add_projects(t).withColumn("id", new_id("projects"))
+    return appended(rows, new, "projects")
 
 
 def updated_subscriptions(t: Tables) -> DataFrame:
@@ -265,4 +266,4 @@ def updated_subscriptions(t: Tables) -> DataFrame:
     new = (changes.create_subscriptions(t).join(plans, "plan_slug").withColumn("id", new_id("subscriptions"))
            .withColumn("started_at", F.col("current_period_start"))
            .withColumn("created_at", F.col("current_period_start")))
-    return appended(rows, new)
+    return appended(rows, new, "subscriptions")

@@ -112,3 +112,25 @@ REQUEST_KINDS = (
     "emergency", "award", "feedback", "lead", "subscription", "manufacturer", "assignment",
     "verification", "cancellation", "project",
 )
+
+# Column defaults of the site's schema; `now` stands for the time of the change.
+TABLE_DEFAULTS: dict[str, dict[str, object]] = {
+    "users": {"language": "en", "email_verified": False, "phone_verified": False, "is_active": True,
+              "created_at": "now", "updated_at": "now"},
+    "companies": {"aramco_approved": False, "sabic_approved": False, "is_active": True, "verified": False,
+                  "created_at": "now", "updated_at": "now"},
+    "supplier_profiles": {"priority_tier": "P1", "country_of_origin": "Saudi Arabia", "emergency_capable": False,
+                          "profile_complete": False, "profile_score": 0, "views_count": 0, "rfq_count": 0,
+                          "created_at": "now", "updated_at": "now"},
+    "supplier_pillars": {"sub_categories": [], "is_primary": False, "created_at": "now"},
+    "supplier_certifications": {"verified": False, "created_at": "now"},
+    "subscription_plans": {"billing_cycle": "monthly", "features": "{}", "emergency_access": False,
+                           "analytics_access": False, "is_active": True, "created_at": "now"},
+    "subscriptions": {"status": "active", "started_at": "now", "created_at": "now", "updated_at": "now"},
+    "rfqs": {"standards_required": [], "attachments": [], "status": "open", "responses_count": 0,
+             "created_at": "now", "updated_at": "now"},
+    "rfq_responses": {"attachments": [], "status": "submitted", "submitted_at": "now"},
+    "emergency_rfqs": {"plant_down": False, "status": "new", "created_at": "now"},
+    "projects": {"status": "Open", "tags": [], "is_published": True, "views_count": 0, "created_at": "now",
+                 "updated_at": "now"},
+}

@@ -82,3 +82,22 @@ def test_lifecycle_counts_add_accepted_quotes(spark, sf001):
     assert len(state) == t.rfqs.count()
     for rfq_id, row in state.items():
         assert row.quote_count == stored.get(rfq_id, 0) + added.get(rfq_id, 0)
+
+
+def test_retention_feeds_cascading_delete(spark, sf001):
+    from tendara.plans import integrity, policies
+    t = Tables(spark, sf001)
+    due = {(r.table_name, r.row_id) for r in policies.retention_due(t).collect()}
+    actions = integrity.retention_delete(t).collect()
+    acted = {(r.table_name, r.row_id): r.action for r in actions}
+    assert len(acted) == len(actions)
+    for key in due:
+        assert acted.get(key) in ("deleted", "refused")
+    quotes_of = {}
+    for q in t.rfq_responses.select("id", "rfq_id").collect():
+        quotes_of.setdefault(q.rfq_id, []).append(q.id)
+    for (table, row_id), action in acted.items():
+        if table == "rfqs":
+            assert all(acted.get(("rfq_responses", q)) == "deleted" for q in quotes_of.get(row_id, []))
+    after = integrity.tables_after_delete(t, integrity.retention_delete(t))
+    assert after.rfqs.count() == t.rfqs.count() - sum(1 for k, a in acted.items() if k[0] == "rfqs" and a == "deleted")
