@@ -41,9 +41,37 @@ def score_history(t: Tables, n: int = 20) -> DataFrame:
     return top.select("user_id", "request_id", "ts", "position")
 
 
+# The site's built-in plan list, shown when no stored plan is active:
+# (id, name, slug, price_sar, vat_amount_sar, billing_cycle, max_products, max_rfqs_per_month,
+#  emergency_access, analytics_access).
+BUILTIN_PLANS = [
+    ("plan-free", "Free", "free", "0", "0", "monthly", 3, 3, False, False),
+    ("plan-verified", "Verified Supplier", "verified", "490", "73.5", "monthly", 20, 25, False, False),
+    ("plan-priority", "Priority P1", "priority", "1490", "223.5", "monthly", 100, 100, True, True),
+    ("plan-enterprise", "Enterprise", "enterprise", None, None, "annual", -1, -1, True, True),
+]
+BUILTIN_PLANS_DDL = ("id STRING, name STRING, slug STRING, price_sar STRING, vat_amount_sar STRING, "
+                     "billing_cycle STRING, max_products INT, max_rfqs_per_month INT, emergency_access BOOLEAN, "
+                     "analytics_access BOOLEAN")
+
+
+def catalogue_plans(t: Tables) -> DataFrame:
+    """Active stored plans, or the built-in list when none is active."""
+    cols = ["id", "name", "slug", "price_sar", "vat_amount_sar", "billing_cycle", "max_products",
+            "max_rfqs_per_month", "emergency_access", "analytics_access"]
+    active = t.subscription_plans.filter(is_true("is_active")).select(*cols)
+    builtin = t.spark.createDataFrame(BUILTIN_PLANS, BUILTIN_PLANS_DDL).select(
+        "id", "name", "slug", F.col("price_sar").cast("decimal(10,2)").alias("price_sar"),
+        F.col("vat_amount_sar").cast("decimal(10,2)").alias("vat_amount_sar"), *cols[5:])
+    any_active = active.agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 0).select(F.lit(1).alias("_k"))
+    fallback = builtin.withColumn("_k", F.lit(1)).join(F.broadcast(any_active), "_k", "left_anti").drop("_k")
+    return active.unionByName(fallback)
+
+
 def plan_catalog(t: Tables) -> DataFrame:
-    """Active plans with VAT-inclusive totals (null VAT as 0), cheapest first."""
-    plans = t.subscription_plans.filter(is_true("is_active")).select(
+    """Active plans with VAT-inclusive totals (null VAT as 0), cheapest first;
+    the built-in list stands in when no stored plan is active."""
+    plans = catalogue_plans(t).select(
         F.col("id").alias("plan_id"), "slug", "name", "price_sar", "vat_amount_sar",
         (F.col("price_sar") + F.coalesce(F.col("vat_amount_sar"), F.lit(0).cast("decimal(10,2)")))
         .cast("decimal(11,2)").alias("total_sar"))

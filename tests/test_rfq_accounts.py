@@ -34,3 +34,13 @@ CASES = [
 @pytest.mark.parametrize("plan,sql", CASES, ids=[sql.strip().split()[0] + str(i) for i, (_, sql) in enumerate(CASES)])
 def test_against_reference_sql(spark, sf001, duck, plan, sql):
     assert_same(plan(Tables(spark, sf001)), duck, sql)
+
+
+def test_builtin_plans_when_none_active(spark, sf001):
+    from pyspark.sql import functions as F
+    t = Tables(spark, sf001)
+    none_active = t.replace(subscription_plans=t.subscription_plans.withColumn("is_active", F.lit(False)))
+    slugs = [r.slug for r in accounts.plan_catalog(none_active).orderBy("position").collect()]
+    assert slugs == ["free", "verified", "priority", "enterprise"]
+    stored = [r.slug for r in accounts.plan_catalog(t).collect()]
+    assert "verified" not in stored
