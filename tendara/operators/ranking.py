@@ -105,3 +105,25 @@ def first_per_key(df: DataFrame, within: Sequence[str], order: Sequence[Column |
     parts = [(o if isinstance(o, Column) else F.col(o)).alias(f"_o{i}") for i, o in enumerate(order)]
     best = F.min(F.struct(*parts, *[F.col(c) for c in columns])).alias("_best")
     return df.groupBy(*within).agg(best).select(*within, *[F.col(f"_best.{c}").alias(c) for c in columns])
+
+
+def max_before(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add `name`: the largest `value` among the rows strictly before each row in
+    `order` (NULL for the first row), computed like `number_rows`: a running
+    max inside each range partition plus the maxima of earlier partitions
+    (a table with one row per partition)."""
+    staged = (df.repartitionByRange(_partitions(df), *order).sortWithinPartitions(*order)
+              .withColumn(_PART, F.spark_partition_id()))
+    checkpoint_dir(df.sparkSession)
+    cached = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = cached.checkpoint(eager=True)
+    cached.unpersist()
+    inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    maxima = staged.groupBy(_PART).agg(F.max(value).alias("_pmax"))
+    earlier = maxima.select(
+        _PART, F.max("_pmax").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"))
+    local = staged.withColumn("_local", F.max(value).over(inside))
+    out = local.join(F.broadcast(earlier), _PART)
+    both = F.when(F.col("_local").isNull(), F.col("_earlier")).when(F.col("_earlier").isNull(), F.col("_local")) \
+        .otherwise(F.greatest("_local", "_earlier"))
+    return out.withColumn(name, both).drop(_PART, "_local", "_earlier")

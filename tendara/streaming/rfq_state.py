@@ -1,7 +1,8 @@
 """Streaming RFQ state from quote and award requests.
 
 A request is late when its ts is more than a day behind the largest ts of
-the rows received before it; late requests are ignored. The rest are kept in
+the rows received before it (a prefix maximum in arrival order, carried
+across batches); late requests are ignored. The rest are kept in
 an event table, and each micro-batch recomputes the state of the RFQs it
 touched from the stored tables and all kept events of those RFQs (the state
 of an RFQ depends only on its own events). State rows are written under the
@@ -10,10 +11,11 @@ batch id; the current state is the latest row per RFQ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendara.functions.body import BODY, parse_body, text
+from tendara.operators.ranking import max_before
 from tendara.plans.changes import rfq_lifecycle_state
 from tendara.sources.change_log import first_received
 from tendara.sources.tables import Tables
@@ -37,12 +39,11 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
         reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
     write_once(reqs.select("request_id"), f"{out}/seen/batch_id={batch_id}")
     # Largest ts among rows received before each row: earlier batches, then this
-    # batch in arrival order. One micro-batch is bounded by the trigger size.
-    arrival = Window.orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.max("ts").over(arrival)
+    # batch in arrival order (a distributed prefix maximum).
+    rows = max_before(batch.select(*LOG_COLUMNS), [F.col("received_at").asc(), F.col("request_id").asc()],
+                      "ts", "_before")
     if prior_max is not None:
-        before = F.greatest(before, F.lit(prior_max))
-    rows = batch.select(*LOG_COLUMNS).withColumn("_before", before)
+        rows = rows.withColumn("_before", F.greatest(F.col("_before"), F.lit(prior_max)))
     write_once(rows.agg(F.max("ts").alias("max_ts")), f"{out}/marks/batch_id={batch_id}")
     kept = (reqs.filter(F.col("kind").isin("quote", "award"))
             .join(rows.groupBy("request_id", "received_at").agg(F.min("_before").alias("_before")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tendara.functions.body import BODY, number, parse_body, present, text, truthy
 from tendara.functions.money import sequence_number, vat
-from tendara.operators.ranking import first_per_key, number_rows, page_rows, top_n_per_key
+from tendara.operators.ranking import first_per_key, max_before, number_rows, page_rows, top_n_per_key
 
 
 def _rows(spark):
@@ -74,3 +74,14 @@ def test_month_end_clamp(spark):
     r = spark.createDataFrame([(dt.datetime(2026, 1, 31, 10, 30),)], "ts timestamp").select(
         (F.col("ts") + F.make_ym_interval(F.lit(0), F.lit(1))).alias("end")).first()
     assert r.end == dt.datetime(2026, 2, 28, 10, 30)
+
+
+def test_max_before_matches_window(spark):
+    # Rows made up for the test: ties in the order key are broken by id; nulls in the value.
+    data = [(i // 3, f"r{i:03d}", (i * 37) % 101 if i % 11 else None) for i in range(200)]
+    df = spark.createDataFrame(data, "t int, id string, v int")
+    order = [F.col("t").asc(), F.col("id").asc()]
+    got = {r.id: r.before for r in max_before(df, order, "v", "before").collect()}
+    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    want = {r.id: r.before for r in df.withColumn("before", F.max("v").over(w)).collect()}
+    assert got == want
