@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tendara.functions.body import present, text
 from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.plans import changes, scoring
-from tendara.sources.change_log import first_received
 from tendara.sources.defaults import apply_defaults
 from tendara.sources.tables import Tables
 

@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendara.functions import rules
-from tendara.functions.body import (BODY, boolean_value, iso_date, json_type, null_unless_truthy, number,
+from tendara.functions.body import (BODY, iso_date, json_type, null_unless_truthy, number,
                                     present, string_list, string_value, text, truthy, value_truthy,
                                     variant_list)
 from tendara.functions.scoring import profile_score
-from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.functions.text import contains_ci
+from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.operators.ranking import first_per_key, page_rows, top_n_per_key
 from tendara.plans.accounts import bounded_plans
 from tendara.plans.scoring import SCORE_LOCAL_CONTENT_SQL as _SCORE_SQL
@@ -414,8 +414,8 @@ def score_log(t: Tables) -> DataFrame:
     """Saved score calculations of signed-in users: inputs (the body) and result."""
     reqs = t.requests("score").filter(F.col("actor_user_id").isNotNull())
     return local_content_scores(reqs).select(
-        "request_id", "user_id", F.to_json(F.col(BODY)).alias("inputs"), "manpower", "goods_services", "technology", "sustainability", "capital", "score", "band",
-        F.col("ts").alias("created_at"))
+        "request_id", "user_id", F.to_json(F.col(BODY)).alias("inputs"), "manpower", "goods_services",
+        "technology", "sustainability", "capital", "score", "band", F.col("ts").alias("created_at"))
 
 
 def create_subscriptions(t: Tables) -> DataFrame:

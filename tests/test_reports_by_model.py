@@ -1,7 +1,5 @@
 """Reports without a fixed output checked against plain models of their purpose."""
 
-from pyspark.sql import functions as F
-
 from tendara.plans import changes, rfq, scoring
 from tendara.sources.tables import Tables
 from tests.conftest import assert_same
