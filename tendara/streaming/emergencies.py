@@ -41,11 +41,12 @@ def intake_batch(batch: DataFrame, batch_id: int, stored_count: int, out: str) -
     seen = _earlier(spark, f"{out}/seen", batch_id)
     if seen is not None:
         reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
+    reqs = reqs.persist()
     write_once(reqs.select("request_id"), f"{out}/seen/batch_id={batch_id}")
-    reqs = reqs.withColumn(BODY, parse_body("body")).filter(rules.accepted(rules.rules_for("emergency")))
+    accepted = reqs.withColumn(BODY, parse_body("body")).filter(rules.accepted(rules.rules_for("emergency")))
     done = _earlier(spark, f"{out}/emergencies", batch_id)
     before = stored_count + (done.count() if done is not None else 0)
-    ranked = number_rows(reqs, [F.col("received_at").asc(), F.col("request_id").asc()], name="_k")
+    ranked = number_rows(accepted, [F.col("received_at").asc(), F.col("request_id").asc()], name="_k")
     urgency = effective_urgency()
     rows = ranked.select(
         "request_id", sequence_number("ERQ", F.year("ts").cast("string"), F.col("_k") + F.lit(before)).alias("erq_number"),
@@ -62,6 +63,7 @@ def intake_batch(batch: DataFrame, batch_id: int, stored_count: int, out: str) -
                           .alias("body"),
                           F.to_json(F.struct("erq_number", "urgency", "deadline")).alias("metadata"))
     write_once(notices, f"{out}/notices/batch_id={batch_id}")
+    reqs.unpersist()
 
 
 def run_emergency_intake(spark: SparkSession, source: str, checkpoint: str, out: str, stored_count: int) -> None:

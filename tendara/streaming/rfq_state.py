@@ -37,6 +37,8 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
     seen = _earlier(spark, f"{out}/seen", batch_id)
     if seen is not None:
         reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
+    # Used twice in this batch (seen ids, kept events); recomputing it is exact if a copy is lost.
+    reqs = reqs.persist()
     write_once(reqs.select("request_id"), f"{out}/seen/batch_id={batch_id}")
     # Largest ts among rows received before each row: earlier batches, then this
     # batch in arrival order (a distributed prefix maximum).
@@ -52,10 +54,16 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
             .select(*LOG_COLUMNS))
     kept = kept.withColumn(BODY, parse_body("body")).withColumn("rfq_id", text("rfqId")).drop(BODY)
     write_once(kept, f"{out}/events/batch_id={batch_id}")
-    touched = kept.select("rfq_id").filter(F.col("rfq_id").isNotNull()).distinct()
+    reqs.unpersist()
+    # Read back what was just written, so the batch's lineage is not recomputed per use.
+    touched = (spark.read.parquet(f"{out}/events/batch_id={batch_id}").select("rfq_id")
+               .filter(F.col("rfq_id").isNotNull()).distinct())
     events = spark.read.parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id)
     events = events.join(touched, "rfq_id", "left_semi").select(*LOG_COLUMNS)
-    sub = t.replace(change_requests=events, rfqs=t.rfqs.join(touched.withColumnRenamed("rfq_id", "id"), "id", "left_semi"))
+    # Only the touched RFQs can change; their state depends on their own rows only.
+    sub = t.replace(change_requests=events,
+                    rfqs=t.rfqs.join(touched.withColumnRenamed("rfq_id", "id"), "id", "left_semi"),
+                    rfq_responses=t.rfq_responses.join(touched, "rfq_id", "left_semi"))
     write_once(rfq_lifecycle_state(sub), f"{out}/state/batch_id={batch_id}")
 
 
