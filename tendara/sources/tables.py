@@ -61,11 +61,14 @@ class Tables:
     only the columns it needs, so the scan reads just those columns.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, request_store: str | None = None):
+        """`request_store` names the `store` folder of an earlier ingest
+        (`write_ingested`); jobs then read requests from it by kind instead of
+        de-duplicating the raw log themselves."""
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
-        self._requests: DataFrame | None = None
+        self._requests: DataFrame | None = read_requests(spark, request_store) if request_store else None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:

@@ -33,3 +33,13 @@ def test_typed_numbers_accept_numeric_strings(spark, sf001):
                    F.lit(None).cast("string").alias("actor_user_id"), parse_body("body").alias(BODY))
     row = typed_requests(df, "quote").first()
     assert str(row.body_price_sar) == "26634.00" and row.body_lead_time_days == 42
+
+
+def test_jobs_read_an_existing_request_store(spark, sf001):
+    from tendara.plans import changes
+    log = Tables(spark, sf001).change_requests
+    out = tempfile.mkdtemp(prefix="tendara-store-") + "/out"
+    write_ingested(log, out)
+    from_store = Tables(spark, sf001, request_store=f"{out}/store")
+    direct = Tables(spark, sf001)
+    assert sorted(changes.create_rfqs(from_store).collect()) == sorted(changes.create_rfqs(direct).collect())
