@@ -22,3 +22,13 @@ def nest(children: DataFrame, key: str, fields: dict[str, Column | str], alias:
 def empty_if_null(name: str) -> Column:
     """An array column that is [] rather than NULL after a left join."""
     return F.coalesce(F.col(name), F.expr(f"slice({name}, 1, 0)"), F.array()).alias(name)
+
+
+def restrict(df: DataFrame, keys: DataFrame | None, column: str) -> DataFrame:
+    """Rows of `df` whose `column` is among `keys` (its first column), or all rows
+    when `keys` is None: a semi-join, so a lookup of some keys is the same plan
+    as the report over all keys, filtered early."""
+    if keys is None:
+        return df
+    wanted = keys.select(F.col(keys.columns[0]).alias(column)).filter(F.col(column).isNotNull())
+    return df.join(wanted, column, "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tendara.functions.body import BODY, parse_body, text
 from tendara.functions.text import is_false, is_true
+from tendara.operators.nesting import restrict
 from tendara.operators.ownership import owner_company
 from tendara.operators.ranking import first_per_key, number_rows, page_rows, top_n_per_key
 from tendara.sources.change_log import FIRST_REQUESTS_SQL
@@ -26,16 +27,17 @@ def bounded_plans(t: Tables) -> DataFrame:
     return plans
 
 
-def emergency_queue(t: Tables, n: int = 50) -> DataFrame:
-    """The n newest emergency requests of any status (undated first), with positions."""
-    rows = t.emergency_rfqs.select(F.col("id").alias("emergency_id"), "erq_number", "urgency", "status",
+def emergency_queue(t: Tables, keys: DataFrame | None = None, n: int = 50) -> DataFrame:
+    """The n newest emergency requests of any status (undated first), or only those
+    in `keys`, with positions."""
+    rows = restrict(t.emergency_rfqs, keys, "id").select(F.col("id").alias("emergency_id"), "erq_number", "urgency", "status",
                                    "plant_city", "created_at", "deadline")
     return page_rows(rows, [F.col("created_at").desc_nulls_first(), F.col("emergency_id").asc()], 1, n)
 
 
-def score_history(t: Tables, n: int = 20) -> DataFrame:
-    """Each signed-in user's n latest local-content score requests."""
-    scores = t.requests("score").filter(F.col("actor_user_id").isNotNull())
+def score_history(t: Tables, keys: DataFrame | None = None, n: int = 20) -> DataFrame:
+    """Each signed-in user's (or each user in `keys`) n latest local-content score requests."""
+    scores = restrict(t.requests("score").filter(F.col("actor_user_id").isNotNull()), keys, "actor_user_id")
     top = top_n_per_key(scores.select(F.col("actor_user_id").alias("user_id"), "request_id", "ts"),
                         ["user_id"], [F.col("ts").desc(), F.col("request_id").asc()], n)
     return top.select("user_id", "request_id", "ts", "position")
@@ -89,17 +91,21 @@ def _latest_subscriptions(t: Tables, statuses: tuple[str, ...]) -> DataFrame:
                          ["id", "status", "plan_slug", "current_period_end"])
 
 
-def current_subscription(t: Tables, statuses: tuple[str, ...] = ("active", "trialing")) -> DataFrame:
-    """Each company's current subscription and plan, falling back to the free plan."""
+def current_subscription(t: Tables, keys: DataFrame | None = None,
+                         statuses: tuple[str, ...] = ("active", "trialing")) -> DataFrame:
+    """Each company's (or each company in `keys`) current subscription and plan,
+    falling back to the free plan."""
     latest = _latest_subscriptions(t, statuses)
-    return (t.companies.select(F.col("id").alias("company_id")).join(latest, "company_id", "left")
+    companies = restrict(t.companies.select(F.col("id").alias("company_id")), keys, "company_id")
+    return (companies.join(latest, "company_id", "left")
             .select("company_id", F.col("id").alias("subscription_id"), "status",
                     F.when(F.col("id").isNull(), F.lit("free")).otherwise(F.col("plan_slug")).alias("plan_slug"),
                     "current_period_end"))
 
 
-def account_view(t: Tables) -> DataFrame:
-    """Each user with their company, its supplier profile and its active subscription."""
+def account_view(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Each user (or each user in `keys`) with their company, its supplier profile and
+    its active subscription."""
     owners = owner_company(t.companies)
     companies = t.companies.select(F.col("id").alias("company_id"), F.struct(
         F.col("id"), F.col("name_en"), F.col("type"), F.col("verified")).alias("company"))
@@ -109,18 +115,23 @@ def account_view(t: Tables) -> DataFrame:
         "company_id", F.struct(F.col("id").alias("profile_id"), "priority_tier", "profile_score").alias("supplier"))
     subs = _latest_subscriptions(t, ("active",)).select(
         "company_id", F.struct("id", "plan_slug", "status").alias("subscription"))
-    users = t.users.select(F.col("id").alias("user_id"), "email", "full_name", "role")
+    users = restrict(t.users.select(F.col("id").alias("user_id"), "email", "full_name", "role"), keys, "user_id")
     return (users.join(owners, "user_id", "left").join(companies, "company_id", "left")
             .join(profiles, "company_id", "left").join(subs, "company_id", "left")
             .select("user_id", "email", "full_name", "role", "company", "supplier", "subscription"))
 
 
-def resolve_emails(t: Tables) -> DataFrame:
-    """Every lower-cased email used to log in, resolved to its user (exact stored
-    match) with the active flag and the user's company approvals and score."""
-    logins = (t.change_requests.filter(F.col("kind") == "login").select("body").distinct()
-              .withColumn(BODY, parse_body("body")))
-    emails = logins.select(F.lower(text("email")).alias("email")).filter(F.col("email").isNotNull()).distinct()
+def resolve_emails(t: Tables, emails: DataFrame | None = None) -> DataFrame:
+    """Every lower-cased email used to log in (or those in `emails`), resolved to its
+    user (exact stored match) with the active flag and the user's company
+    approvals and score."""
+    if emails is None:
+        logins = (t.change_requests.filter(F.col("kind") == "login").select("body").distinct()
+                  .withColumn(BODY, parse_body("body")))
+        emails = logins.select(F.lower(text("email")).alias("email"))
+    else:
+        emails = emails.select(F.lower(F.col(emails.columns[0])).alias("email"))
+    emails = emails.filter(F.col("email").isNotNull()).distinct()
     users = t.users.select("email", F.col("id").alias("user_id"), "is_active")
     owners = owner_company(t.companies)
     companies = t.companies.select(F.col("id").alias("company_id"), "aramco_approved", "sabic_approved",

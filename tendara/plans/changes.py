@@ -28,6 +28,7 @@ from tendara.functions.body import (BODY, iso_date, json_type, null_unless_truth
                                     variant_list)
 from tendara.functions.scoring import profile_score
 from tendara.functions.text import contains_ci
+from tendara.operators.nesting import restrict
 from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.operators.ranking import first_per_key, page_rows, top_n_per_key
 from tendara.plans.accounts import bounded_plans
@@ -508,10 +509,10 @@ def published_reviews(t: Tables) -> DataFrame:
         F.lit(True).alias("is_published"), F.col("ts").alias("created_at"))
 
 
-def supplier_reviews(t: Tables, n: int = 10) -> DataFrame:
+def supplier_reviews(t: Tables, keys: DataFrame | None = None, n: int = 10) -> DataFrame:
     """The n newest published reviews of each supplier company with the reviewer's
     name; reviews whose reviewer is not a stored user drop out."""
-    reviews = published_reviews(t).filter(F.col("target_type") == "supplier")
+    reviews = restrict(published_reviews(t).filter(F.col("target_type") == "supplier"), keys, "target_id")
     names = t.users.select(F.col("id").alias("reviewer_user_id"), F.col("full_name").alias("reviewer_name"))
     rows = reviews.join(names, "reviewer_user_id").withColumnRenamed("target_id", "supplier_company_id")
     return top_n_per_key(rows, ["supplier_company_id"], [F.col("created_at").desc(), F.col("review_id").asc()], n

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tendara.functions.money import sequence_number, vat, with_vat
 from tendara.functions.text import contains_ci
-from tendara.operators.nesting import empty_if_null, nest
+from tendara.operators.nesting import empty_if_null, nest, restrict
 from tendara.operators.ownership import owner_company
 from tendara.operators.ranking import first_per_key, number_rows, page_rows, top_n_per_key
 from tendara.sources.tables import Tables
@@ -37,8 +37,8 @@ def rfq_inbox(t: Tables, pillar: str | None = None, page: int = 1,
     return page_rows(rows, _newest_first("rfq_id"), page, limit)
 
 
-def buyer_rfqs(t: Tables, status: str | None = None, pillar: str | None = None,
-               region: str | None = None) -> DataFrame:
+def buyer_rfqs(t: Tables, keys: DataFrame | None = None, status: str | None = None,
+               pillar: str | None = None, region: str | None = None) -> DataFrame:
     """Each owner's RFQs through their company, newest first, numbered per owner.
     Region filters the delivery location as a case-insensitive substring."""
     rfqs = t.rfqs
@@ -48,25 +48,26 @@ def buyer_rfqs(t: Tables, status: str | None = None, pillar: str | None = None,
         rfqs = rfqs.filter(F.col("pillar") == pillar)
     if region is not None:
         rfqs = rfqs.filter(contains_ci("delivery_location", region))
-    owners = owner_company(t.companies).withColumnRenamed("company_id", "buyer_company_id")
+    owners = restrict(owner_company(t.companies), keys, "user_id").withColumnRenamed(
+        "company_id", "buyer_company_id")
     rows = owners.join(rfqs, "buyer_company_id").select(
         "user_id", F.col("id").alias("rfq_id"), "rfq_number", "title", "status", "pillar",
         "responses_count", "created_at")
     return number_rows(rows, _newest_first("rfq_id"), within=["user_id"])
 
 
-def rfq_detail(t: Tables, with_quotes: bool = True) -> DataFrame:
+def rfq_detail(t: Tables, keys: DataFrame | None = None, with_quotes: bool = True) -> DataFrame:
     """Every RFQ with a buyer company, with all its quotes (sorted by id), each
     naming the quoting supplier company. `with_quotes=False` gives empty lists,
     as for anonymous readers."""
     names = t.companies.select(F.col("id"), F.col("name_en"))
-    rfqs = t.rfqs.join(names.withColumnsRenamed({"id": "buyer_company_id", "name_en": "buyer_name"}),
+    rfqs = restrict(t.rfqs, keys, "id").join(names.withColumnsRenamed({"id": "buyer_company_id", "name_en": "buyer_name"}),
                        "buyer_company_id").select(F.col("id").alias("rfq_id"), "title", "status", "buyer_name")
     if not with_quotes:
         return rfqs.withColumn("quotes", F.array().cast(
             "array<struct<response_id:string,supplier_name:string,price_sar:decimal(12,2),"
             "lead_time_days:int,status:string,submitted_at:timestamp>>"))
-    quotes = t.rfq_responses.join(
+    quotes = restrict(t.rfq_responses, keys, "rfq_id").join(
         names.withColumnsRenamed({"id": "supplier_company_id", "name_en": "supplier_name"}),
         "supplier_company_id", "left")
     nested = nest(quotes, "rfq_id", {"response_id": "id", "supplier_name": "supplier_name",
@@ -185,7 +186,8 @@ def issue_invoices(t: Tables, as_of: dt.date = dt.date(2026, 10, 1)) -> DataFram
         "rfq_id", "response_id", "supplier_company_id", "invoice_number", "subtotal", "vat", "total", "status")
 
 
-def invoice_history(t: Tables, n: int = 24, as_of: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
+def invoice_history(t: Tables, keys: DataFrame | None = None, n: int = 24,
+                    as_of: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
     """Each invoicing company's n latest issued invoices, newest first.
 
     Invoices come from issue_invoices; the invoicing company is the awarded
@@ -193,8 +195,8 @@ def invoice_history(t: Tables, n: int = 24, as_of: dt.date = dt.date(2026, 10, 1
     """
     inv = issue_invoices(t, as_of).filter(F.col("status") == "issued")
     times = t.rfq_responses.select(F.col("id").alias("response_id"), F.col("submitted_at").alias("issued_at"))
-    rows = (inv.join(times, "response_id", "left").withColumnRenamed("supplier_company_id", "company_id")
-            .filter(F.col("company_id").isNotNull()))
+    rows = restrict(inv.join(times, "response_id", "left").withColumnRenamed("supplier_company_id", "company_id")
+                    .filter(F.col("company_id").isNotNull()), keys, "company_id")
     top = top_n_per_key(rows, ["company_id"], [F.col("issued_at").desc_nulls_last(),
                                                F.col("invoice_number").desc()], n)
     return top.select("company_id", "invoice_number", "rfq_id", "subtotal", "vat", "total", "issued_at",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tendara.functions.text import contains_ci, is_true
-from tendara.operators.nesting import empty_if_null, nest
+from tendara.operators.nesting import empty_if_null, nest, restrict
 from tendara.operators.ownership import owner_profile_ids
 from tendara.operators.ranking import number_rows, page_rows
 from tendara.sources.tables import Tables
@@ -103,22 +103,24 @@ def supplier_count(t: Tables, **filters) -> DataFrame:
     return supplier_base(t, **filters).agg(F.count(F.lit(1)).alias("total"))
 
 
-def _suppliers_with_profile(t: Tables) -> DataFrame:
-    companies = t.companies.filter(F.col("type") == "supplier").select(
-        F.col("id").alias("company_id"), F.col("name_en").alias("name"), "city", "verified")
+def _suppliers_with_profile(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    companies = restrict(t.companies.filter(F.col("type") == "supplier").select(
+        F.col("id").alias("company_id"), F.col("name_en").alias("name"), "city", "verified"), keys, "company_id")
     profiles = t.supplier_profiles.filter(F.col("company_id").isNotNull()).select(
         "company_id", F.col("id").alias("profile_id"), F.col("priority_tier").alias("tier"),
         "founding_year", F.col("description_en").alias("description"))
     return companies.join(profiles, "company_id")
 
 
-def supplier_detail(t: Tables) -> DataFrame:
-    """Every supplier company with a profile, active or not, with pillars (and their
-    categories) and distinct certifications {standard, issuing_body, expiry_date, verified}."""
-    base = _suppliers_with_profile(t)
-    pillars = _pillar_sets(t, categories=True)
+def supplier_detail(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Every supplier company with a profile (or those in `keys`), active or not, with
+    pillars (and their categories) and distinct certifications {standard,
+    issuing_body, expiry_date, verified}."""
+    base = _suppliers_with_profile(t, keys)
+    keep = None if keys is None else base.select(F.col("profile_id").alias("supplier_id"))
+    pillars = _pillar_sets(t, keep, categories=True)
     certs = _certification_sets(t, {"standard": "standard", "issuing_body": "issuing_body",
-                                    "expiry_date": "expiry_date", "verified": "verified"})
+                                    "expiry_date": "expiry_date", "verified": "verified"}, keep)
     return (base.join(pillars, "profile_id", "left").join(certs, "profile_id", "left")
             .select("company_id", "name", "city", "verified", "tier", "founding_year",
                     "description", empty_if_null("pillars"), empty_if_null("certifications")))
@@ -145,9 +147,10 @@ def export_supplier_documents(t: Tables, path: str) -> DataFrame:
     return docs
 
 
-def owner_profile(t: Tables) -> DataFrame:
-    """Each owner's view of their supplier profile, with pillars and every certification."""
-    owners = owner_profile_ids(t.companies, t.supplier_profiles)
+def owner_profile(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Each owner's (or each user in `keys`) view of their supplier profile, with
+    pillars and every certification."""
+    owners = restrict(owner_profile_ids(t.companies, t.supplier_profiles), keys, "user_id")
     companies = t.companies.select(F.col("id").alias("company_id"), F.col("name_en").alias("name"),
                                    "cr_number", "vat_number")
     profiles = t.supplier_profiles.select(F.col("id").alias("profile_id"), "description_en",
@@ -164,9 +167,10 @@ def owner_profile(t: Tables) -> DataFrame:
                     empty_if_null("pillars"), empty_if_null("certifications")))
 
 
-def owner_certifications(t: Tables) -> DataFrame:
-    """Every owner's certifications, latest issue first, undated last, numbered per owner."""
-    owners = owner_profile_ids(t.companies, t.supplier_profiles)
+def owner_certifications(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Every owner's (or each user in `keys`) certifications, latest issue first,
+    undated last, numbered per owner."""
+    owners = restrict(owner_profile_ids(t.companies, t.supplier_profiles), keys, "user_id")
     certs = t.supplier_certifications.select(
         F.col("supplier_id").alias("profile_id"), F.col("id").alias("certification_id"),
         "standard", "issuing_body", "issued_date", "expiry_date", "verified")
@@ -203,9 +207,9 @@ def project_search(t: Tables, sector: str | None = None, status: str | None = No
     return page_rows(p, project_order(), page, limit)
 
 
-def project_detail(t: Tables) -> DataFrame:
-    """Detail rows of every published tender."""
-    return t.projects.filter(is_true("is_published")).select(
+def project_detail(t: Tables, keys: DataFrame | None = None) -> DataFrame:
+    """Detail rows of every published tender (or those in `keys`)."""
+    return restrict(t.projects.filter(is_true("is_published")), keys, "id").select(
         F.col("id").alias("project_id"), "reference_id", "title", "client", "sector", "location",
         "estimated_value_sar", "deadline", "iktva_target", "status", "tags", "source_name",
         "source_url")

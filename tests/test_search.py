@@ -47,3 +47,18 @@ def test_project_detail(spark, sf001, duck):
 
 def test_sector_stats(spark, sf001, duck):
     assert_same(search.sector_stats(Tables(spark, sf001)), duck, search.SECTOR_STATS_SQL)
+
+
+def test_keys_restrict_to_the_same_rows(spark, sf001):
+    from tendara.plans import accounts, rfq
+    t = Tables(spark, sf001)
+    some = t.companies.filter("type = 'supplier'").select("id").limit(7)
+    ids = {r.id for r in some.collect()}
+    whole = {r.company_id: r for r in search.supplier_detail(t).collect()}
+    part = {r.company_id: r for r in search.supplier_detail(t, keys=some).collect()}
+    assert part == {k: v for k, v in whole.items() if k in ids}
+    rfq_ids = t.rfqs.select("id").limit(5)
+    want = {r.rfq_id for r in rfq.rfq_detail(t).collect()} & {r.id for r in rfq_ids.collect()}
+    assert {r.rfq_id for r in rfq.rfq_detail(t, keys=rfq_ids).collect()} == want
+    subs = {r.company_id for r in accounts.current_subscription(t, keys=some).collect()}
+    assert subs == ids
