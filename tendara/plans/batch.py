@@ -222,11 +222,19 @@ def updated_rfqs(t: Tables) -> DataFrame:
 
 
 def updated_rfq_responses(t: Tables) -> DataFrame:
-    """Quotes with award statuses and the accepted new quotes."""
-    statuses = changes.award_rfqs(t).select(F.col("response_id").alias("id"), F.col("status").alias("_s"))
+    """Quotes with award statuses and the accepted new quotes.
+
+    A new quote is accepted only before its RFQ's first award, so any award on
+    its RFQ comes later and rejects it (awards name stored quotes only).
+    """
+    awards = changes.award_rfqs(t)
+    statuses = awards.select(F.col("response_id").alias("id"), F.col("status").alias("_s"))
     quotes = (t.rfq_responses.join(statuses, "id", "left").withColumn("status", F.coalesce("_s", "status"))
               .select(*t.rfq_responses.columns))
-    new = changes.submit_quotes(t).withColumn("id", new_id("rfq_responses"))
+    awarded = awards.select("rfq_id").distinct().withColumn("_awarded", F.lit(True))
+    new = (changes.submit_quotes(t).withColumn("id", new_id("rfq_responses")).join(awarded, "rfq_id", "left")
+           .withColumn("status", F.when(F.col("_awarded"), F.lit("rejected")).otherwise(F.col("status")))
+           .drop("_awarded"))
     return appended(quotes, new, "rfq_responses")
 
 
