@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tendara.functions.body import present, text
+from tendara.functions.body import present, text, truthy
 from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.plans import changes, scoring
 from tendara.sources.defaults import apply_defaults
@@ -79,6 +79,7 @@ def apply_change_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
     notification outbox, reviews, expert profiles and the score log.
     """
     t = t.ingested()
+    t = t.with_batch_owners(batch_owners(t))
     tables = {
         "users": updated_users(t), "companies": updated_companies(t),
         "supplier_profiles": updated_supplier_profiles(t), "supplier_pillars": updated_supplier_pillars(t),
@@ -135,81 +136,242 @@ def updated_users(t: Tables) -> DataFrame:
     return appended(changes.users_with_logins(t), new, "users")
 
 
-def updated_companies(t: Tables) -> DataFrame:
-    """Companies after sign-ups (new companies), profile edits and manufacturer
-    registrations (last writer per field across both), verifications and scores."""
+def _accepted_manufacturers(t: Tables) -> DataFrame:
+    return t.requests("manufacturer").filter(scoring.rules.accepted(scoring.rules.rules_for("manufacturer")))
+
+
+def actor_companies(t: Tables) -> DataFrame:
+    """The company each profile or manufacturer request applies to.
+
+    Columns: request_id, company_id, creates (the request creates the company),
+    and for creating requests the new company's first name. A signed-in actor
+    acts through their owned company; one without acts through the company
+    their first such request creates. An anonymous manufacturer request
+    always creates its own company.
+    """
     owners = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"), "company_id")
-    profile = t.requests("profile").filter(F.col("actor_user_id").isNotNull()).join(owners, "actor_user_id")
-    profile_fields = {"name_en": "companyName", "city": "city", "website": "website", "cr_number": "crNumber"}
+    profile = t.requests("profile").filter(F.col("actor_user_id").isNotNull()).select(
+        "request_id", "ts", "actor_user_id",
+        F.coalesce(F.when(truthy("companyName"), text("companyName")), F.lit("My Company")).alias("_name"))
+    makers = _accepted_manufacturers(t).select("request_id", "ts", "actor_user_id",
+                                               text("companyName").alias("_name"))
+    signed = profile.unionByName(makers.filter(F.col("actor_user_id").isNotNull()))
+    owned = signed.join(owners, "actor_user_id")
+    homeless = signed.join(owners, "actor_user_id", "left_anti")
+    creators = changes.first_in_order(homeless, "actor_user_id", ["request_id", "_name"]).select(
+        "actor_user_id", F.col("request_id").alias("_creator"), "_name")
+    created = homeless.join(creators.select("actor_user_id", "_creator"), "actor_user_id").select(
+        "request_id", F.sha2(F.concat_ws("|", F.lit("companies"), "_creator"), 256).substr(1, 32).alias("company_id"),
+        (F.col("request_id") == F.col("_creator")).alias("creates"))
+    created = created.join(creators.select(F.col("_creator").alias("request_id"), "_name"), "request_id", "left")
+    anonymous = makers.filter(F.col("actor_user_id").isNull()).select(
+        "request_id", new_id("companies").alias("company_id"), F.lit(True).alias("creates"), "_name")
+    return (owned.select("request_id", "company_id", F.lit(False).alias("creates"), F.lit(None).cast("string").alias("_name"))
+            .unionByName(created).unionByName(anonymous))
+
+
+def batch_owners(t: Tables) -> DataFrame:
+    """Owners of the companies (with their new P1 profiles) that signed-in actors'
+    profile or manufacturer requests create, from the creating request on."""
+    creating = actor_companies(t).filter("creates").join(
+        t.requests("profile").select("request_id", "ts", "actor_user_id")
+        .unionByName(_accepted_manufacturers(t).select("request_id", "ts", "actor_user_id")), "request_id")
+    return creating.filter(F.col("actor_user_id").isNotNull()).select(
+        "actor_user_id", "company_id",
+        F.sha2(F.concat_ws("|", F.lit("supplier_profiles"), "company_id"), 256).substr(1, 32).alias("profile_id"),
+        F.struct("ts", "request_id").alias("_since"))
+
+
+def _company_writes(t: Tables, targets: DataFrame) -> DataFrame:
+    """Field writes to companies: (company_id, field, value, ts, request_id)."""
+    profile = t.requests("profile").join(targets, "request_id")
     writes = None
-    for col, name in profile_fields.items():
-        w = profile.filter(present(name)).select(
-            "company_id", F.lit(col).alias("field"), text(name).alias("value"), "ts", "request_id")
+    for col, name in {"name_en": "companyName", "city": "city", "website": "website",
+                      "cr_number": "crNumber"}.items():
+        w = profile.filter(present(name)).select("company_id", F.lit(col).alias("field"),
+                                                 text(name).alias("value"), "ts", "request_id")
         writes = w if writes is None else writes.unionByName(w)
-    makers = (t.requests("manufacturer").filter(scoring.rules.accepted(scoring.rules.rules_for("manufacturer")))
-              .filter(F.col("actor_user_id").isNotNull()).join(owners, "actor_user_id"))
+    makers = _accepted_manufacturers(t).join(targets, "request_id")
     for col, name in {"name_en": "companyName", "city": "city", "website": "website"}.items():
         writes = writes.unionByName(makers.select("company_id", F.lit(col).alias("field"),
                                                   text(name).alias("value"), "ts", "request_id"))
-    last = _last_writes(writes, "company_id", list(profile_fields))
-    companies = _apply_writes(t.companies, "id", last, {c: c for c in profile_fields})
+    declared = makers.filter(truthy("iktvaScore")).select(
+        "company_id", F.lit("iktva_score").alias("field"),
+        changes.number("iktvaScore", "decimal(5,2)").cast("string").alias("value"), "ts", "request_id")
+    scores = (changes.local_content_scores(t.requests("score").filter(F.col("actor_user_id").isNotNull()))
+              .withColumnRenamed("user_id", "actor_user_id")
+              .join(changes.owners_at(t).select("actor_user_id", "company_id", "_since"), "actor_user_id")
+              .filter(changes.owned_by_then())
+              .select("company_id", F.lit("iktva_score").alias("field"),
+                      F.round(F.col("score").cast("decimal(20,10)"), 2).try_cast("decimal(5,2)").cast("string")
+                      .alias("value"), "ts", "request_id"))
+    return writes.unionByName(declared).unionByName(scores)
+
+
+COMPANY_FIELDS = ["name_en", "city", "website", "cr_number", "iktva_score"]
+
+
+def updated_companies(t: Tables) -> DataFrame:
+    """Companies after sign-ups, profile edits and manufacturer registrations
+    (new companies; last writer per field across all kinds), scores,
+    declared scores and verifications."""
+    targets = actor_companies(t)
+    last = _last_writes(_company_writes(t, targets), "company_id", COMPANY_FIELDS)
     verified = changes.verify_companies(t).select(F.col("company_id").alias("id"), F.col("verified_at").alias("_va"),
                                                   F.col("verified_by").alias("_vb"))
-    scores = changes.record_scores(t).select(F.col("company_id").alias("id"), F.col("iktva_score").alias("_score"))
-    companies = (companies.join(verified, "id", "left").join(scores, "id", "left")
-                 .withColumn("verified", F.when(F.col("_va").isNotNull(), F.lit(True)).otherwise(F.col("verified")))
-                 .withColumn("verified_at", F.coalesce("_va", "verified_at"))
-                 .withColumn("verified_by", F.coalesce("_vb", "verified_by"))
-                 .withColumn("iktva_score", F.coalesce("_score", "iktva_score"))
-                 .select(*t.companies.columns))
     signups = changes.register_users(t).filter(F.col("company_name").isNotNull()).join(
         t.requests("user").select("request_id", "ts"), "request_id")
-    new = signups.select(new_id("companies").alias("id"), new_id("users").alias("owner_user_id"),
-                         F.col("role").alias("type"), F.col("company_name").alias("name_en"),
-                         F.lit(True).alias("is_active"), F.lit(False).alias("verified"),
-                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return appended(companies, new, "companies")
+    from_signups = signups.select(new_id("companies").alias("id"), new_id("users").alias("owner_user_id"),
+                                  F.col("role").alias("type"), F.col("company_name").alias("name_en"), "ts")
+    creating = targets.filter("creates").join(
+        t.requests("profile").select("request_id", "ts", "actor_user_id")
+        .unionByName(_accepted_manufacturers(t).select("request_id", "ts", "actor_user_id")), "request_id")
+    from_requests = creating.select(F.col("company_id").alias("id"), F.col("actor_user_id").alias("owner_user_id"),
+                                    F.lit("supplier").alias("type"), F.col("_name").alias("name_en"), "ts")
+    new = from_signups.unionByName(from_requests).withColumn("created_at", F.col("ts")).withColumn(
+        "updated_at", F.col("ts"))
+    companies = appended(t.companies, new, "companies")
+    companies = _apply_writes(companies, "id", last, {f: f for f in COMPANY_FIELDS})
+    return (companies.join(verified, "id", "left")
+            .withColumn("verified", F.when(F.col("_va").isNotNull(), F.lit(True)).otherwise(F.col("verified")))
+            .withColumn("verified_at", F.coalesce("_va", "verified_at"))
+            .withColumn("verified_by", F.coalesce("_vb", "verified_by"))
+            .select(*t.companies.columns))
+
+
+PROFILE_FIELDS = ["founding_year", "description_en", "emergency_capable", "profile_score", "profile_complete"]
+
+
+def _profile_of_company(t: Tables, targets: DataFrame) -> DataFrame:
+    """company_id -> profile_id: the stored profile, else a new one for the company."""
+    stored = changes.first_per_key(t.supplier_profiles.filter(F.col("company_id").isNotNull()), ["company_id"],
+                                   [F.col("id")], ["id"]).withColumnRenamed("id", "profile_id")
+    touched = targets.select("company_id").distinct()
+    return (touched.join(stored, "company_id", "left")
+            .withColumn("_new", F.col("profile_id").isNull())
+            .withColumn("profile_id", F.coalesce(
+                "profile_id", F.sha2(F.concat_ws("|", F.lit("supplier_profiles"), "company_id"), 256).substr(1, 32))))
 
 
 def updated_supplier_profiles(t: Tables) -> DataFrame:
-    """Profiles with patched founding year and description, the submitted
-    completeness, view counters, and P1 profiles of new supplier companies."""
-    patched = changes.patch_supplier_profiles(t).filter(F.col("company_id").isNotNull()).select(
-        "company_id", F.col("founding_year").alias("_fy"), F.col("description_en").alias("_de"),
-        F.col("profile_score").alias("_ps"), F.col("profile_complete").alias("_pc"))
+    """Profiles patched by profile edits and manufacturer registrations (last
+    writer per field), with view counters, and P1 profiles for companies that
+    had none (new sign-up suppliers included)."""
+    targets = actor_companies(t)
+    profile = t.requests("profile").join(targets, "request_id")
+    makers = _accepted_manufacturers(t).join(targets, "request_id")
+    writes = [
+        profile.filter(present("foundingYear")).select("company_id", F.lit("founding_year").alias("field"),
+                                                      changes.number("foundingYear", "int").cast("string").alias("value"),
+                                                      "ts", "request_id"),
+        profile.filter(present("descriptionEn")).select("company_id", F.lit("description_en").alias("field"),
+                                                       text("descriptionEn").alias("value"), "ts", "request_id"),
+        profile.filter(present("emergencyCapable")).select("company_id", F.lit("emergency_capable").alias("field"),
+                                                          truthy("emergencyCapable").cast("string").alias("value"),
+                                                          "ts", "request_id"),
+        profile.select("company_id", F.lit("profile_score").alias("field"),
+                       changes.profile_score().cast("string").alias("value"), "ts", "request_id"),
+        profile.select("company_id", F.lit("profile_complete").alias("field"),
+                       (changes.profile_score() >= 70).cast("string").alias("value"), "ts", "request_id"),
+        makers.select("company_id", F.lit("description_en").alias("field"), text("description").alias("value"),
+                      "ts", "request_id"),
+        makers.select("company_id", F.lit("emergency_capable").alias("field"),
+                      F.when(present("emergencyCapable"), truthy("emergencyCapable")).cast("string").alias("value"),
+                      "ts", "request_id"),
+    ]
+    all_writes = writes[0]
+    for w in writes[1:]:
+        all_writes = all_writes.unionByName(w)
+    last = _last_writes(all_writes, "company_id", PROFILE_FIELDS)
+    mapping = _profile_of_company(t, targets)
     views = changes.apply_view_counts(t).filter(F.col("table_name") == "supplier_profiles").select(
         F.col("row_id").alias("id"), F.col("views_count").alias("_views"))
-    profiles = (t.supplier_profiles.join(patched, "company_id", "left").join(views, "id", "left")
-                .withColumn("founding_year", F.when(F.col("_ps").isNotNull(), F.col("_fy")).otherwise(F.col("founding_year")))
-                .withColumn("description_en", F.when(F.col("_ps").isNotNull(), F.col("_de")).otherwise(F.col("description_en")))
-                .withColumn("profile_score", F.coalesce("_ps", "profile_score"))
-                .withColumn("profile_complete", F.coalesce("_pc", "profile_complete"))
-                .withColumn("views_count", F.coalesce("_views", "views_count"))
-                .select(*t.supplier_profiles.columns))
+    fresh_company = mapping.filter("_new").join(
+        targets.filter("creates").select("company_id").distinct().withColumn("_c", F.lit(True)), "company_id", "left")
+    created_at = targets.join(t.requests("profile").select("request_id", "ts").unionByName(
+        _accepted_manufacturers(t).select("request_id", "ts")), "request_id").groupBy("company_id").agg(
+        F.min("ts").alias("ts"))
+    # A profile created in the batch counts the views of its company that come after it.
+    created_key = targets.join(t.requests("profile").select("request_id", "ts").unionByName(
+        _accepted_manufacturers(t).select("request_id", "ts")), "request_id").groupBy("company_id").agg(
+        F.min(F.struct("ts", "request_id")).alias("_created"))
+    later_views = (changes.view_events(t).filter(F.col("target_kind") != "project")
+                   .join(created_key.withColumnRenamed("company_id", "target_id"), "target_id")
+                   .filter(F.struct("ts", "request_id") > F.col("_created"))
+                   .groupBy(F.col("target_id").alias("company_id")).agg(F.count(F.lit(1)).cast("int").alias("views_count")))
+    new_profiles = (fresh_company.join(created_at, "company_id").join(later_views, "company_id", "left")
+                    .select(F.col("profile_id").alias("id"), "company_id", F.lit("P1").alias("priority_tier"), "ts",
+                            F.coalesce("views_count", F.lit(0)).alias("views_count")))
     signups = changes.register_users(t).filter(F.col("has_profile")).join(
         t.requests("user").select("request_id", "ts"), "request_id")
-    new = signups.select(new_id("supplier_profiles").alias("id"), new_id("companies").alias("company_id"),
-                         F.lit("P1").alias("priority_tier"), F.lit(0).alias("views_count"),
-                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return appended(profiles, new, "supplier_profiles")
+    from_signups = signups.select(new_id("supplier_profiles").alias("id"), new_id("companies").alias("company_id"),
+                                  F.lit("P1").alias("priority_tier"), "ts", F.lit(0).alias("views_count"))
+    profiles = appended(t.supplier_profiles, new_profiles.unionByName(from_signups), "supplier_profiles")
+    profiles = _apply_writes(profiles, "company_id", last, {f: f for f in PROFILE_FIELDS})
+    return (profiles.join(views, "id", "left").withColumn("views_count", F.coalesce("_views", "views_count"))
+            .select(*t.supplier_profiles.columns))
 
 
 def updated_supplier_pillars(t: Tables) -> DataFrame:
-    """Pillars with each replaced set swapped in for its profile."""
-    owners = owner_profile_ids(t.companies, t.supplier_profiles).select("user_id", "profile_id")
-    replaced = changes.replace_pillars(t).join(owners, "user_id")
-    keep = t.supplier_pillars.join(replaced.select(F.col("profile_id").alias("supplier_id")).distinct(),
-                                   "supplier_id", "left_anti")
-    new = replaced.select(F.sha2(F.concat_ws("|", F.lit("supplier_pillars"), "profile_id", "pillar"), 256)
-                          .substr(1, 32).alias("id"), F.col("profile_id").alias("supplier_id"), "pillar",
-                          "sub_categories", "is_primary")
-    return appended(keep, new, "supplier_pillars")
+    """Pillars after profile edits (a non-empty list replaces the set) and
+    manufacturer registrations after the last replacement (a new pillar is
+    added as primary, an existing one takes the new sub-categories)."""
+    targets = actor_companies(t)
+    mapping = _profile_of_company(t, targets).select("company_id", "profile_id")
+    order = F.struct("ts", "request_id")
+    lists = (t.requests("profile").join(targets, "request_id").join(mapping, "company_id")
+             .select("profile_id", "ts", "request_id", changes.variant_list("pillars").alias("_list"))
+             .filter(F.size("_list") > 0))
+    last_list = lists.groupBy("profile_id").agg(F.max_by("_list", order).alias("_list"),
+                                                F.max(order).alias("_replaced_at"))
+    replaced = last_list.select("profile_id", F.explode("_list").alias("_e")).select(
+        "profile_id", F.try_variant_get("_e", "$.pillar", "string").alias("pillar"),
+        changes.value_truthy(F.variant_get("_e", "$.isPrimary", "variant")).alias("is_primary"),
+        F.coalesce(F.when(F.schema_of_variant(F.variant_get("_e", "$.categories", "variant")).startswith("ARRAY"),
+                          F.try_variant_get("_e", "$.categories", "array<string>")),
+                   F.array().cast("array<string>")).alias("sub_categories"))
+    stored = t.supplier_pillars.join(last_list.select(F.col("profile_id").alias("supplier_id")), "supplier_id",
+                                     "left_anti").select(F.col("supplier_id").alias("profile_id"), "pillar",
+                                                         "is_primary", "sub_categories", "id", "iktva_score",
+                                                         "created_at")
+    base = stored.unionByName(replaced, allowMissingColumns=True).withColumn("_in_base", F.lit(True))
+    category = changes.string_value("category")
+    subs = F.lit(None).cast("array<string>")
+    for cat, (a, b) in changes.MANUFACTURER_LISTS.items():
+        subs = F.when(category == cat, F.concat(changes._list_or_empty(a), changes._list_or_empty(b))).otherwise(subs)
+    pillar = F.when(category == "materials", F.lit("parts")).otherwise(F.lit("machining"))
+    upserts = (_accepted_manufacturers(t).join(targets, "request_id").join(mapping, "company_id")
+               .select("profile_id", "ts", "request_id", pillar.alias("pillar"), subs.alias("_subs"))
+               .join(last_list.select("profile_id", "_replaced_at"), "profile_id", "left")
+               .filter(F.col("_replaced_at").isNull() | (F.struct("ts", "request_id") > F.col("_replaced_at")))
+               .groupBy("profile_id", "pillar").agg(F.max_by("_subs", order).alias("_subs"),
+                                                    F.min("ts").alias("_added_at")))
+    merged = base.join(upserts, ["profile_id", "pillar"], "full")
+    out = merged.select(
+        F.coalesce("id", F.sha2(F.concat_ws("|", F.lit("supplier_pillars"), "profile_id", "pillar"), 256)
+                   .substr(1, 32)).alias("id"),
+        F.col("profile_id").alias("supplier_id"), "pillar",
+        F.coalesce("_subs", "sub_categories").alias("sub_categories"), "iktva_score",
+        F.when(F.col("_in_base").isNull(), F.lit(True)).otherwise(F.col("is_primary")).alias("is_primary"),
+        F.coalesce("created_at", "_added_at").alias("created_at"))
+    return apply_defaults(out, "supplier_pillars").select(*t.supplier_pillars.columns)
 
 
 def updated_supplier_certifications(t: Tables) -> DataFrame:
-    """Certifications with the owners' submitted ones appended, unverified."""
+    """Certifications with the owners' submitted ones and the standards listed
+    by manufacturer registrations appended, unverified."""
     new = changes.add_certifications(t).withColumn("id", new_id("supplier_certifications"))
-    return appended(t.supplier_certifications, new, "supplier_certifications")
+    targets = actor_companies(t)
+    mapping = _profile_of_company(t, targets).select("company_id", "profile_id")
+    listed = (_accepted_manufacturers(t).join(targets, "request_id").join(mapping, "company_id")
+              .select("request_id", "ts", "profile_id", F.posexplode(changes._list_or_empty("certifications"))
+                      .alias("_pos", "standard"))
+              .filter(F.col("standard").isNotNull() & (F.col("standard") != ""))
+              .select(F.sha2(F.concat_ws("|", F.lit("supplier_certifications"), "request_id", F.col("_pos").cast("string")),
+                             256).substr(1, 32).alias("id"), F.col("profile_id").alias("supplier_id"), "standard",
+                      F.lit(False).alias("verified"), F.col("ts").alias("created_at")))
+    return appended(appended(t.supplier_certifications, new, "supplier_certifications"), listed,
+                    "supplier_certifications")
 
 
 def updated_rfqs(t: Tables) -> DataFrame:

@@ -57,6 +57,26 @@ def first_in_order(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return first_per_key(df, [key], [F.col("ts"), F.col("request_id")], columns)
 
 
+_SINCE_TYPE = "struct<ts:timestamp,request_id:string>"
+
+
+def owners_at(t: Tables) -> DataFrame:
+    """Actors and the company they act through (actor_user_id, company_id,
+    profile_id, _since): stored owners from the start (_since NULL), and owners
+    of companies created earlier in the same batch from their creating request."""
+    stored = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"), "company_id",
+                                               F.lit(None).cast("string").alias("profile_id"),
+                                               F.lit(None).cast(_SINCE_TYPE).alias("_since"))
+    if t.batch_owners is None:
+        return stored
+    return stored.unionByName(t.batch_owners.select("actor_user_id", "company_id", "profile_id", "_since"))
+
+
+def owned_by_then() -> Column:
+    """The ownership row applies to the request: stored, or created before it."""
+    return F.col("_since").isNull() | (_order() > F.col("_since"))
+
+
 def _actor_roles(t: Tables) -> DataFrame:
     return t.users.select(F.col("id").alias("actor_user_id"), F.col("role").alias("actor_role"))
 
@@ -166,8 +186,10 @@ def add_certifications(t: Tables) -> DataFrame:
     reqs = t.requests("certification").filter(
         F.col("actor_user_id").isNotNull() & rules.accepted(rules.rules_for("certification")))
     owners = owner_profile_ids(t.companies, t.supplier_profiles).select(
-        F.col("user_id").alias("actor_user_id"), "profile_id")
-    return reqs.join(owners, "actor_user_id").select(
+        F.col("user_id").alias("actor_user_id"), "profile_id", F.lit(None).cast(_SINCE_TYPE).alias("_since"))
+    if t.batch_owners is not None:
+        owners = owners.unionByName(t.batch_owners.select("actor_user_id", "profile_id", "_since"))
+    return reqs.join(owners, "actor_user_id").filter(owned_by_then()).select(
         "request_id", F.col("profile_id").alias("supplier_id"), text("standard").alias("standard"),
         text("issuingBody").alias("issuing_body"), text("certificateNo").alias("certificate_no"),
         iso_date("issuedDate").alias("issued_date"), iso_date("expiryDate").alias("expiry_date"),
@@ -238,9 +260,9 @@ def upsert_experts(t: Tables) -> DataFrame:
 def create_rfqs(t: Tables) -> DataFrame:
     """New open RFQs from accepted requests, numbered after the stored RFQs."""
     reqs = numbered(accepted_rfq_requests(t), t.rfqs, "RFQ", name="rfq_number")
-    owners = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"),
-                                               F.col("company_id").alias("buyer_company_id"))
-    return reqs.join(owners, "actor_user_id", "left").select(
+    owners = owners_at(t).select("actor_user_id", F.col("company_id").alias("_company"), "_since")
+    return reqs.join(owners, "actor_user_id", "left").withColumn(
+        "buyer_company_id", F.when(owned_by_then(), F.col("_company"))).select(
         "request_id", "rfq_number", F.col("actor_user_id").alias("buyer_user_id"), "buyer_company_id",
         text("title").alias("title"), text("description").alias("description"), text("pillar").alias("pillar"),
         null_unless_truthy(number("budgetSar", "decimal(12,2)"), "budgetSar").alias("budget_sar"),
@@ -281,9 +303,8 @@ def _quote_requests(t: Tables) -> DataFrame:
     """Quote requests that pass the request rules and come from a supplier owning a company."""
     reqs = t.requests("quote").join(_actor_roles(t), "actor_user_id", "left")
     reqs = reqs.filter(rules.accepted(rules.rules_for("quote", F.col("actor_role"))))
-    owners = owner_company(t.companies).select(F.col("user_id").alias("actor_user_id"),
-                                               F.col("company_id").alias("supplier_company_id"))
-    return reqs.join(owners, "actor_user_id")
+    owners = owners_at(t).select("actor_user_id", F.col("company_id").alias("supplier_company_id"), "_since")
+    return reqs.join(owners, "actor_user_id").filter(owned_by_then()).drop("_since")
 
 
 def accepted_quotes(t: Tables, awards: DataFrame | None = None) -> DataFrame:
@@ -402,10 +423,11 @@ def add_projects(t: Tables) -> DataFrame:
 def record_scores(t: Tables) -> DataFrame:
     """Each scoring owner's company with the score of their last saved request."""
     reqs = t.requests("score").filter(F.col("actor_user_id").isNotNull())
-    scored = local_content_scores(reqs)
-    last = last_per_key(scored.withColumnRenamed("user_id", "actor_user_id"), "actor_user_id", ["score", "ts"])
-    owners = owner_company(t.companies).withColumnRenamed("user_id", "actor_user_id")
-    return last.join(owners, "actor_user_id").select(
+    scored = local_content_scores(reqs).withColumnRenamed("user_id", "actor_user_id")
+    owned = scored.join(owners_at(t).select("actor_user_id", "company_id", "_since"), "actor_user_id").filter(
+        owned_by_then())
+    last = last_per_key(owned, "actor_user_id", ["score", "ts", "company_id"])
+    return last.select(
         "company_id", F.col("actor_user_id").alias("user_id"),
         F.round(F.col("score").cast("decimal(20,10)"), 2).try_cast("decimal(5,2)").alias("iktva_score"),
         F.col("ts").alias("scored_at"))
@@ -426,8 +448,9 @@ def create_subscriptions(t: Tables) -> DataFrame:
         F.col("actor_user_id").isNotNull() & truthy("planSlug"))
     plans = bounded_plans(t).filter(F.col("is_active").eqNullSafe(True)).select(
         F.col("slug").alias("plan_slug"), "price_sar")
-    owners = owner_company(t.companies).withColumnRenamed("user_id", "actor_user_id")
-    rows = reqs.withColumn("plan_slug", text("planSlug")).join(plans, "plan_slug").join(owners, "actor_user_id")
+    owners = owners_at(t).select("actor_user_id", "company_id", "_since")
+    rows = (reqs.withColumn("plan_slug", text("planSlug")).join(plans, "plan_slug").join(owners, "actor_user_id")
+            .filter(owned_by_then()))
     return rows.select(
         "request_id", "company_id", "plan_slug",
         F.when((F.col("price_sar") == 0) & (F.col("plan_slug") != "enterprise"), F.lit("active"))

@@ -69,6 +69,7 @@ class Tables:
         self.root = root
         self._frames: dict[str, DataFrame] = {}
         self._requests: DataFrame | None = read_requests(spark, request_store) if request_store else None
+        self.batch_owners: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:
@@ -85,6 +86,15 @@ class Tables:
         other = Tables(self.spark, self.root)
         other._frames = {**self._frames, **frames}
         other._requests = None if "change_requests" in frames else self._requests
+        other.batch_owners = self.batch_owners
+        return other
+
+    def with_batch_owners(self, owners: DataFrame) -> "Tables":
+        """A bundle where companies (and their profiles) created by requests of the
+        same batch count as owned from their creating request on. `owners`:
+        actor_user_id, company_id, profile_id, _since (struct of ts, request_id)."""
+        other = self.replace()
+        other.batch_owners = owners
         return other
 
     @property

@@ -1,6 +1,8 @@
 """Applying the log in two halves (split in application order) gives the same
 tables as applying it at once."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from tendara.plans import batch
@@ -17,6 +19,7 @@ CHECKED = {
     "subscriptions": ["id", "status", "cancelled_at"],
     "supplier_profiles": ["id", "views_count", "founding_year", "description_en", "profile_score"],
     "supplier_certifications": ["id", "standard"],
+    "supplier_pillars": ["id", "pillar", "is_primary", "sub_categories"],
 }
 
 
@@ -36,7 +39,12 @@ def test_two_halves_equal_one_batch(spark, sf001):
 
     whole, _ = batch.apply_change_batch(t)
     tables1, _ = batch.apply_change_batch(t.replace(change_requests=first_half))
-    snapshot = {name: df for name, df in tables1.items() if name in CHECKED or name == "supplier_pillars"}
+    # The first batch's tables are written and read back, as the next batch would see them.
+    folder = tempfile.mkdtemp(prefix="tendara-split-")
+    snapshot = {}
+    for name in CHECKED:
+        tables1[name].write.parquet(f"{folder}/{name}")
+        snapshot[name] = spark.read.schema(tables1[name].schema).parquet(f"{folder}/{name}")
     t1 = t.replace(**snapshot, change_requests=second_half)
     tables2, _ = batch.apply_change_batch(t1)
     for name in CHECKED:
