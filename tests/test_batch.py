@@ -20,7 +20,10 @@ def test_apply_change_batch(spark, sf001):
         assert df.count() >= t.table(name).count(), name
     new_rfqs = changes.create_rfqs(t).count()
     assert tables["rfqs"].count() == t.rfqs.count() + new_rfqs
-    assert tables["rfq_responses"].count() == t.rfq_responses.count() + changes.submit_quotes(t).count()
+    # Companies created earlier in the batch let their owners' later quotes through.
+    tb = t.with_batch_owners(batch.batch_owners(t))
+    assert tables["rfq_responses"].count() == t.rfq_responses.count() + changes.submit_quotes(tb).count()
+    assert changes.submit_quotes(tb).count() >= changes.submit_quotes(t).count()
     awarded = {r.rfq_id for r in changes.award_rfqs(t).select("rfq_id").distinct().collect()}
     statuses = {r.id: r.status for r in tables["rfqs"].filter(F.col("id").isin(*awarded)).collect()}
     assert set(statuses.values()) <= {"awarded"}
