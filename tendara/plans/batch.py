@@ -338,7 +338,7 @@ def updated_supplier_pillars(t: Tables) -> DataFrame:
     category = changes.string_value("category")
     subs = F.lit(None).cast("array<string>")
     for cat, (a, b) in changes.MANUFACTURER_LISTS.items():
-        subs = F.when(category == cat, F.concat(changes._list_or_empty(a), changes._list_or_empty(b))).otherwise(subs)
+        subs = F.when(category == cat, F.concat(changes.list_or_empty(a), changes.list_or_empty(b))).otherwise(subs)
     pillar = F.when(category == "materials", F.lit("parts")).otherwise(F.lit("machining"))
     upserts = (_accepted_manufacturers(t).join(targets, "request_id").join(mapping, "company_id")
                .select("profile_id", "ts", "request_id", pillar.alias("pillar"), subs.alias("_subs"))
@@ -364,7 +364,7 @@ def updated_supplier_certifications(t: Tables) -> DataFrame:
     targets = actor_companies(t)
     mapping = _profile_of_company(t, targets).select("company_id", "profile_id")
     listed = (_accepted_manufacturers(t).join(targets, "request_id").join(mapping, "company_id")
-              .select("request_id", "ts", "profile_id", F.posexplode(changes._list_or_empty("certifications"))
+              .select("request_id", "ts", "profile_id", F.posexplode(changes.list_or_empty("certifications"))
                       .alias("_pos", "standard"))
               .filter(F.col("standard").isNotNull() & (F.col("standard") != ""))
               .select(F.sha2(F.concat_ws("|", F.lit("supplier_certifications"), "request_id", F.col("_pos").cast("string")),

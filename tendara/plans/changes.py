@@ -203,7 +203,8 @@ MANUFACTURER_LISTS = {"casting": ("castingProcesses", "materials"),
                       "materials": ("productLines", "grades")}
 
 
-def _list_or_empty(name: str) -> Column:
+def list_or_empty(name: str) -> Column:
+    """A list field as text elements, [] when absent or not a list."""
     return F.coalesce(string_list(name), F.array().cast("array<string>"))
 
 
@@ -216,7 +217,7 @@ def register_manufacturers(t: Tables) -> DataFrame:
     pillar = F.create_map(*[x for k, v in MANUFACTURER_PILLARS.items() for x in (F.lit(k), F.lit(v))])
     subs = F.lit(None).cast("array<string>")
     for cat, (a, b) in MANUFACTURER_LISTS.items():
-        subs = F.when(category == cat, F.concat(_list_or_empty(a), _list_or_empty(b))).otherwise(subs)
+        subs = F.when(category == cat, F.concat(list_or_empty(a), list_or_empty(b))).otherwise(subs)
     rows = reqs.select("request_id", "ts", "actor_user_id", F.try_element_at(pillar, category).alias("pillar"),
                        subs.alias("sub_categories"))
     owners = owner_company(t.companies).withColumnRenamed("user_id", "actor_user_id")
@@ -236,7 +237,7 @@ def upsert_experts(t: Tables) -> DataFrame:
     fields = [
         text("title").alias("title"), string_list("specializations").alias("specializations"),
         number("yearsExperience", "int").alias("years_experience"),
-        _list_or_empty("certifications").alias("certifications"),
+        list_or_empty("certifications").alias("certifications"),
         F.when(present("aramcoBadge"), truthy("aramcoBadge")).otherwise(F.lit(False)).alias("aramco_badge"),
         F.when(present("sabicBadge"), truthy("sabicBadge")).otherwise(F.lit(False)).alias("sabic_badge"),
         F.when(present("available"), truthy("available")).otherwise(F.lit(True)).alias("available"),
@@ -268,7 +269,7 @@ def create_rfqs(t: Tables) -> DataFrame:
         null_unless_truthy(number("budgetSar", "decimal(12,2)"), "budgetSar").alias("budget_sar"),
         null_unless_truthy(number("iktvaRequired", "decimal(5,2)"), "iktvaRequired").alias("iktva_required"),
         iso_date("deliveryDate").alias("delivery_date"),
-        _list_or_empty("standardsRequired").alias("standards_required"),
+        list_or_empty("standardsRequired").alias("standards_required"),
         F.lit("open").alias("status"), F.lit(0).alias("responses_count"), F.col("ts").alias("created_at"))
 
 
