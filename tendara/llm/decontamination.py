@@ -59,17 +59,19 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
         seeds = (items.select("item_id", "item_words", F.posexplode("item_words").alias("item_at", "_"))
                  .select("item_id", "item_words", "item_at", F.explode(_seeds(F.col("item_words"), item_at)).alias("seed"))
                  .filter("seed is not null"))
-        hits = (words.select("*", F.posexplode("words").alias("at", "_"))
+        hits = (words.select("*", F.posexplode_outer("words").alias("at", "_"))
                 .select(*keep, "words", "at", F.explode(_seeds(F.col("words"), at)).alias("seed"))
                 .join(F.broadcast(seeds), "seed"))
-        # Plain comparisons, no array functions with lambdas: they compile into the stage of the
-        # join, so a hit by chance costs no copy of its document's words.
         start = F.greatest(F.lit(0), F.least(item_at - REGION // 3, F.size("item_words") - REGION))
         agree = [F.get("words", at - item_at + start + i) == F.get("item_words", start + i) for i in range(REGION)]
-        same = reduce(operator.add, (F.coalesce(x.cast("int"), F.lit(0)) for x in agree))
-        compared = F.least(F.size("item_words"), F.lit(REGION))
-        passages = hits.filter(same >= MIN_AGREEMENT * compared).select(
-            *keep, "item_id", F.greatest(at - item_at, F.lit(0)).alias("first_word"), same.alias("n_same"), compared.alias("n_compared"))
+        overlap = F.struct(
+            "item_id", F.greatest(at - item_at, F.lit(0)).alias("first_word"),
+            reduce(operator.add, (F.coalesce(x.cast("int"), F.lit(0)) for x in agree)).alias("n_same"),
+            F.least(F.size("item_words"), F.lit(REGION)).alias("n_compared"))
+        # inline_outer keeps the comparison out of the join's condition, where it would run in
+        # code that is too long for the JVM to compile.
+        passages = (hits.select(*keep, F.inline_outer(F.array(overlap)))
+                    .filter(F.col("n_same") >= MIN_AGREEMENT * F.col("n_compared")))
         found = passages if found is None else found.unionByName(passages)
     best = F.max(F.struct("n_same", -F.col("first_word"), "n_compared")).alias("best")
     return found.groupBy(*keep, "item_id").agg(best).select(
