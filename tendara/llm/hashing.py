@@ -26,13 +26,13 @@ _POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 class Words(NamedTuple):
-    """The words of several texts: hash, byte span in ``data``, and each text's first word."""
+    """The words of several texts: hash and byte span in the texts' bytes; each text's first word and byte."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
-    data: np.ndarray
+    text_starts: np.ndarray
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -87,7 +87,7 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
