@@ -70,6 +70,14 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         at = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def words(texts: pa.Array, lower: bool = True) -> Words:
     data, offsets = utf8(texts)
     n = len(data)
@@ -83,11 +91,7 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
         left[1:] &= ~word[:-1] | begins[1:n]
         right[:-1] &= ~word[1:] | begins[1:n]
     starts, ends = np.flatnonzero(left), np.flatnonzero(right) + 1
-    up, down = _powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), offsets)
+    return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
