@@ -34,13 +34,6 @@ class PatternRule(NamedTuple):
     literals: tuple[str, ...]
 
 
-PREFIX_RULES = (
-    PrefixRule("allow", "com", "/"),
-    PrefixRule("block", "example.com", "/en/"),
-    PrefixRule("allow", "www.example.com", "/en/"),
-    PrefixRule("block", "net", "/es/"),
-    PrefixRule("block", "net", "/fr/"),
-)
 # Spam shops and adult or gambling sites by the words in their host names.
 PATTERN_RULES = (
     PatternRule("block", r"://([^/?#]*[.-])?(cheap|buy|online)-(pills|viagra|casino)\b", ("pills",)),
@@ -85,7 +78,7 @@ def index_rules(urls: DataFrame, prefixes: tuple[PrefixRule, ...], patterns: tup
     return rules.join(rarest, ["rule", "tokens"]).drop("tokens")
 
 
-def judge_urls(pages: DataFrame, prefixes: tuple[PrefixRule, ...] = PREFIX_RULES,
+def judge_urls(pages: DataFrame, prefixes: tuple[PrefixRule, ...] = (),
                patterns: tuple[PatternRule, ...] = PATTERN_RULES) -> DataFrame:
     """page_id, host, path, the prefix rule that fits best (else null) and the verdict of every row.
 
