@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tendara.llm.text import split_words
+from tendara.llm.workspace import Workspace, broadcast_if_small
 
 # Word offsets that a seed reads; the others in between are ignored.
 MASKS = ((0, 1, 3, 4), (0, 2, 3, 6))
@@ -85,5 +86,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     key = "_text_key"
     keyed = docs.withColumn(key, F.xxhash64("text", F.length("text")))
-    leaked = leaked_passages(keyed, benchmark, keep=(key,)).select(key).distinct()
-    return keyed.join(leaked, key, "left_anti").select(*docs.columns)
+    leaked = Workspace(docs.sparkSession).save(leaked_passages(keyed, benchmark, keep=(key,)).select(key).distinct(), "leaked", keep=True)
+    return keyed.join(broadcast_if_small(leaked), key, "left_anti").select(*docs.columns)

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tendara.llm import hashing
 from tendara.llm.components import components
-from tendara.llm.workspace import Workspace
+from tendara.llm.workspace import Workspace, broadcast_if_small
 
 # Linked: 100 * intersection >= PERCENT * union.
 PERCENT = 80
 # N-grams are counted in this many buckets; the counts only order them.
 BUCKET_BITS = 19
+FIRST_PARTNERS = 8
 # Sketch of a set: the parity of its members in each bit. Two sketches differ in no more bits than the sets in members.
 SKETCH_LONGS = 16
 
@@ -105,11 +106,15 @@ def _can_link(a: str, b: str) -> Column:
     return F.least(n - i, m - j) >= common
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspace, name: str) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough, by their sketches first and then exactly."""
+    pairs = work.save(pairs, f"{name}-pairs")
+    ids = broadcast_if_small(work.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-ids"))
+    sets = work.save(rows.join(ids, "id", "left_semi").select("id", "n", "sketch", "text_key").dropDuplicates(["id"]), f"{name}-sets")
     of = lambda side: sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"s_{side}"), F.col("text_key").alias(f"k_{side}"))
     apart = sum((F.bit_count(F.get("s_a", F.lit(i)).bitwiseXOR(F.get("s_b", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
     likely = pairs.join(of("a"), "a").join(of("b"), "b").filter(apart <= _most_apart(F.col("n_a"), F.col("n_b"))).select("a", "b", "k_a", "k_b")
+    likely = work.save(likely, f"{name}-likely")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +122,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 found = [x.view(np.int64) for x in hashing.shingle_sets(part)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(part)), pa.array(found, pa.list_(pa.int64()))], ["k", "members"])
 
-    asked = likely.select(F.explode(F.array("k_a", "k_b")).alias("k")).distinct()
+    asked = broadcast_if_small(work.save(likely.select(F.explode(F.array("k_a", "k_b")).alias("k")).distinct(), f"{name}-texts"))
     texts = docs.select(F.xxhash64("text").alias("k"), "text").join(asked, "k", "left_semi").dropDuplicates(["k"])
     full = texts.mapInArrow(members, "k long, members array<long>")
     both = (likely.join(full.select(F.col("k").alias("k_a"), F.col("members").alias("m_a")), "k_a")
@@ -134,24 +139,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     with Workspace(docs.sparkSession) as work:
         rows = work.save(shingle_sets(docs, shingle_counts(docs)), "rows")
-        sets = work.save(rows.filter("id is not null").dropDuplicates(["id"]), "sets")
-        entries = sets.select("id", "n", F.posexplode("start").alias("at", "shingle"))
+        entries = rows.select("id", "n", F.posexplode("start").alias("at", "shingle"))
         lists = entries.groupBy("shingle").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead != last").select("shingle", "lead")
-        entries = work.save(entries.join(lists, "shingle"), "entries")
+        lists = broadcast_if_small(work.save(lists, "lists"))
+        entries = work.save(entries.join(lists, "shingle").distinct(), "entries")
 
         first = entries.alias("x").join(entries.filter("id = lead").alias("y"), "shingle").filter("x.id != y.id").filter(_can_link("x", "y"))
-        answered = work.save(_linked(first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct(), sets, docs), "answered")
-        groups = components(answered, work, "groups").withColumnRenamed("node", "id")
-        led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
-        grouped = (entries.join(groups, "id", "left").join(led, "lead", "left")
-                   .select("shingle", "id", "n", "at", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led")))
-        grouped = work.save(grouped, "grouped")
-        outside = grouped.filter("group != led")
-        rest = (outside.alias("x").join(grouped.alias("y"), "shingle").filter(_can_link("x", "y"))
-                .filter("x.group != y.group and (y.group = y.led or x.id < y.id)"))
-        rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-        links = answered.union(_linked(rest, sets, docs))
-        groups = components(links, work, "all").withColumnRenamed("node", "id")
+        answered = work.save(_linked(first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct(), rows, docs, work, "first"), "answered")
+        links = answered
+        for step in ("some", "all"):
+            groups = components(links, work, f"{step}-groups").withColumnRenamed("node", "id")
+            led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
+            grouped = work.save(entries.join(groups, "id", "left").join(led, "lead", "left").select(
+                "shingle", "id", "n", "at", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led")), f"{step}-grouped")
+            # Sets outside the first set's group meet a few members of each list before all of them:
+            # most that belong to the group join it there.
+            part = F.pmod(F.xxhash64("id"), F.lit(FIRST_PARTNERS))
+            partners = grouped if step == "all" else grouped.groupBy("shingle", part.alias("part")).agg(
+                F.min(F.struct("id", "n", "at", "group", "led")).alias("y")).select("shingle", "y.*")
+            rest = (grouped.filter("group != led").alias("x").join(partners.alias("y"), "shingle").filter(_can_link("x", "y"))
+                    .filter("x.group != y.group" + (" and (y.group = y.led or x.id < y.id)" if step == "all" else "")))
+            rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+            links = work.save(links.union(_linked(rest, rows, docs, work, step)), f"{step}-links")
+        groups = components(links, work, "final").withColumnRenamed("node", "id")
 
         members = rows.select("doc_id", "text_key", "n", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         smallest = members.groupBy("component").agg(F.min("doc_id").alias("smallest"))

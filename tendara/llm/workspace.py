@@ -5,10 +5,20 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tendara.session import checkpoint_dir
 
 
+# Rows of a few numbers each: some tens of MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(saved: DataFrame) -> DataFrame:
+    """A saved table of narrow rows, marked for broadcast if it has few enough; a larger one is shuffled."""
+    return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
+
+
 class Workspace:
     """A fresh folder for the intermediate tables of one run.
 
