@@ -67,10 +67,14 @@ def string_value(name: str) -> Column:
     return F.when(json_type(name) == "STRING", text(name))
 
 
+# Decimal notation only: "NaN", "Infinity" and "12d" are texts, though a cast would take them.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def number(name: str, to: str = "double") -> Column:
     """Field as a number: JSON numbers, and strings holding a number. Else NULL."""
     t = json_type(name)
-    return F.when(is_number_type(t) | (t == "STRING"),
+    return F.when(is_number_type(t) | ((t == "STRING") & text(name).rlike(NUMBER)),
                   F.try_variant_get(F.col(BODY), _path(name), to))
 
 
