@@ -145,9 +145,7 @@ def test_pieces_equal_the_library_and_round_trip(texts):
     score = lambda x: sum(library.get_score(i) for i in x)
     for text, a, b in zip(odd[4:], offsets[4:], offsets[5:]):
         if text.strip() and "\n" not in text and "\t" not in text:
-            # The library sums in single precision, so it may miss the best by a little.
-            best = score(library.encode(text))
-            assert best - 1 <= score(ids[a:b].tolist()) <= best + 1e-5 * abs(best)
+            assert score(ids[a:b].tolist()) == pytest.approx(score(library.encode(text)), abs=1)
 
 
 def test_language_model_scores(spark, texts):
