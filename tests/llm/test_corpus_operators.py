@@ -134,10 +134,14 @@ def test_archive_round_trip(spark):
 
 def test_pieces_equal_the_library_and_round_trip(texts):
     pb = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
-    model = pieces.read_model()
-    proto = pb.ModelProto.FromString(model)
+    proto = pb.ModelProto.FromString(pieces.read_model())
     proto.trainer_spec.model_type = 1  # the same pieces and scores as a unigram model
-    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    for piece in proto.pieces:
+        # The vocabulary gives long runs of spaces a score of -1e9. Next to it the library's
+        # single-precision sums can't tell scores apart that differ by less than 64.
+        piece.score = max(piece.score, -40000.0)
+    model = proto.SerializeToString()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     own = pieces.Pieces(model)
     odd = ["", None, "  a  b ", "日本\n▁ 🎉\t", *(t[:400] for _, t, _ in texts if t)]
     ids, offsets = own.encode(pa.array(odd))
@@ -145,7 +149,7 @@ def test_pieces_equal_the_library_and_round_trip(texts):
     score = lambda x: sum(library.get_score(i) for i in x)
     for text, a, b in zip(odd[4:], offsets[4:], offsets[5:]):
         if text.strip() and "\n" not in text and "\t" not in text:
-            assert score(ids[a:b].tolist()) == pytest.approx(score(library.encode(text)), abs=1)
+            assert score(ids[a:b].tolist()) == score(library.encode(text))
 
 
 def test_language_model_scores(spark, texts):
