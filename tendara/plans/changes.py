@@ -27,10 +27,9 @@ from tendara.functions.body import (BODY, iso_date, json_type, null_unless_truth
                                     present, string_list, string_value, text, truthy, value_truthy,
                                     variant_list)
 from tendara.functions.scoring import profile_score
-from tendara.functions.text import contains_ci
 from tendara.operators.nesting import restrict
 from tendara.operators.ownership import owner_company, owner_profile_ids
-from tendara.operators.ranking import first_per_key, page_rows, top_n_per_key
+from tendara.operators.ranking import first_per_key, top_n_per_key
 from tendara.plans.accounts import bounded_plans
 from tendara.plans.scoring import SCORE_LOCAL_CONTENT_SQL as _SCORE_SQL
 from tendara.plans.scoring import SCORE_PROFILES_SQL as SCORE_PROFILES_SQL_REF
@@ -544,38 +543,6 @@ def supplier_reviews(t: Tables, keys: DataFrame | None = None, n: int = 10) -> D
                                   "created_at", "position")
 
 
-def expert_profiles(t: Tables) -> DataFrame:
-    """Expert profiles of signed-in users after the logged submissions, with names."""
-    experts = upsert_experts(t).filter(F.col("user_id").isNotNull())
-    return experts.join(t.users.select(F.col("id").alias("user_id"), "full_name"), "user_id")
-
-
-def expert_search(t: Tables, specialization: str | None = None, city: str | None = None,
-                  available: bool = False, aramco: bool = False, search: str | None = None,
-                  verified_only: bool = True, page: int = 1, limit: int | None = None) -> DataFrame:
-    """Experts filtered by exact specialization, city substring, availability, Aramco
-    badge and free text over name, bio and title; badge first, then years of
-    experience descending with unknown years first."""
-    e = expert_profiles(t)
-    if verified_only:
-        e = e.filter(F.col("verified").eqNullSafe(True))
-    if specialization is not None:
-        e = e.filter(F.coalesce(F.array_contains("specializations", specialization), F.lit(False)))
-    if city is not None:
-        e = e.filter(contains_ci("location_city", city))
-    if available:
-        e = e.filter(F.col("available").eqNullSafe(True))
-    if aramco:
-        e = e.filter(F.col("aramco_badge").eqNullSafe(True))
-    if search is not None:
-        e = e.filter(contains_ci("full_name", search) | contains_ci("bio_en", search) | contains_ci("title", search))
-    order = [F.col("aramco_badge").desc_nulls_first(), F.col("years_experience").desc_nulls_first(),
-             F.col("user_id").asc()]
-    return page_rows(e.select("user_id", "full_name", "title", "specializations", "years_experience",
-                              "aramco_badge", "sabic_badge", "available", "day_rate_sar", "location_city"),
-                     order, page, limit)
-
-
 # Reference SQL (DuckDB) stating what the change jobs return, written from the
 # row-at-a-time rules.
 

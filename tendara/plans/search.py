@@ -207,6 +207,30 @@ def project_search(t: Tables, sector: str | None = None, status: str | None = No
     return page_rows(p, project_order(), page, limit)
 
 
+def expert_search(t: Tables, specialization: str | None = None, city: str | None = None, available: bool = False,
+                  aramco: bool = False, search: str | None = None, page: int = 1, limit: int | None = None) -> DataFrame:
+    """Verified experts with their names, badge holders first, then by years of
+    experience (unknown ones first). Specialization is an exact element, city a
+    case-insensitive substring; search covers name, biography and title."""
+    e = t.expert_profiles.filter(is_true("verified"))
+    if specialization is not None:
+        e = e.filter(F.array_contains("specializations", specialization))
+    if city is not None:
+        e = e.filter(contains_ci("location_city", city))
+    if available:
+        e = e.filter(is_true("available"))
+    if aramco:
+        e = e.filter(is_true("aramco_badge"))
+    users = t.users.select(F.col("id").alias("user_id"), F.col("full_name").alias("name"), "created_at")
+    e = e.join(users, "user_id")
+    if search is not None:
+        e = e.filter(contains_ci("name", search) | contains_ci("bio_en", search) | contains_ci("title", search))
+    e = e.select(F.col("id").alias("expert_id"), "name", "title", "specializations", "years_experience", "certifications",
+                 "aramco_badge", "sabic_badge", "day_rate_sar", "location_city", "bio_en", "views_count", "created_at")
+    order = [F.col("aramco_badge").desc_nulls_first(), F.col("years_experience").desc_nulls_first(), F.col("expert_id").asc()]
+    return page_rows(e, order, page, limit)
+
+
 def project_detail(t: Tables, keys: DataFrame | None = None) -> DataFrame:
     """Detail rows of every published tender (or those in `keys`)."""
     return restrict(t.projects.filter(is_true("is_published")), keys, "id").select(
@@ -327,6 +351,16 @@ WHERE is_published AND sector = 'Oil & Gas'
   AND (title ILIKE '%valves%' OR client ILIKE '%valves%' OR coalesce(list_contains(tags, 'valves'), false))
 """
 
+EXPERT_SEARCH_VALVES_JUBAIL_SQL = """
+SELECT e.id AS expert_id, u.full_name AS name, title, specializations, years_experience, certifications, aramco_badge,
+       sabic_badge, day_rate_sar, location_city, bio_en, views_count, u.created_at,
+       CAST(row_number() OVER (ORDER BY aramco_badge DESC NULLS FIRST, years_experience DESC NULLS FIRST, e.id) AS INTEGER)
+         AS position
+FROM expert_profiles e JOIN users u ON u.id = e.user_id
+WHERE e.verified AND available AND list_contains(specializations, 'valves') AND location_city ILIKE '%jubail%'
+  AND (full_name ILIKE '%valve%' OR bio_en ILIKE '%valve%' OR title ILIKE '%valve%')
+"""
+
 PROJECT_DETAIL_SQL = """
 SELECT id AS project_id, reference_id, title, client, sector, location, estimated_value_sar, deadline,
        iktva_target, status, tags, source_name, source_url

@@ -317,8 +317,8 @@ def supplier_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expert_search(spark: SparkSession, root: str) -> DataFrame:
-    """The site's expert directory: verified experts only, badge first."""
-    return changes.expert_search(Tables(spark, root))
+    """Available valve experts around Jubail, badge holders first."""
+    return search.expert_search(Tables(spark, root), specialization="valves", city="jubail", available=True, search="valve")
 
 
 def export_supplier_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -69,30 +69,15 @@ TABLE_DDL: dict[str, str] = {
     "change_requests": (
         "request_id STRING, kind STRING, ts TIMESTAMP, received_at TIMESTAMP, "
         "actor_user_id STRING, body STRING"),
-}
-
-# Tables the site writes but the snapshot does not carry; jobs create them.
-DERIVED_DDL: dict[str, str] = {
     "expert_profiles": (
         "id STRING, user_id STRING, title STRING, specializations ARRAY<STRING>, "
         "years_experience INT, certifications ARRAY<STRING>, aramco_badge BOOLEAN, "
         "sabic_badge BOOLEAN, available BOOLEAN, day_rate_sar DECIMAL(10,2), "
-        "location_city STRING, bio_en STRING, verified BOOLEAN, created_at TIMESTAMP, "
-        "updated_at TIMESTAMP"),
-    "reviews": (
-        "id STRING, reviewer_user_id STRING, target_type STRING, target_id STRING, "
-        "rating INT, title STRING, comment STRING, is_published BOOLEAN, created_at TIMESTAMP"),
-    "notifications": (
-        "id STRING, user_id STRING, type STRING, channel STRING, subject STRING, body STRING, "
-        "metadata STRING, status STRING, created_at TIMESTAMP"),
-    "invoices": (
-        "id STRING, invoice_number STRING, company_id STRING, rfq_id STRING, "
-        "response_id STRING, subtotal DECIMAL(12,2), vat DECIMAL(12,2), total DECIMAL(13,2), "
-        "status STRING, issued_at TIMESTAMP"),
+        "location_city STRING, bio_en STRING, verified BOOLEAN, views_count INT"),
 }
 
-# The marketplace tables in load order.
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_DDL)
+# The marketplace tables in load order. Expert profiles are a directory of their own, read only by its search.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_DDL if name != "expert_profiles")
 
 # The site's enumerated domains, as its schema's CHECK constraints list them.
 USER_ROLES = ("buyer", "supplier", "expert", "investor", "admin")

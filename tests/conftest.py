@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from tendara.session import build_session
-from tendara.sources.schemas import TABLE_NAMES
+from tendara.sources.schemas import TABLE_DDL
 
 # Collected timestamps are rendered in the process time zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
@@ -44,7 +44,7 @@ def sf001(data_dir) -> str:
 def duck(sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
+    for name in TABLE_DDL:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
     yield con
     con.close()

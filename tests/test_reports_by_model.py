@@ -37,11 +37,3 @@ def test_invoice_history_is_top_24_per_company(spark, sf001):
         counts[r.company_id] = counts.get(r.company_id, 0) + 1
     assert counts == {c: min(n, 24) for c, n in per_company.items()}
     assert all(1 <= r.position <= 24 for r in hist)
-
-
-def test_expert_search_ordering(spark, sf001):
-    t = Tables(spark, sf001)
-    rows = changes.expert_search(t, verified_only=False).orderBy("position").collect()
-    keys = [(not r.aramco_badge, r.years_experience is not None, -(r.years_experience or 0), r.user_id) for r in rows]
-    assert keys == sorted(keys)
-    assert changes.expert_search(t).count() == 0

@@ -41,6 +41,13 @@ def test_project_search(spark, sf001, duck):
     assert_same(df, duck, search.PROJECT_SEARCH_OIL_GAS_VALVES_SQL)
 
 
+def test_expert_search(spark, sf001, duck):
+    t = Tables(spark, sf001)
+    df = search.expert_search(t, specialization="valves", city="jubail", available=True, search="valve")
+    assert df.count() > 0
+    assert_same(df, duck, search.EXPERT_SEARCH_VALVES_JUBAIL_SQL)
+
+
 def test_project_detail(spark, sf001, duck):
     assert_same(search.project_detail(Tables(spark, sf001)), duck, search.PROJECT_DETAIL_SQL)
 
