@@ -46,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by spark.checkpoint.dir.
 
     On a cluster this setting names a shared file system every executor can
-    reach, and it is used as given. Only when it is unset (local runs and
-    tests) is a fresh local folder made and registered.
+    reach, and it is used as given. Where it is unset, a local session gets a
+    fresh local folder; on a cluster, whose machines couldn't all reach one,
+    this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -57,6 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tendara-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

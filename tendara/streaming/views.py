@@ -10,8 +10,11 @@ from tendara.plans.changes import VIEW_KINDS
 from tendara.streaming.source import log_stream
 from tendara.streaming.sinks import write_once
 
+# Views up to two hours behind the latest one count. Spark drops rows at the watermark itself, so it lies a second further back.
+ALLOWED_DELAY = "2 hours 1 second"
 
-def view_count_updates(stream: DataFrame, window: str = "1 hour", delay: str = "2 hours") -> DataFrame:
+
+def view_count_updates(stream: DataFrame, window: str = "1 hour", delay: str = ALLOWED_DELAY) -> DataFrame:
     """Window counts of view events: retries dropped within the watermark, events
     behind the watermark dropped, counts emitted as they change."""
     first = (stream.withWatermark("ts", delay)
@@ -24,7 +27,7 @@ def view_count_updates(stream: DataFrame, window: str = "1 hour", delay: str = "
 
 
 def run_view_counter(spark: SparkSession, source: str, checkpoint: str, out: str,
-                     window: str = "1 hour", delay: str = "2 hours") -> None:
+                     window: str = "1 hour", delay: str = ALLOWED_DELAY) -> None:
     """Run the counter over everything available, writing each batch's updated
     windows to `<out>/batch_id=<n>` (overwritten if the batch is replayed)."""
 
