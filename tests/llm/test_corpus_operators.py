@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from tendara.llm import (archive, chat, decontamination, jaccard_join, language_model, licences, pieces, quality_rules,
+from tendara.llm import (archive, chat, decontamination, hashing, jaccard_join, language_model, licences, pieces, quality_rules,
                          substring_dedup, url_rules)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +73,13 @@ def test_repeated_passages_stay_in_one_document(spark, texts):
     assert substring_dedup.drop_repeats(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("last", ["", None, "word", "one two three"])
+def test_paragraphs_before_a_short_last_text(last):
+    text = sentence(random.Random(3), 200)
+    alone, followed = (substring_dedup._signatures(hashing.words(pa.array(x, pa.string())))[0].tolist() for x in ([text], [text, last]))
+    assert alone and followed == alone
+
+
 def test_decontamination_tolerates_replaced_words(spark, texts):
     rng = random.Random(9)
     item = [f"w{rng.randint(0, 99)}" for _ in range(30)]
