@@ -132,10 +132,11 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspace,
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+    """doc_id, text_key, n_shingles, component_id and component of every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links lead to, the row's own included. Rows without
     words have an empty set and are alone; null ids get the smallest id of their group, if any.
+    ``component`` names the group itself, whatever ids its rows have; it is null without words.
     """
     with Workspace(docs.sparkSession) as work:
         rows = work.save(shingle_sets(docs, shingle_counts(docs)), "rows")
@@ -167,7 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         smallest = members.groupBy("component").agg(F.min("doc_id").alias("smallest"))
         result = members.join(smallest, "component", "left").select(
             "doc_id", "text_key", F.col("n").cast("long").alias("n_shingles"),
-            F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"))
+            F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"), "component")
         return work.save(result, "result", keep=True)
 
 
@@ -177,7 +178,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Where several rows have that id, one with the smallest text hash stays. Columns are as in ``docs``.
     """
     found = near_duplicates(docs)
-    best = (found.filter("n_shingles > 0").groupBy("component_id")
+    best = (found.filter("n_shingles > 0").groupBy("component")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("best")).select("best.doc_id", "best.text_key"))
     kept = best.withColumn("_kept", F.lit(True))
     key, row = "_text_key", "_row"

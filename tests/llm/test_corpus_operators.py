@@ -62,6 +62,13 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, texts):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_null_or_equal_ids_all_stay(spark):
+    rng = random.Random(8)
+    rows = [(doc_id, sentence(rng, 60), "x") for doc_id in (None, None, 7, 7)]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows + rows[:1], DOCS))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_repeated_passages_stay_in_one_document(spark, texts):
     docs = spark.createDataFrame(texts, DOCS)
     found = substring_dedup.repeated_passages(docs).filter("doc_id between 60 and 62").collect()
