@@ -76,14 +76,26 @@ def test_repeated_passages_stay_in_one_document(spark, texts):
     left = {r.doc_id: r.text for r in substring_dedup.drop_repeats(docs).collect()}
     before = {d: t for d, t, _ in texts}
     assert left[60] == before[60] and left[5] == before[5] and left[71] is None and left[72] == ""
-    assert len(left[61].split()) <= 135 - 20 and left[61].split()[:40] == before[61].split()[:40]
+    for i in (61, 62):
+        assert left[i].split() == before[i].split()[:40] + before[i].split()[95:]
     assert substring_dedup.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_every_variant_of_a_common_paragraph_finds_its_like(spark):
+    rng = random.Random(4)
+    common = [f"w{i}" for i in range(20)]
+    rows = []
+    for i in range(60):
+        changed = [*common[:10], f"new{i}", *common[11:]]
+        rows += [(2 * i, " ".join(changed), "x"), (2 * i + 1, " ".join([*changed[:-1], sentence(rng, 1) + str(i)]), "x")]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.removed) for r in found} == {(i, i % 2 == 1) for i in range(120)}
+
+
 @pytest.mark.parametrize("last", ["", None, "word", "one two three"])
 def test_paragraphs_before_a_short_last_text(last):
     text = sentence(random.Random(3), 200)
-    alone, followed = (substring_dedup._signatures(hashing.words(pa.array(x, pa.string())))[0].tolist() for x in ([text], [text, last]))
+    alone, followed = (substring_dedup._signatures(hashing.words(pa.array(x, pa.string()))).at.tolist() for x in ([text], [text, last]))
     assert alone and followed == alone
 
 
