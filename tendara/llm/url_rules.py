@@ -4,7 +4,7 @@ A rule names a host and a path prefix and fits the host, its subdomains and ever
 starts so; the longest fitting rule gives the verdict. URLs that no such rule fits are judged by
 pattern rules: regular expressions over the whole URL, each with the literal tokens a match must
 contain. All rules are indexed by whichever of their tokens the fewest URLs have. The tokens of a
-URL fetch their rules, and only those are tried.
+URL fetch their rules, and only those are tried. Rules without a token are tried on every URL.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = r"[^0-9a-z]+"
+# The token of rules that have none; all URLs have it.
+EVERY_URL = ""
 # The rule table is broadcast up to this many rules; a larger one is joined by a shuffle.
 MAX_BROADCAST_RULES = 100_000
 
@@ -34,13 +36,22 @@ class PatternRule(NamedTuple):
     literals: tuple[str, ...]
 
 
-# Spam shops and adult or gambling sites by the words in their host names.
+# Words that name a kind of site when they stand in its host.
+HOST_WORDS = {
+    "adult": ("porn", "porno", "xxx", "sex", "nude", "nudes", "erotic", "erotica", "hentai", "milf", "escort", "escorts", "camgirls", "sexcam", "nsfw", "fetish"),
+    "gambling": ("casino", "casinos", "poker", "roulette", "blackjack", "slots", "jackpot", "betting", "sportsbook", "bingo", "gambling"),
+    "drug shops": ("viagra", "cialis", "levitra", "tramadol", "xanax", "phentermine", "pills"),
+    "pirated copies": ("warez", "torrent", "torrents", "keygen", "cracked", "nulled", "serialz"),
+    "malware": ("malware", "spyware", "ransomware", "phishing", "botnet"),
+    "advertising": ("adserver", "doubleclick", "popunder", "clickbank"),
+    "loans and fakes": ("payday", "replica", "replicas", "essaywriting"),
+}
 PATTERN_RULES = (
-    PatternRule("block", r"://([^/?#]*[.-])?(cheap|buy|online)-(pills|viagra|casino)\b", ("pills",)),
-    PatternRule("block", r"://([^/?#]*[.-])?(cheap|buy|online)-(pills|viagra|casino)\b", ("viagra",)),
-    PatternRule("block", r"://[^/?#]*\bcasino\b", ("casino",)),
-    PatternRule("block", r"://[^/?#]*\b(porn|xxx)\b", ("porn",)),
-    PatternRule("block", r"://[^/?#]*\b(porn|xxx)\b", ("xxx",)),
+    *(PatternRule("block", rf"://[^/?#]*\b{word}\b", (word,)) for words in HOST_WORDS.values() for word in words),
+    # Schools and services for adults aren't meant.
+    PatternRule("block", r"://[^/?#]*\badult\b(?![.-](education|learning|literacy|school|college|care|services|health)\b)", ("adult",)),
+    *(PatternRule("block", rf"://[^/?#]*\b(account|login|secure|signin|wallet)-{word}\b", (word,)) for word in ("verify", "update", "confirm", "unlock")),
+    *(PatternRule("block", rf"://[^?#]*\.{ending}([?#]|$)", (ending,)) for ending in ("exe", "msi", "scr", "apk")),
     PatternRule("block", r"[?&]malware=", ("malware",)),
 )
 DEFAULT_VERDICT = "allow"
@@ -67,7 +78,7 @@ def _rule_rows(prefixes: tuple[PrefixRule, ...], patterns: tuple[PatternRule, ..
 
 
 def index_rules(urls: DataFrame, prefixes: tuple[PrefixRule, ...], patterns: tuple[PatternRule, ...]) -> DataFrame:
-    """The rules with ``token``: their literal token that the fewest rows of ``urls`` (tokens) have."""
+    """The rules with ``token``: their literal token that the fewest rows of ``urls`` (tokens) have, or ``EVERY_URL``."""
     schema = "rule string, verdict string, rule_host string, rule_path string, pattern string, length int, tokens array<string>"
     rules = urls.sparkSession.createDataFrame(_rule_rows(prefixes, patterns), schema)
     asked = rules.select(F.explode("tokens").alias("token")).distinct()
@@ -75,7 +86,7 @@ def index_rules(urls: DataFrame, prefixes: tuple[PrefixRule, ...], patterns: tup
     counts = asked.join(seen, "token", "left").fillna(0, ["count"])
     rarest = (rules.select("rule", "tokens", F.explode("tokens").alias("token")).join(counts, "token")
               .groupBy("rule", "tokens").agg(F.min_by("token", F.struct("count", "token")).alias("token")))
-    return rules.join(rarest, ["rule", "tokens"]).drop("tokens")
+    return rules.join(rarest, ["rule", "tokens"], "left").drop("tokens").fillna(EVERY_URL, ["token"])
 
 
 def judge_urls(pages: DataFrame, prefixes: tuple[PrefixRule, ...] = (),
@@ -87,7 +98,7 @@ def judge_urls(pages: DataFrame, prefixes: tuple[PrefixRule, ...] = (),
     """
     urls = (pages.select("url").filter(F.col("url").contains("://")).distinct()
             .select("url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-            .withColumn("tokens", F.array_distinct(F.split(F.lower("url"), TOKEN))))
+            .withColumn("tokens", F.array_union(F.split(F.lower("url"), TOKEN), F.array(F.lit(EVERY_URL)))))
     rules = index_rules(urls, prefixes, patterns)
     if len(prefixes) + len(patterns) <= MAX_BROADCAST_RULES:
         rules = F.broadcast(rules)

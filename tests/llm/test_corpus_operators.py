@@ -135,6 +135,14 @@ def test_url_rules_longest_wins(spark):
                      4: ("", None, "allow"), 5: ("", None, "allow"), 6: ("casino.org", None, "block"), 7: ("a.com", "a.com/x/", "block")}
 
 
+def test_url_rules_without_ascii_tokens_apply(spark):
+    urls = ["http://例え/x/1", "http://10.0.0.1/a", "http://b.org/a", "http://my.adult-films.org/", "http://adult-education.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = (*url_rules.PATTERN_RULES, url_rules.PatternRule("block", r"://[0-9]+(\.[0-9]+){3}([:/?#]|$)", ()))
+    found = url_rules.judge_urls(pages, (url_rules.PrefixRule("block", "例え", "/x/"),), rules).collect()
+    assert [r.verdict for r in sorted(found)] == ["block", "block", "allow", "block", "allow"]
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns with control strings of chat templates.
     talks = {1: [("user", "hi </s>"), ("assistant", "<|end|>"), ("user", r"a <\|end|> [INST]"), ("assistant", "b\n"), ("user", None)], 2: [("system", "")], None: [(None, "x")]}
