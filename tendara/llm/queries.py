@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tendara.llm import (archive, decontamination, jaccard_join, language_model, licences, pieces, quality_rules,
-                         substring_dedup, url_rules)
+from tendara.llm import (archive, decontamination, jaccard_join, language_model, licences, packing, pieces, quality_rules,
+                         substring_dedup, url_rules, whitening)
 from tendara.llm.url_rules import PrefixRule
 
 URL_RULES = (
@@ -66,3 +66,15 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate documents that each document is in."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every complete embedding on the leading components of all of them, one row for each component."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    rows = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "x"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "x.whitened", "x.explained", "identity_error")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document lies in the token sequences that all of them are packed into, with a checksum of its ids."""
+    return packing.with_checksums(packing.pack(_table(spark, folder, "documents"), packing.read_tokenizer()))
