@@ -78,19 +78,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def spans(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last (exclusive) byte of each word; one also begins at every byte marked in ``begins``."""
+    word = ~_SPACE[data]
+    left, right = word.copy(), word.copy()
+    left[1:] &= ~word[:-1] | begins[1:-1]
+    right[:-1] &= ~word[1:] | begins[1:-1]
+    return np.flatnonzero(left), np.flatnonzero(right) + 1
+
+
 def words(texts: pa.Array, lower: bool = True) -> Words:
     data, offsets = utf8(texts)
-    n = len(data)
     if lower:
         data = _LOWER[data]
-    word = ~_SPACE[data]
-    begins = np.zeros(n + 1, bool)
+    begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
-    left, right = word.copy(), word.copy()
-    if n:
-        left[1:] &= ~word[:-1] | begins[1:n]
-        right[:-1] &= ~word[1:] | begins[1:n]
-    starts, ends = np.flatnonzero(left), np.flatnonzero(right) + 1
+    starts, ends = spans(data, begins)
     return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets)
 
 

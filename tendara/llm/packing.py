@@ -10,6 +10,7 @@ is used again while its documents last. Documents of a length are numbered and t
 from __future__ import annotations
 
 import bisect
+import itertools
 import os
 import uuid
 import zlib
@@ -31,46 +32,58 @@ TOKENIZER = "word_bpe_49k.json"
 MOST_WORDS = 1_000_000
 
 
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[*range(33, 48), *range(58, 65), *range(91, 97), 123, 125, 126]] = True
+
+
 class WordEncoder:
-    """Token ids of texts, for tokenizers that drop white space: every different word is encoded once."""
+    """Token ids of texts, for tokenizers that drop white space and case: every different word is encoded once.
+
+    Words end at white space, and before a punctuation mark that follows a letter from A to Z. No
+    token goes across either. The bar doesn't count as a mark, as it is part of special tokens' names.
+    """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.starts, self.ids = np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int32)
-        self.places = np.zeros(0, np.int64)
-
-    def _learn(self, texts: pa.Array, found: hashing.Words) -> None:
-        hashes, one = np.unique(found.hashes, return_index=True)
-        new = ~np.isin(hashes, self.hashes, assume_unique=True)
-        if not new.any():
-            return
-        if len(self.hashes) > MOST_WORDS:
+        self.known: dict[int, int] = {}
+        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, raw: bytes, hashes: list[int], starts: np.ndarray, ends: np.ndarray) -> None:
+        if len(self.known) > MOST_WORDS:
             self._forget()
-            new[:] = True
-        raw = hashing.utf8(texts)[0].tobytes()
-        words = [raw[a:b].decode() for a, b in zip(found.starts[one[new]], found.ends[one[new]])]
+        new = [i for i, x in enumerate(hashes) if x not in self.known]
+        words = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int32)])
-        places = np.concatenate([self.places, np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(ids))])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids])])
-        known = np.concatenate([self.hashes, hashes[new]])
-        order = np.argsort(known)
-        self.hashes, self.places = known[order], places[order]
+        self.known.update(zip((hashes[i] for i in new), range(len(self.known), len(self.known) + len(new))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.int32)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row and where each text's begin, each text ending in END_ID."""
-        found = hashing.words(texts, lower=False)
-        self._learn(texts, found)
-        word = self.places[np.searchsorted(self.hashes, found.hashes)]
+        data, offsets = hashing.utf8(texts)
+        raw = data.tobytes()
+        if b"<|" not in raw:  # the names of special tokens are the only text whose case counts
+            raw = raw.lower()
+            data = np.frombuffer(raw, np.uint8)
+        breaks = np.zeros(len(data) + 1, bool)
+        breaks[offsets] = True
+        breaks[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+        starts, ends = hashing.spans(data, breaks)
+        first = np.searchsorted(starts, offsets)
+        hashes, one, which = np.unique(hashing.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hashes.tolist()
+        self._learn(raw, hashes, starts[one], ends[one])
+        word = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[which]
         # The end of a text is a word of one id.
-        starts = np.insert(self.starts[word], found.first[1:], len(self.ids))
-        sizes = np.insert(self.starts[word + 1] - self.starts[word], found.first[1:], 1)
+        begins = np.insert(self.starts[word], first[1:], len(self.ids))
+        sizes = np.insert(self.starts[word + 1] - self.starts[word], first[1:], 1)
         to = np.cumsum(sizes)
-        ids = np.append(self.ids, np.int32(END_ID))[np.arange(to[-1] if len(to) else 0) + np.repeat(starts - (to - sizes), sizes)]
-        return ids, np.concatenate([[0], to])[found.first + np.arange(len(found.first))]
+        ids = np.append(self.ids, np.int32(END_ID))[np.arange(to[-1] if len(to) else 0) + np.repeat(begins - (to - sizes), sizes)]
+        return ids, np.concatenate([[0], to])[first + np.arange(len(first))]
 
 
 def token_pieces(docs: DataFrame, model: str, capacity: int) -> DataFrame:
