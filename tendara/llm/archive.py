@@ -1,15 +1,15 @@
 """Web archive (WARC) files with a two-level capture index.
 
-Captures are sorted by their URL key, the host's labels in reverse and then the path, and every
-task writes one archive of its range: a gzip member for each record, and an index of its captures
-in compressed blocks. The block directory keeps the first key of each block. To find a capture,
-the archive is chosen by its first key, its directory is searched for the block, the block for the
-capture, and one range of the archive is read.
+Every task archives the pages it reads: a gzip member for each record. Only the captures' places
+travel. They are sorted by URL key, the host's labels in reverse and then the path, and written in
+compressed blocks; a directory keeps the first key of each block. To find a capture, the index
+file is chosen by its first key, its directory is searched for the block, the block for the
+capture, and one range of an archive is read, each archive from front to back.
 
 Payloads of MIN_REVISIT bytes or more are stored once, with the largest page_id; equal ones are
 revisit records that name it. Files are written through pyarrow's file systems, so that the folder
-may be in any store these reach (file, hdfs, s3, gs). An archive's name is new for every attempt,
-and only those of attempts that succeeded are in the directory.
+may be in any store these reach (file, hdfs, s3, gs). A file's name is new for every attempt, and
+only the files of attempts that succeeded are in the index.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tendara.llm.workspace import Workspace
+from tendara.llm.workspace import Workspace, broadcast_if_small
 
 MIN_REVISIT = 1000
 BLOCK_CAPTURES = 1000
+# Captures in one index file, about.
+INDEX_CAPTURES = 1_000_000
 CAPTURE_TIME = "1970-01-01T00:00:00Z"
 
 
@@ -60,41 +62,66 @@ def read_record(member: bytes) -> tuple[dict[str, str], bytes]:
     return fields, rest[: int(fields["Content-Length"])]
 
 
+def _kinds(pages: DataFrame, work: Workspace) -> DataFrame:
+    """``pages`` with key, digest, size, refers_to and kind; html is null for revisits."""
+    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    marked = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), F.sha1(payload).alias("digest"),
+                          F.octet_length(payload).cast("long").alias("size"), url_key(F.col("url")).alias("key"))
+    stored = (marked.filter(F.col("size") >= MIN_REVISIT).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
+              .filter("n > 1 and stored is not null").select("digest", "stored"))
+    refers = F.when(F.col("page_id").isNull() | (F.col("stored") != F.col("page_id")), F.col("stored"))
+    return (marked.join(broadcast_if_small(work.save(stored, "stored")), "digest", "left").withColumn("refers_to", refers)
+            .withColumn("kind", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
+            .withColumn("html", F.when(F.col("kind") == "response", F.col("html"))))
+
+
+def _new_file(folder: str) -> tuple[pyarrow.fs.FileSystem, str, str]:
+    """A file system, a fresh path in ``folder`` there, and the path's last part."""
+    store, path = pyarrow.fs.FileSystem.from_uri(folder)
+    store.create_dir(path)
+    name = uuid.uuid4().hex
+    return store, f"{path}/{name}", name
+
+
 def write_archives(pages: DataFrame, folder: str, work: Workspace) -> DataFrame:
-    """Write ``pages`` (page_id, url, html) to ``folder``; returns archive, first_key and its directory of blocks.
+    """Write ``pages`` (page_id, url, html) to ``folder``; returns key, page_id, archive, at and length of each capture.
 
     Null html is an empty payload. Rows that share an id are captures of their own.
     """
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    keys = pages.select(F.col("page_id").cast("long"), F.sha1(payload).alias("digest"), F.octet_length(payload).cast("long").alias("size"))
-    stored = (keys.filter(F.col("size") >= MIN_REVISIT).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
-              .filter("n > 1 and stored is not null").select("digest", "stored"))
-    captures = (pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"), F.sha1(payload).alias("digest"),
-                             F.octet_length(payload).cast("long").alias("size"), url_key(F.col("url")).alias("key"))
-                .join(stored, "digest", "left")
-                .withColumn("refers_to", F.when(F.col("page_id").isNull() | (F.col("stored") != F.col("page_id")), F.col("stored")))
-                .withColumn("kind", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
-                # The payload of a revisit isn't written, so it needn't travel.
-                .withColumn("html", F.when(F.col("kind") == "response", F.col("html"))))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path, name = _new_file(folder)
+        at = 0
+        with store.open_output_stream(f"{path}.warc.gz", compression=None) as archive:
+            for batch in batches:
+                places = []
+                for capture in (row for i in range(0, len(batch), 64) for row in batch.slice(i, 64).to_pylist()):
+                    member = _record(capture)
+                    archive.write(member)
+                    places.append((capture["key"], capture["page_id"], name, at, len(member)))
+                    at += len(member)
+                if places:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*places), (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                                                     ["key", "page_id", "archive", "at", "length"])
 
+    captures = _kinds(pages, work).select("key", "page_id", "url", "html", "digest", "size", "kind", "refers_to")
+    return work.save(captures.mapInArrow(write, "key string, page_id long, archive string, at long, length long"), "captures")
+
+
+def write_index(captures: DataFrame, folder: str, work: Workspace) -> DataFrame:
+    """Write the index of ``captures`` to ``folder``; returns each index file with its first key and page_id."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = f"{folder}/{uuid.uuid4().hex}"
-        store, path = pyarrow.fs.FileSystem.from_uri(name)
-        store.create_dir(path.rpartition("/")[0])
-        directory, block, at = [], [], 0
-        with store.open_output_stream(f"{path}.warc.gz", compression=None) as archive, store.open_output_stream(f"{path}.index", compression=None) as index:
+        store, path, name = _new_file(folder)
+        directory, block = [], []
+        with store.open_output_stream(f"{path}.index", compression=None) as index:
             def close_block() -> None:
                 packed = gzip.compress(json.dumps(block).encode(), mtime=0)
-                directory.append({"key": block[0][0], "page_id": block[0][1], "start": index.tell(), "length": len(packed)})
+                directory.append((*block[0][:2], index.tell(), len(packed)))
                 index.write(packed)
                 block.clear()
 
             for batch in batches:
-                for capture in (row for i in range(0, len(batch), 64) for row in batch.slice(i, 64).to_pylist()):
-                    member = _record(capture)
-                    archive.write(member)
-                    block.append((capture["key"], capture["page_id"] if capture["page_id"] is not None else -1, at, len(member)))
-                    at += len(member)
+                for place in zip(*(column.to_pylist() for column in batch.columns)):
+                    block.append(place)
                     if len(block) == BLOCK_CAPTURES:
                         close_block()
             if block:
@@ -102,63 +129,91 @@ def write_archives(pages: DataFrame, folder: str, work: Workspace) -> DataFrame:
         if directory:
             with store.open_output_stream(f"{path}.directory", compression=None) as out:
                 out.write(json.dumps(directory).encode())
-            yield pa.RecordBatch.from_pydict({"archive": [name], "first_key": [directory[0]["key"]], "first_id": [directory[0]["page_id"]]})
+            yield pa.RecordBatch.from_pydict({"index": [name], "first_key": [directory[0][0]], "first_id": [directory[0][1]]})
 
-    placed = captures.select("key", "page_id", "url", "html", "digest", "size", "kind", "refers_to").repartitionByRange("key", F.coalesce("page_id", F.lit(-1)))
-    return work.save(placed.sortWithinPartitions("key", F.coalesce("page_id", F.lit(-1))).mapInArrow(
-        write, "archive string, first_key string, first_id long"), "archives")
+    placed = captures.select("key", F.coalesce("page_id", F.lit(-1)).alias("page_id"), "archive", "at", "length")
+    files = -(-captures.count() // INDEX_CAPTURES) or 1
+    return work.save(placed.repartitionByRange(files, "key", "page_id").sortWithinPartitions("key", "page_id", "archive", "at").mapInArrow(
+        write, "index string, first_key string, first_id long"), "index")
 
 
-def find_captures(wanted: DataFrame, archives: DataFrame) -> DataFrame:
-    """The record of each capture in ``wanted`` (key, page_id), found through the index and read by its range.
+def locate(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """page_id, archive, at and length of each capture in ``wanted`` (key, page_id), by two binary searches.
 
-    page_id, payload_bytes, payload_digest, record_type and refers_to. A response's size and
-    digest are those of the payload that was read.
+    Where several captures share key and id, each row that asks for them gets another one.
     """
-    # One row for each archive, that is for each task that wrote one.
-    parts = sorted((row.first_key.encode(), row.first_id, row.archive) for row in archives.collect())
-    schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+    # One row for each INDEX_CAPTURES captures.
+    files = sorted((row.first_key.encode(), row.first_id, row["index"]) for row in index.collect())
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened, directory, block_at, block, archive, index, used = None, [], None, [], None, None, {}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = pyarrow.fs.FileSystem.from_uri(folder)
+        opened, file, directory, block_at, block, last, nth = None, None, [], None, [], None, 0
         for batch in batches:
-            rows = []
-            for key, page_id in zip(*(batch.column(i).to_pylist() for i in range(2))):
+            found = []
+            for key, page_id in zip(*(column.to_pylist() for column in batch.columns)):
                 place = (key.encode(), page_id if page_id is not None else -1)
-                part = parts[max(0, bisect.bisect_right(parts, place, key=lambda p: p[:2]) - 1)][2]
-                if part != opened:
-                    store, path = pyarrow.fs.FileSystem.from_uri(part)
-                    with store.open_input_stream(f"{path}.directory", compression=None) as file:
-                        directory = [((x["key"].encode(), x["page_id"]), x) for x in json.loads(file.read())]
-                    archive, index = store.open_input_file(f"{path}.warc.gz"), store.open_input_file(f"{path}.index")
-                    opened, block_at = part, None
-                entry = max(0, bisect.bisect_left(directory, place, key=lambda x: x[0]))
-                # Equal captures may begin in the block before and go on in this one.
-                nth = used[place] = used.get(place, -1) + 1
-                entry, skip = max(0, entry - 1), nth
+                nth = nth + 1 if place == last else 0
+                last = place
+                name = files[max(0, bisect.bisect_right(files, place, key=lambda x: x[:2]) - 1)][2]
+                if name != opened:
+                    with store.open_input_stream(f"{path}/{name}.directory", compression=None) as text:
+                        directory = [((k.encode(), i), at, length) for k, i, at, length in json.loads(text.read())]
+                    file, opened, block_at = store.open_input_file(f"{path}/{name}.index"), name, None
+                # Equal captures may begin in the block before the first one that starts with them.
+                entry, skip = max(0, bisect.bisect_left(directory, place, key=lambda x: x[0]) - 1), nth
                 while True:
                     if block_at != entry:
-                        spot = directory[entry][1]
-                        block, block_at = [((k.encode(), i), a, n) for k, i, a, n in json.loads(gzip.decompress(index.read_at(spot["length"], spot["start"])))], entry
-                    left, right = (find(block, place, key=lambda x: x[0]) for find in (bisect.bisect_left, bisect.bisect_right))
+                        _, at, length = directory[entry]
+                        block, block_at = [((k.encode(), i), *rest) for k, i, *rest in json.loads(gzip.decompress(file.read_at(length, at)))], entry
+                    left, right = (search(block, place, key=lambda x: x[0]) for search in (bisect.bisect_left, bisect.bisect_right))
                     if right - left > skip:
                         break
                     skip, entry = skip - (right - left), entry + 1
-                _, at, length = block[left + skip]
-                fields, payload = read_record(archive.read_at(length, at))
-                kind, refers = fields["WARC-Type"], fields.get("WARC-Refers-To")
-                rows.append((page_id, len(payload) if kind == "response" else int(fields["X-Payload-Length"]),
-                             hashlib.sha1(payload).hexdigest() if kind == "response" else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                             kind, int(refers[len("<urn:capture:"):-1]) if refers else None))
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * 5, schema)], schema=schema)
+                found.append((page_id, *block[left + skip][1:]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["page_id", "archive", "at", "length"])
 
     order = ("key", F.coalesce("page_id", F.lit(-1)))
-    return wanted.select("key", F.col("page_id").cast("long")).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+    return wanted.select("key", F.col("page_id").cast("long")).repartitionByRange(max(len(files), 1), *order).sortWithinPartitions(*order).mapInArrow(
+        find, "page_id long, archive string, at long, length long")
+
+
+def read_captures(places: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """The records at ``places`` (see ``locate``): page_id, payload_bytes, payload_digest, record_type and refers_to.
+
+    A response's size and digest are those of the payload that was read.
+    """
+    schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = pyarrow.fs.FileSystem.from_uri(folder)
+        opened, archive = None, None
+        for batch in batches:
+            rows = []
+            for page_id, name, at, length in zip(*(column.to_pylist() for column in batch.columns)):
+                if name != opened:
+                    archive, opened = store.open_input_file(f"{path}/{name}.warc.gz"), name
+                fields, payload = read_record(archive.read_at(length, at))
+                response, refers = fields["WARC-Type"] == "response", fields.get("WARC-Refers-To")
+                rows.append((page_id, len(payload) if response else int(fields["X-Payload-Length"]),
+                             hashlib.sha1(payload).hexdigest() if response else fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+                             fields["WARC-Type"], int(refers[len("<urn:capture:"):-1]) if refers else None))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+
+    return places.repartition(max(tasks, 1), "archive").sortWithinPartitions("archive", "at").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archive_and_read(pages: DataFrame) -> DataFrame:
-    """Archive ``pages`` in the shared folder and look every capture up again; see ``find_captures``."""
-    work = Workspace(pages.sparkSession)
-    archives = write_archives(pages, work.path("warc"), work)
-    return find_captures(pages.select(url_key(F.col("url")).alias("key"), "page_id"), archives)
+    """Archive ``pages`` in the shared folder and look every capture up again; see ``read_captures``.
+
+    The archives stay beside the result. An empty table gives no rows.
+    """
+    with Workspace(pages.sparkSession) as work:
+        folder = work.path("warc")
+        captures = write_archives(pages, folder, work)
+        index = write_index(captures, folder, work)
+        places = locate(pages.select(url_key(F.col("url")).alias("key"), "page_id"), index, folder)
+        archives = captures.select("archive").distinct().count()
+        return work.save(read_captures(places, folder, archives), "result", keep=True)
