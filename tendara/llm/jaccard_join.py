@@ -7,8 +7,10 @@ n-gram near the start of both, so only those starts are indexed: one list of set
   sets can still share from there on, and pairs that can't reach the threshold are skipped.
 * Answers of similar sets: the first set of each list answers first. Sets that are linked to it
   have its group as their answer, so what is left to compare in the list are the sets outside its
-  group: with the group's members and with each other. A list of near copies costs one comparison
-  each, not one for every pair.
+  group: with the group's members and with each other. Sets near the first one are compared by
+  their differences from it, which are short: what two sets don't share is what their differences
+  don't share. Sets far from it can't link to those linked to it. So a list of near copies costs
+  one comparison each, not one for every pair.
 
 Equal sets are one set to begin with. What passes is compared exactly, n-gram by n-gram.
 """
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 
 from tendara.llm import hashing
 from tendara.llm.components import components
-from tendara.llm.workspace import Workspace, broadcast_if_small
+from tendara.llm.workspace import Workspace, broadcast_if_small, free_name
 
 # Linked: 100 * intersection >= PERCENT * union.
 PERCENT = 80
 # N-grams are counted in this many buckets; the counts only order them.
 BUCKET_BITS = 19
+# Counts are added up in so many sections.
+SECTIONS = 64
 FIRST_PARTNERS = 8
 # Sketch of a set: the parity of its members in each bit. Two sketches differ in no more bits than the sets in members.
 SKETCH_LONGS = 16
@@ -47,17 +51,19 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
             for _, part in hashing.slices(batch.column(0)):
                 found = hashing.words(part)
                 total += np.bincount(_bucket(hashing.window_hashes(found.hashes, hashing.SHINGLE_WORDS)), minlength=len(total))
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"section": pa.array(range(SECTIONS), pa.int32()), "counts": [x.tobytes() for x in np.split(total, SECTIONS)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for row in batch.column(0):
-                total += np.frombuffer(row.as_py(), np.int64)
-        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+            for section, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                totals[section] = totals.get(section, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_pydict({"section": pa.array(totals, pa.int32()), "counts": pa.array([x.tobytes() for x in totals.values()], pa.binary())})
 
-    partial = docs.select("text").mapInArrow(count, "counts binary")
-    return np.frombuffer(partial.repartition(8).mapInArrow(add, "counts binary").coalesce(1).mapInArrow(add, "counts binary").first()[0], np.int64)
+    schema = "section int, counts binary"
+    sums = docs.select("text").mapInArrow(count, schema).repartition(SECTIONS, "section").mapInArrow(add, schema).collect()
+    found = {row["section"]: np.frombuffer(row["counts"], np.int64) for row in sums}
+    return np.concatenate([found.get(i, np.zeros((1 << BUCKET_BITS) // SECTIONS, np.int64)) for i in range(SECTIONS)])
 
 
 def _sketch(shingles: np.ndarray) -> list[int]:
@@ -99,22 +105,25 @@ def _most_apart(n: Column, m: Column) -> Column:
     return F.floor((n + m) * F.lit(100 - PERCENT) / F.lit(100 + PERCENT))
 
 
-def _can_link(a: str, b: str) -> Column:
-    """Whether sizes and positions leave room for enough common members, from a shared n-gram on."""
-    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
-    common = (n + m - _most_apart(n, m)) / 2
-    return F.least(n - i, m - j) >= common
+def _can_link(n: Column, m: Column, i: Column, j: Column) -> Column:
+    """Whether sets of n and m members can have enough in common from the places i and j of a shared n-gram on."""
+    return F.least(n - i, m - j) >= (n + m - _most_apart(n, m)) / 2
+
 
+def _measured(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspace, name: str, reach: int = 1) -> tuple[DataFrame, DataFrame]:
+    """The pairs (a, b) of set ids with ``apart``, the least number of members that only one of them has, by their sketches.
 
-def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough, by their sketches first and then exactly."""
+    Second, the pairs up to ``reach`` times as far apart as linked ones, with the members that only
+    one of the sets has as ``difference``, and whether they are ``linked``.
+    """
     pairs = work.save(pairs, f"{name}-pairs")
     ids = broadcast_if_small(work.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-ids"))
     sets = work.save(rows.join(ids, "id", "left_semi").select("id", "n", "sketch", "text_key").dropDuplicates(["id"]), f"{name}-sets")
     of = lambda side: sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"s_{side}"), F.col("text_key").alias(f"k_{side}"))
     apart = sum((F.bit_count(F.get("s_a", F.lit(i)).bitwiseXOR(F.get("s_b", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
-    likely = pairs.join(of("a"), "a").join(of("b"), "b").filter(apart <= _most_apart(F.col("n_a"), F.col("n_b"))).select("a", "b", "k_a", "k_b")
-    likely = work.save(likely, f"{name}-likely")
+    measured = work.save(pairs.join(of("a"), "a").join(of("b"), "b").select(
+        "a", "b", "k_a", "k_b", apart.alias("apart"), (apart <= reach * _most_apart(F.col("n_a"), F.col("n_b"))).alias("near")), f"{name}-measured")
+    likely = measured.filter("near")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +136,43 @@ def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspace,
     full = texts.mapInArrow(members, "k long, members array<long>")
     both = (likely.join(full.select(F.col("k").alias("k_a"), F.col("members").alias("m_a")), "k_a")
             .join(full.select(F.col("k").alias("k_b"), F.col("members").alias("m_b")), "k_b"))
-    common = F.size(F.array_intersect("m_a", "m_b"))
-    return both.filter(100 * common >= PERCENT * (F.size("m_a") + F.size("m_b") - common)).select("a", "b")
+    difference = F.concat(F.array_except("m_a", "m_b"), F.array_except("m_b", "m_a"))
+    union = (F.size("m_a") + F.size("m_b") + F.size("difference")) / 2
+    exact = both.withColumn("difference", difference).select("a", "b", "difference", (100 * (union - F.size("difference")) >= PERCENT * union).alias("linked"))
+    return measured, work.save(exact, f"{name}-exact")
+
+
+def _by_difference(near: DataFrame, groups: DataFrame, work: Workspace, step: str) -> DataFrame:
+    """Links (a, b) between sets by their differences from a common one, ``near`` (lead, id, n, difference).
+
+    Only for pairs of which one isn't in the common set's group: such sets are so far from it that
+    their difference must share members with any set they link to. These stand near the start of
+    both, the rarest first, so only starts meet. In the step "some", a set meets a few for each member.
+    """
+    led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
+    near = near.join(groups, "id", "left").join(led, "lead", "left").select(
+        "lead", "id", "n", "difference", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led"))
+    near = work.save(near.join(near.filter("group != led").select("lead").distinct(), "lead", "left_semi"), f"{step}-near")
+    members = near.select("lead", "id", F.explode("difference").alias("member"))
+    ranked = members.join(members.groupBy("lead", "member").agg(F.count("*").alias("often")).filter("often > 1"), ["lead", "member"])
+    # Members that no other set has come first; they meet nothing, so only their number counts.
+    shared = ranked.groupBy("lead", "id").agg(F.array_sort(F.collect_list(F.struct("often", "member"))).alias("shared"))
+    starts = near.join(shared, ["lead", "id"]).select("lead", "id", "n", "group", "led", F.size("difference").alias("far"), F.size("shared").alias("size"), F.posexplode("shared").alias("at", "x"))
+    starts = work.save(starts.select("lead", "id", "n", "group", "led", "far", (F.col("size") - F.col("at")).alias("left"), F.col("x.member").alias("member"))
+                       .filter((F.col("left") >= 4 * F.col("far") / 9 - 0.5) | (F.col("group") != F.col("led"))), f"{step}-starts")
+    needed = (F.col("x.far") + F.col("y.far") - _most_apart(F.col("x.n"), F.col("y.n"))) / 2
+    partners = starts.filter(F.col("left") >= 4 * F.col("far") / 9 - 0.5)
+    if step == "some":  # those nearest to the common set, which link to most others
+        partners = partners.groupBy("lead", "member", F.pmod(F.xxhash64("id"), F.lit(FIRST_PARTNERS)).alias("part")).agg(
+            F.min(F.struct("far", "id", "n", "left", "group")).alias("y")).select("lead", "member", "y.*")
+    pairs = (starts.filter("group != led").alias("x").join(partners.alias("y"), ["lead", "member"])
+             .filter("x.group != y.group").filter(F.least("x.left", "y.left") >= needed)
+             .select("lead", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    of = lambda side: near.select("lead", F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("difference").alias(f"d_{side}"))
+    both = work.save(pairs, f"{step}-near-pairs").join(of("a"), ["lead", "a"]).join(of("b"), ["lead", "b"])
+    apart = F.size("d_a") + F.size("d_b") - 2 * F.size(F.array_intersect("d_a", "d_b"))
+    total = F.col("n_a") + F.col("n_b")
+    return both.filter(100 * (total - apart) >= PERCENT * (total + apart)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -141,27 +185,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         rows = work.save(shingle_sets(docs, shingle_counts(docs)), "rows")
         entries = rows.select("id", "n", F.posexplode("start").alias("at", "shingle"))
-        lists = entries.groupBy("shingle").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead != last").select("shingle", "lead")
-        lists = broadcast_if_small(work.save(lists, "lists"))
+        lists = entries.groupBy("shingle").agg(F.min(F.struct("id", "n", "at")).alias("lead"), F.max("id").alias("last")).filter("lead.id != last")
+        lists = lists.select("shingle", F.col("lead.id").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.at").alias("lead_at"))
         entries = work.save(entries.join(lists, "shingle").distinct(), "entries")
 
-        first = entries.alias("x").join(entries.filter("id = lead").alias("y"), "shingle").filter("x.id != y.id").filter(_can_link("x", "y"))
-        answered = work.save(_linked(first.select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct(), rows, docs, work, "first"), "answered")
-        links = answered
+        first = entries.filter("id != lead").filter(_can_link(*(F.col(x) for x in ("n", "lead_n", "at", "lead_at"))))
+        measured, exact = _measured(first.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), rows, docs, work, "first", reach=2)
+        links = exact.filter("linked").select("a", "b")
+        near = exact.select(F.col("a").alias("lead"), F.col("b").alias("id"), "difference").join(rows.select("id", "n").dropDuplicates(["id"]), "id")
+
+        # How far each set is from its list's first one, at least, and exactly if it is near.
+        unseen = F.col("n") + F.col("lead_n") - 2 * F.least(F.col("n") - F.col("at"), F.col("lead_n") - F.col("lead_at"))
+        known = (measured.select("a", "b", "apart").join(exact.select("a", "b", F.size("difference").alias("far")), ["a", "b"], "left")
+                 .withColumnsRenamed({"a": "lead", "b": "id"}))
+        entries = work.save(entries.join(known, ["lead", "id"], "left").select(
+            "shingle", "id", "n", "at", "lead", F.coalesce("far", "apart", unseen).alias("least"), "far"), "distances")
         for step in ("some", "all"):
             groups = components(links, work, f"{step}-groups").withColumnRenamed("node", "id")
             led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
             grouped = work.save(entries.join(groups, "id", "left").join(led, "lead", "left").select(
-                "shingle", "id", "n", "at", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led")), f"{step}-grouped")
+                "shingle", "id", "n", "at", "least", "far", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led")), f"{step}-grouped")
             # Sets outside the first set's group meet a few members of each list before all of them:
             # most that belong to the group join it there.
             part = F.pmod(F.xxhash64("id"), F.lit(FIRST_PARTNERS))
             partners = grouped if step == "all" else grouped.groupBy("shingle", part.alias("part")).agg(
-                F.min(F.struct("id", "n", "at", "group", "led")).alias("y")).select("shingle", "y.*")
-            rest = (grouped.filter("group != led").alias("x").join(partners.alias("y"), "shingle").filter(_can_link("x", "y"))
+                F.min(F.struct("id", "n", "at", "far", "group", "led")).alias("y")).select("shingle", "y.*")
+            # Two sets near the first one have met by their differences.
+            unmet = F.col("x.far").isNull() & F.coalesce(F.col("x.least") - F.col("y.far") <= _most_apart(F.col("x.n"), F.col("y.n")), F.lit(True)) | (
+                F.col("x.far").isNotNull() & F.col("y.far").isNull())
+            rest = (grouped.filter("group != led").alias("x").join(partners.alias("y"), "shingle")
+                    .filter(_can_link(*(F.col(x) for x in ("x.n", "y.n", "x.at", "y.at"))) & unmet)
                     .filter("x.group != y.group" + (" and (y.group = y.led or x.id < y.id)" if step == "all" else "")))
             rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-            links = work.save(links.union(_linked(rest, rows, docs, work, step)), f"{step}-links")
+            _, exact = _measured(rest, rows, docs, work, step)
+            links = work.save(links.union(_by_difference(near, groups, work, step)).union(exact.filter("linked").select("a", "b")), f"{step}-links")
         groups = components(links, work, "final").withColumnRenamed("node", "id")
 
         members = rows.select("doc_id", "text_key", "n", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -180,10 +237,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     found = near_duplicates(docs)
     best = (found.filter("n_shingles > 0").groupBy("component")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("best")).select("best.doc_id", "best.text_key"))
-    kept = best.withColumn("_kept", F.lit(True))
-    key, row = "_text_key", "_row"
+    key, kept_id, kept_key, is_kept = (free_name(docs, x) for x in ("text_key", "kept_id", "kept_key", "kept"))
+    kept = best.select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key), F.lit(True).alias(is_kept))
     keyed = docs.withColumn(key, F.xxhash64("text"))
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    joined = keyed.join(kept.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col(key) == F.col("_key")), "left")
-    same = joined.filter(F.col("_kept") & ~blank).dropDuplicates(["doc_id", key])
+    joined = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key)), "left")
+    same = joined.filter(F.col(is_kept) & ~blank).dropDuplicates(["doc_id", key])
     return joined.filter(blank).select(*docs.columns).unionByName(same.select(*docs.columns))

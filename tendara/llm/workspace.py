@@ -19,6 +19,14 @@ def broadcast_if_small(saved: DataFrame) -> DataFrame:
     return F.broadcast(saved) if saved.count() <= MAX_BROADCAST_ROWS else saved
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 class Workspace:
     """A fresh folder for the intermediate tables of one run.
 
