@@ -28,5 +28,7 @@ def components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
         new = work.save(jumped, f"{name}-{turn}")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter("label != old").limit(1).count()
         labels = new
+        work.drop(f"{name}-{turn - 1}")
         if not changed:
+            work.drop(f"{name}-links")
             return labels.withColumnRenamed("label", "component")

@@ -185,9 +185,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         rows = work.save(shingle_sets(docs, shingle_counts(docs)), "rows")
         entries = rows.select("id", "n", F.posexplode("start").alias("at", "shingle"))
-        lists = entries.groupBy("shingle").agg(F.min(F.struct("id", "n", "at")).alias("lead"), F.max("id").alias("last")).filter("lead.id != last")
-        lists = lists.select("shingle", F.col("lead.id").alias("lead"), F.col("lead.n").alias("lead_n"), F.col("lead.at").alias("lead_at"))
-        entries = work.save(entries.join(lists, "shingle").distinct(), "entries")
+        lists = entries.groupBy("shingle").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead != last").select("shingle", "lead")
+        shared = work.save(entries.join(lists, "shingle").distinct(), "shared")
+        leads = shared.filter("id = lead").select("shingle", F.col("n").alias("lead_n"), F.col("at").alias("lead_at"))
+        entries = work.save(shared.join(leads, "shingle"), "entries")
+        work.drop("shared")
 
         first = entries.filter("id != lead").filter(_can_link(*(F.col(x) for x in ("n", "lead_n", "at", "lead_at"))))
         measured, exact = _measured(first.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), rows, docs, work, "first", reach=2)
@@ -200,6 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                  .withColumnsRenamed({"a": "lead", "b": "id"}))
         entries = work.save(entries.join(known, ["lead", "id"], "left").select(
             "shingle", "id", "n", "at", "lead", F.coalesce("far", "apart", unseen).alias("least"), "far"), "distances")
+        work.drop("entries", "first-pairs", "first-ids", "first-sets", "first-texts")
         for step in ("some", "all"):
             groups = components(links, work, f"{step}-groups").withColumnRenamed("node", "id")
             led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
@@ -219,6 +222,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
             _, exact = _measured(rest, rows, docs, work, step)
             links = work.save(links.union(_by_difference(near, groups, work, step)).union(exact.filter("linked").select("a", "b")), f"{step}-links")
+            work.drop(*(f"{step}-{x}" for x in ("grouped", "pairs", "ids", "sets", "measured", "texts", "exact", "near", "starts", "near-pairs")))
         groups = components(links, work, "final").withColumnRenamed("node", "id")
 
         members = rows.select("doc_id", "text_key", "n", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

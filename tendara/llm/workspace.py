@@ -50,11 +50,16 @@ class Workspace:
             self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Remove tables that nothing will read again."""
+        for path in [self.path(name) for name in names]:
+            if path in self._made:
+                folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+                self._made.remove(path)
+
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *exc) -> None:
-        for path in self._made:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-        self._made.clear()
+        self.drop(*(path.removeprefix(f"{self.root}/") for path in self._made))
