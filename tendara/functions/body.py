@@ -17,16 +17,19 @@ _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE",
 
 
 def parse_body(body: Column | str = "body") -> Column:
-    """The body as a VARIANT object, or NULL when it is null, malformed or not an object."""
-    parsed = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    """The body as a VARIANT object, or NULL when it is null, malformed or not an object.
+
+    The parser stops after the first JSON value and ignores what follows. Read as the only element
+    of a list, a body with more text after its object isn't valid.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]")))
+    parsed = F.try_variant_get(listed, "$[0]", "variant")
+    return F.when(F.schema_of_variant(parsed).startswith("OBJECT") & F.try_variant_get(listed, "$[1]", "variant").isNull(), parsed)
 
 
 def is_object(body: Column | str = "body") -> Column:
     """True when the body text parses as a JSON object."""
-    return F.coalesce(
-        F.schema_of_variant(F.try_parse_json(F.col(body) if isinstance(body, str) else body))
-        .startswith("OBJECT"), F.lit(False))
+    return parse_body(body).isNotNull()
 
 
 def _path(name: str) -> str:

@@ -16,6 +16,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # A request body may repeat a field; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -8,10 +8,11 @@ choice never depends on file order and reruns give the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tendara.functions.body import BODY, is_object, parse_body
+from tendara.sources.commits import CommitLog
 from tendara.sources.request_fields import typed_requests
 from tendara.sources.schemas import REQUEST_KINDS
 
@@ -75,27 +76,32 @@ def ingest_change_requests(log: DataFrame) -> DataFrame:
 
 
 def write_ingested(log: DataFrame, out_root: str) -> None:
-    """Ingest the log: typed ok requests, one output per kind, and a quarantine.
-
-    Output folders under `out_root` (which must be new): `store` (the first
-    received row of every request, partitioned by kind, written by one
-    de-duplication), `typed/<kind>` (ok requests of each kind with typed body
-    columns, read from that kind's store folder) and `quarantine` (malformed
-    and unknown-kind requests with their status). A rerun after a stop writes
-    a new `out_root`; the output depends only on the log, so nothing is lost
-    or repeated.
+    """Ingest the log into `out_root`: typed ok requests, one part per kind, and a quarantine.
+
+    Parts: `store` (the first received row of every request, partitioned by kind, written by one
+    de-duplication), `typed-<kind>` (ok requests of each kind with typed body columns, read from
+    that kind's rows in the store) and `quarantine` (malformed and unknown-kind requests with their
+    status). Each part is committed when it is complete. After a stop, the same call goes on with
+    the parts that are missing; the output depends only on the log.
     """
     spark = log.sparkSession
-    write_requests(log, f"{out_root}/store")
-    store = read_requests(spark, f"{out_root}/store")
+    done = CommitLog(spark, out_root)
+    if done.get("store") is None:
+        first = first_received(log).select("request_id", "ts", "received_at", "actor_user_id", "body", "kind")
+        done.write_once("store", first, partition_by=("kind",))
+    store = read_requests(spark, done.path("store"))
     status = (F.when(~F.col("kind").isin(*REQUEST_KINDS), F.lit("unknown_kind"))
               .when(~is_object("body"), F.lit("malformed"))
               .otherwise(F.lit("ok")))
-    staged = store.withColumn("status", status)
-    staged.filter(F.col("status") != "ok").write.parquet(f"{out_root}/quarantine")
+    done.write_once("quarantine", store.withColumn("status", status).filter(F.col("status") != "ok"))
     for kind in REQUEST_KINDS:
         ok = store.filter((F.col("kind") == kind) & is_object("body")).withColumn(BODY, parse_body("body"))
-        typed_requests(ok, kind).write.parquet(f"{out_root}/typed/{kind}")
+        done.write_once(f"typed-{kind}", typed_requests(ok, kind))
+
+
+def ingested_part(spark: SparkSession, out_root: str, part: str) -> str:
+    """The folder of a committed part of `write_ingested`."""
+    return CommitLog(spark, out_root).path(part)
 
 
 # Reference SQL (DuckDB): the first received row of every request, as a CTE body.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tendara.functions.body import BODY, parse_body
-from tendara.session import checkpoint_dir
+from tendara.session import apply_job_settings, checkpoint_dir
 from tendara.sources.change_log import first_received, read_requests, requests_of, write_requests
 from tendara.sources.schemas import TABLE_DDL, TABLE_NAMES
 
@@ -67,6 +67,7 @@ class Tables:
         de-duplicating the raw log themselves."""
         self.spark = spark
         self.root = root
+        apply_job_settings(spark)
         self._frames: dict[str, DataFrame] = {}
         self._requests: DataFrame | None = read_requests(spark, request_store) if request_store else None
         self.batch_owners: DataFrame | None = None

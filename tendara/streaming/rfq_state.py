@@ -19,9 +19,8 @@ from tendara.operators.ranking import max_before
 from tendara.plans.changes import rfq_lifecycle_state
 from tendara.sources.change_log import first_received
 from tendara.sources.tables import Tables
-from tendara.streaming.emergencies import _earlier
 from tendara.streaming.source import log_stream
-from tendara.streaming.sinks import write_once
+from tendara.streaming.sinks import read_batches, write_batch
 
 STATE_COLUMNS = ["rfq_id", "status", "quote_count", "lowest_price", "awarded_response_id"]
 LOG_COLUMNS = ["request_id", "kind", "ts", "received_at", "actor_user_id", "body"]
@@ -30,41 +29,40 @@ LOG_COLUMNS = ["request_id", "kind", "ts", "received_at", "actor_user_id", "body
 def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness: str = "1 day") -> None:
     spark = batch.sparkSession
     prior_max = None
-    marks = _earlier(spark, f"{out}/marks", batch_id)
+    marks = read_batches(spark, f"{out}/marks", batch_id)
     if marks is not None:
         prior_max = marks.agg(F.max("max_ts")).first()[0]
     reqs = first_received(batch)
-    seen = _earlier(spark, f"{out}/seen", batch_id)
+    seen = read_batches(spark, f"{out}/seen", batch_id)
     if seen is not None:
         reqs = reqs.join(seen.select("request_id"), "request_id", "left_anti")
     # Used twice in this batch (seen ids, kept events); recomputing it is exact if a copy is lost.
     reqs = reqs.persist()
-    write_once(reqs.select("request_id"), f"{out}/seen/batch_id={batch_id}")
+    write_batch(reqs.select("request_id"), f"{out}/seen", batch_id)
     # Largest ts among rows received before each row: earlier batches, then this
     # batch in arrival order (a distributed prefix maximum).
     rows = max_before(batch.select(*LOG_COLUMNS), [F.col("received_at").asc(), F.col("request_id").asc()],
                       "ts", "_before")
     if prior_max is not None:
         rows = rows.withColumn("_before", F.greatest(F.col("_before"), F.lit(prior_max)))
-    write_once(rows.agg(F.max("ts").alias("max_ts")), f"{out}/marks/batch_id={batch_id}")
+    write_batch(rows.agg(F.max("ts").alias("max_ts")), f"{out}/marks", batch_id)
     kept = (reqs.filter(F.col("kind").isin("quote", "award"))
             .join(rows.groupBy("request_id", "received_at").agg(F.min("_before").alias("_before")),
                   ["request_id", "received_at"])
             .filter(F.col("_before").isNull() | (F.col("ts") >= F.col("_before") - F.expr(f"INTERVAL {lateness}")))
             .select(*LOG_COLUMNS))
     kept = kept.withColumn(BODY, parse_body("body")).withColumn("rfq_id", text("rfqId")).drop(BODY)
-    write_once(kept, f"{out}/events/batch_id={batch_id}")
+    write_batch(kept, f"{out}/events", batch_id)
     reqs.unpersist()
     # Read back what was just written, so the batch's lineage is not recomputed per use.
-    touched = (spark.read.parquet(f"{out}/events/batch_id={batch_id}").select("rfq_id")
-               .filter(F.col("rfq_id").isNotNull()).distinct())
-    events = spark.read.parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id)
+    events = read_batches(spark, f"{out}/events", batch_id + 1)
+    touched = events.filter((F.col("batch_id") == batch_id) & F.col("rfq_id").isNotNull()).select("rfq_id").distinct()
     events = events.join(touched, "rfq_id", "left_semi").select(*LOG_COLUMNS)
     # Only the touched RFQs can change; their state depends on their own rows only.
     sub = t.replace(change_requests=events,
                     rfqs=t.rfqs.join(touched.withColumnRenamed("rfq_id", "id"), "id", "left_semi"),
                     rfq_responses=t.rfq_responses.join(touched, "rfq_id", "left_semi"))
-    write_once(rfq_lifecycle_state(sub), f"{out}/state/batch_id={batch_id}")
+    write_batch(rfq_lifecycle_state(sub), f"{out}/state", batch_id)
 
 
 def run_rfq_state(spark: SparkSession, t: Tables, source: str, checkpoint: str, out: str) -> None:
@@ -78,7 +76,7 @@ def current_rfq_state(spark: SparkSession, t: Tables, out: str) -> DataFrame:
     """The latest state of every RFQ; RFQs no kept event touched keep their stored state."""
     empty = spark.createDataFrame([], t.change_requests.schema)
     base = rfq_lifecycle_state(t.replace(change_requests=empty))
-    updates = _earlier(spark, f"{out}/state", 1 << 62)
+    updates = read_batches(spark, f"{out}/state")
     if updates is None:
         return base
     latest = updates.groupBy("rfq_id").agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), "batch_id").alias("_s")).select(
