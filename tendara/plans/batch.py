@@ -3,7 +3,8 @@
 `apply_change_batch` runs every change job over the same log and returns the
 updated tables together with each distinct request's outcome: `applied` when
 its job accepted it, else `rejected` with the first failed request rule, or
-the job's own guard (for example a quote on a closed RFQ).
+the job's own guard (for example a quote on a closed RFQ). `commit_change_batch`
+writes them as one new version: all tables change, or none.
 """
 
 from __future__ import annotations
@@ -11,23 +12,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tendara.functions import rules
 from tendara.functions.body import present, text, truthy
 from tendara.operators.ownership import owner_company, owner_profile_ids
 from tendara.plans import changes, scoring
+from tendara.sources.commits import VersionedTables
 from tendara.sources.defaults import apply_defaults
+from tendara.sources.request_fields import typed_requests
 from tendara.sources.tables import Tables
 
 
+# Why a job refuses a request that its kind's rules accept.
+GUARDS = {
+    "user": "the email is in use",
+    "expert": "not signed in, and no email that is free with a full name",
+    "quote": "the sender has no company, or the RFQ isn't open",
+    "award": "the quote isn't on this RFQ, or the RFQ isn't the sender's",
+    "certification": "the sender has no supplier profile",
+    "project": "the sender isn't an admin, or the reference id is missing or in use",
+    "subscription": "not a plan on offer, or the sender has no company",
+    "cancellation": "not a subscription of the sender's company",
+    "verification": "the sender isn't an admin, or there is no such company",
+    "assignment": "the sender isn't an admin, or there is no such emergency or company",
+    "login": "the account isn't active",
+    "profile": "not signed in",
+    "score": "not signed in",
+    "view": "no page that counts views",
+}
+
+# Sent fields that new rows store as they are, besides those that their job's report shows.
+SENT_FIELDS = {
+    "user": {"phone": "phone"},
+    "rfq": {"quantity": "quantity", "delivery_location": "deliveryLocation"},
+    "emergency": {"requester_company": "requesterCompany", "plant_name": "plantName", "plant_city": "plantCity",
+                  "contact_whatsapp": "contactWhatsapp", "quantity": "quantity", "location": "location"},
+    "project": {"location": "location", "deadline": "deadline", "source_name": "sourceName", "source_url": "sourceUrl",
+                "notes": "notes"},
+    "certification": {},
+    "subscription": {},
+}
+# Of these, the site stores an empty text as NULL.
+EMPTY_AS_NULL = ("phone", "contactWhatsapp", "quantity", "location")
+
+
+def _with_sent(t: Tables, kind: str, new: DataFrame) -> DataFrame:
+    """Rows made by requests of a kind, with the other fields that were sent and the request's ts."""
+    def value(name: str) -> F.Column:
+        null_if_empty = name in EMPTY_AS_NULL and kind in ("user", "emergency")
+        return changes.null_unless_truthy(text(name), name) if null_if_empty else text(name)
+
+    sent = t.requests(kind).select("request_id", "ts", *[value(name).alias(column) for column, name in SENT_FIELDS[kind].items()])
+    return new.join(sent, "request_id")
+
+
+def account_claims(t: Tables) -> DataFrame:
+    """request_id of every sign-up or expert application that opens an account: the first one with its email."""
+    signups = t.requests("user").filter(rules.accepted(rules.rules_for("user"))).select(
+        F.lower(text("email")).alias("email"), "ts", "request_id")
+    experts = changes.expert_submissions(t).filter(F.col("actor_user_id").isNull() & F.col("_account")).select(
+        F.col("_email").alias("email"), "ts", "request_id")
+    fresh = signups.unionByName(experts).join(t.users.select("email"), "email", "left_anti")
+    return changes.first_in_order(fresh, "email", ["request_id"]).select("request_id")
+
+
+def _signups(t: Tables) -> DataFrame:
+    """Sign-ups that open an account, with all fields sent."""
+    return t.shared("signups", lambda: _with_sent(t, "user", changes.register_users(t).join(account_claims(t), "request_id", "left_semi")))
+
+
+def _new_experts(t: Tables) -> DataFrame:
+    """Applications that open an expert's account."""
+    anonymous = changes.expert_submissions(t).filter(F.col("actor_user_id").isNull() & F.col("_account"))
+    return anonymous.join(account_claims(t), "request_id", "left_semi")
+
+
 def applied_requests(t: Tables) -> DataFrame:
     """request_id of every request some change job accepted."""
     parts = [
-        changes.register_users(t).select("request_id"),
-        changes.create_rfqs(t).select("request_id"),
+        _signups(t).select("request_id"), _new_experts(t).select("request_id"),
+        t.requests("lead").filter(rules.accepted(rules.rules_for("lead"))).select("request_id"),
+        scoring.accepted_rfq_requests(t).select("request_id"),
         changes.submit_quotes(t).select("request_id"),
         changes.accepted_awards(t).select("request_id"),
         changes.add_certifications(t).select("request_id"),
         changes.register_manufacturers(t).select("request_id"),
-        changes.create_emergencies(t).select("request_id"),
+        scoring.accepted_emergency_requests(t).select("request_id"),
         changes.add_projects(t).select("request_id"),
         changes.create_subscriptions(t).select("request_id"),
         changes.route_feedback(t).select("request_id"),
@@ -50,8 +119,7 @@ def applied_requests(t: Tables) -> DataFrame:
     parts.append(t.requests("cancellation").join(
         owned, (text("id") == F.col("_sub")) & (F.col("actor_user_id") == F.col("_owner")), "left_semi")
         .select("request_id"))
-    expert = t.requests("expert").filter(scoring.rules.accepted(scoring.rules.rules_for("expert")))
-    parts.append(expert.filter(F.col("actor_user_id").isNotNull()).select("request_id"))
+    parts.append(changes.expert_submissions(t).filter(F.col("actor_user_id").isNotNull()).select("request_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -61,13 +129,14 @@ def applied_requests(t: Tables) -> DataFrame:
 def change_outcomes(t: Tables) -> DataFrame:
     """Outcome of every distinct logged request: applied or rejected, with a reason."""
     validated = scoring.validate_requests(t)
+    guard = F.try_element_at(F.create_map(*[F.lit(x) for pair in GUARDS.items() for x in pair]), F.col("kind"))
     applied = applied_requests(t).withColumn("_applied", F.lit(True))
     known = t.first_requests().select("request_id")
     return (known.join(validated, "request_id", "left").join(applied, "request_id", "left").select(
         "request_id", "kind",
         F.when(F.col("_applied"), F.lit("applied")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(F.col("_applied"), F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col("reason"), F.lit("refused by its job's guard"))).alias("reason")))
+        .otherwise(F.coalesce(F.col("reason"), guard, F.lit("unknown kind"))).alias("reason")))
 
 
 def apply_change_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -79,6 +148,8 @@ def apply_change_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
     notification outbox, reviews, expert profiles and the score log.
     """
     t = t.ingested()
+    # Small tables that many of the plans below need.
+    t = t.with_shared(targets=actor_companies(t), signups=_signups(t))
     t = t.with_batch_owners(batch_owners(t))
     tables = {
         "users": updated_users(t), "companies": updated_companies(t),
@@ -87,11 +158,18 @@ def apply_change_batch(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
         "rfq_responses": updated_rfq_responses(t), "emergency_rfqs": updated_emergency_rfqs(t),
         "projects": updated_projects(t), "subscriptions": updated_subscriptions(t),
         "notifications": scoring.build_notifications(t), "reviews": changes.published_reviews(t),
-        "expert_profiles": changes.upsert_experts(t), "iktva_calculations": changes.score_log(t),
+        "expert_profiles": updated_expert_profiles(t), "iktva_calculations": changes.score_log(t),
+        "leads": typed_requests(t.requests("lead").filter(rules.accepted(rules.rules_for("lead"))), "lead"),
     }
     return tables, change_outcomes(t)
 
 
+def commit_change_batch(t: Tables, store: VersionedTables) -> int:
+    """Apply the log and write all updated tables and `request_outcomes` as the store's next version."""
+    tables, outcomes = apply_change_batch(t)
+    return store.commit({**tables, "request_outcomes": outcomes})
+
+
 # ---------------------------------------------------------------- updated tables
 
 def new_id(table: str, key: str = "request_id") -> F.Column:
@@ -128,16 +206,29 @@ def _apply_writes(base: DataFrame, key_col: str, last: DataFrame, fields: dict[s
 
 
 def updated_users(t: Tables) -> DataFrame:
-    """Users with new login times, plus accounts from accepted sign-ups."""
-    signups = changes.register_users(t).join(t.requests("user").select("request_id", "ts"), "request_id")
-    new = signups.select(new_id("users").alias("id"), "email", "full_name", "role",
-                         F.lit(True).alias("is_active"), F.lit(False).alias("email_verified"),
-                         F.col("ts").alias("created_at"), F.col("ts").alias("updated_at"))
-    return appended(changes.users_with_logins(t), new, "users")
+    """Users with new login times, plus accounts from accepted sign-ups and expert applications."""
+    experts = _new_experts(t).select("request_id", F.col("_email").alias("email"), "full_name", "phone", F.lit("expert").alias("role"), "ts")
+    new = _signups(t).select("request_id", "email", "full_name", "phone", "role", "ts").unionByName(experts)
+    return appended(changes.users_with_logins(t), new.withColumn("id", new_id("users")), "users")
+
+
+def updated_expert_profiles(t: Tables) -> DataFrame:
+    """Expert profiles overwritten by their users' last submission, and new, unverified ones."""
+    fields = changes.EXPERT_FIELDS
+    signed = changes.expert_submissions(t).filter(F.col("actor_user_id").isNotNull()).withColumn("user_id", F.col("actor_user_id"))
+    sent = signed.unionByName(_new_experts(t).withColumn("user_id", new_id("users")))
+    order = F.struct("ts", "request_id")
+    last = sent.groupBy("user_id").agg(F.max_by(F.struct("ts", *fields), order).alias("_last"), F.min("ts").alias("ts"))
+    both = t.expert_profiles.join(last.drop("ts"), "user_id", "left")
+    stored = both.select(*[F.when(F.col("_last").isNotNull(), F.col(f"_last.{'ts' if c == 'updated_at' else c}")).otherwise(F.col(c)).alias(c)
+                           if c in (*fields, "updated_at") else F.col(c) for c in t.expert_profiles.columns])
+    new = last.join(t.expert_profiles.select("user_id"), "user_id", "left_anti").select(
+        new_id("expert_profiles", "user_id").alias("id"), "user_id", "ts", F.col("_last.ts").alias("updated_at"), *[F.col(f"_last.{c}").alias(c) for c in fields])
+    return appended(stored, new, "expert_profiles")
 
 
 def _accepted_manufacturers(t: Tables) -> DataFrame:
-    return t.requests("manufacturer").filter(scoring.rules.accepted(scoring.rules.rules_for("manufacturer")))
+    return t.requests("manufacturer").filter(rules.accepted(rules.rules_for("manufacturer")))
 
 
 def actor_companies(t: Tables) -> DataFrame:
@@ -170,10 +261,14 @@ def actor_companies(t: Tables) -> DataFrame:
             .unionByName(created).unionByName(anonymous))
 
 
+def _targets(t: Tables) -> DataFrame:
+    return t.shared("targets", lambda: actor_companies(t))
+
+
 def batch_owners(t: Tables) -> DataFrame:
     """Owners of the companies (with their new P1 profiles) that signed-in actors'
     profile or manufacturer requests create, from the creating request on."""
-    creating = actor_companies(t).filter("creates").join(
+    creating = _targets(t).filter("creates").join(
         t.requests("profile").select("request_id", "ts", "actor_user_id")
         .unionByName(_accepted_manufacturers(t).select("request_id", "ts", "actor_user_id")), "request_id")
     return creating.filter(F.col("actor_user_id").isNotNull()).select(
@@ -186,8 +281,8 @@ def _company_writes(t: Tables, targets: DataFrame) -> DataFrame:
     """Field writes to companies: (company_id, field, value, ts, request_id)."""
     profile = t.requests("profile").join(targets, "request_id")
     writes = None
-    for col, name in {"name_en": "companyName", "city": "city", "website": "website",
-                      "cr_number": "crNumber"}.items():
+    for col, name in {"name_en": "companyName", "city": "city", "region": "region", "address": "address", "website": "website",
+                      "cr_number": "crNumber", "vat_number": "vatNumber"}.items():
         w = profile.filter(present(name)).select("company_id", F.lit(col).alias("field"),
                                                  text(name).alias("value"), "ts", "request_id")
         writes = w if writes is None else writes.unionByName(w)
@@ -205,22 +300,27 @@ def _company_writes(t: Tables, targets: DataFrame) -> DataFrame:
               .select("company_id", F.lit("iktva_score").alias("field"),
                       F.round(F.col("score").cast("decimal(20,10)"), 2).try_cast("decimal(5,2)").cast("string")
                       .alias("value"), "ts", "request_id"))
-    return writes.unionByName(declared).unionByName(scores)
+    writes = writes.unionByName(declared).unionByName(scores)
+    return writes.unionByName(_update_times(profile)).unionByName(_update_times(makers)).unionByName(_update_times(scores))
+
+
+def _update_times(requests: DataFrame) -> DataFrame:
+    """The time of each request as a write to its company's updated_at."""
+    return requests.select("company_id", F.lit("updated_at").alias("field"), F.col("ts").cast("string").alias("value"), "ts", "request_id")
 
 
-COMPANY_FIELDS = ["name_en", "city", "website", "cr_number", "iktva_score"]
+COMPANY_FIELDS = ["name_en", "city", "region", "address", "website", "cr_number", "vat_number", "iktva_score", "updated_at"]
 
 
 def updated_companies(t: Tables) -> DataFrame:
     """Companies after sign-ups, profile edits and manufacturer registrations
     (new companies; last writer per field across all kinds), scores,
     declared scores and verifications."""
-    targets = actor_companies(t)
+    targets = _targets(t)
     last = _last_writes(_company_writes(t, targets), "company_id", COMPANY_FIELDS)
     verified = changes.verify_companies(t).select(F.col("company_id").alias("id"), F.col("verified_at").alias("_va"),
                                                   F.col("verified_by").alias("_vb"))
-    signups = changes.register_users(t).filter(F.col("company_name").isNotNull()).join(
-        t.requests("user").select("request_id", "ts"), "request_id")
+    signups = _signups(t).filter(F.col("company_name").isNotNull())
     from_signups = signups.select(new_id("companies").alias("id"), new_id("users").alias("owner_user_id"),
                                   F.col("role").alias("type"), F.col("company_name").alias("name_en"), "ts")
     creating = targets.filter("creates").join(
@@ -228,8 +328,7 @@ def updated_companies(t: Tables) -> DataFrame:
         .unionByName(_accepted_manufacturers(t).select("request_id", "ts", "actor_user_id")), "request_id")
     from_requests = creating.select(F.col("company_id").alias("id"), F.col("actor_user_id").alias("owner_user_id"),
                                     F.lit("supplier").alias("type"), F.col("_name").alias("name_en"), "ts")
-    new = from_signups.unionByName(from_requests).withColumn("created_at", F.col("ts")).withColumn(
-        "updated_at", F.col("ts"))
+    new = from_signups.unionByName(from_requests)
     companies = appended(t.companies, new, "companies")
     companies = _apply_writes(companies, "id", last, {f: f for f in COMPANY_FIELDS})
     return (companies.join(verified, "id", "left")
@@ -239,7 +338,8 @@ def updated_companies(t: Tables) -> DataFrame:
             .select(*t.companies.columns))
 
 
-PROFILE_FIELDS = ["founding_year", "description_en", "emergency_capable", "profile_score", "profile_complete"]
+PROFILE_FIELDS = ["founding_year", "employee_count", "annual_revenue_sar", "emergency_response_hr", "description_en", "description_ar",
+                  "emergency_capable", "profile_score", "profile_complete", "updated_at"]
 
 
 def _profile_of_company(t: Tables, targets: DataFrame) -> DataFrame:
@@ -257,15 +357,17 @@ def updated_supplier_profiles(t: Tables) -> DataFrame:
     """Profiles patched by profile edits and manufacturer registrations (last
     writer per field), with view counters, and P1 profiles for companies that
     had none (new sign-up suppliers included)."""
-    targets = actor_companies(t)
+    targets = _targets(t)
     profile = t.requests("profile").join(targets, "request_id")
     makers = _accepted_manufacturers(t).join(targets, "request_id")
     writes = [
-        profile.filter(present("foundingYear")).select("company_id", F.lit("founding_year").alias("field"),
-                                                      changes.number("foundingYear", "int").cast("string").alias("value"),
-                                                      "ts", "request_id"),
-        profile.filter(present("descriptionEn")).select("company_id", F.lit("description_en").alias("field"),
-                                                       text("descriptionEn").alias("value"), "ts", "request_id"),
+        *[profile.filter(present(name)).select("company_id", F.lit(col).alias("field"), value.cast("string").alias("value"), "ts", "request_id")
+          for col, name, value in (
+              ("founding_year", "foundingYear", changes.number("foundingYear", "int")), ("employee_count", "employeeCount", text("employeeCount")),
+              ("annual_revenue_sar", "annualRevenue", text("annualRevenue")),
+              ("emergency_response_hr", "emergencyResponseHr", changes.number("emergencyResponseHr", "int")),
+              ("description_en", "descriptionEn", text("descriptionEn")), ("description_ar", "descriptionAr", text("descriptionAr")))],
+        _update_times(profile), _update_times(makers),
         profile.filter(present("emergencyCapable")).select("company_id", F.lit("emergency_capable").alias("field"),
                                                           truthy("emergencyCapable").cast("string").alias("value"),
                                                           "ts", "request_id"),
@@ -302,13 +404,14 @@ def updated_supplier_profiles(t: Tables) -> DataFrame:
     new_profiles = (fresh_company.join(created_at, "company_id").join(later_views, "company_id", "left")
                     .select(F.col("profile_id").alias("id"), "company_id", F.lit("P1").alias("priority_tier"), "ts",
                             F.coalesce("views_count", F.lit(0)).alias("views_count")))
-    signups = changes.register_users(t).filter(F.col("has_profile")).join(
-        t.requests("user").select("request_id", "ts"), "request_id")
+    signups = _signups(t).filter(F.col("has_profile"))
     from_signups = signups.select(new_id("supplier_profiles").alias("id"), new_id("companies").alias("company_id"),
                                   F.lit("P1").alias("priority_tier"), "ts", F.lit(0).alias("views_count"))
     profiles = appended(t.supplier_profiles, new_profiles.unionByName(from_signups), "supplier_profiles")
     profiles = _apply_writes(profiles, "company_id", last, {f: f for f in PROFILE_FIELDS})
+    last_view = changes.view_events(t).filter(F.col("target_kind") != "project").groupBy(F.col("target_id").alias("company_id")).agg(F.max("ts").alias("_viewed"))
     return (profiles.join(views, "id", "left").withColumn("views_count", F.coalesce("_views", "views_count"))
+            .join(last_view, "company_id", "left").withColumn("updated_at", F.greatest("updated_at", "_viewed"))
             .select(*t.supplier_profiles.columns))
 
 
@@ -316,7 +419,7 @@ def updated_supplier_pillars(t: Tables) -> DataFrame:
     """Pillars after profile edits (a non-empty list replaces the set) and
     manufacturer registrations after the last replacement (a new pillar is
     added as primary, an existing one takes the new sub-categories)."""
-    targets = actor_companies(t)
+    targets = _targets(t)
     mapping = _profile_of_company(t, targets).select("company_id", "profile_id")
     order = F.struct("ts", "request_id")
     lists = (t.requests("profile").join(targets, "request_id").join(mapping, "company_id")
@@ -324,8 +427,8 @@ def updated_supplier_pillars(t: Tables) -> DataFrame:
              .filter(F.size("_list") > 0))
     last_list = lists.groupBy("profile_id").agg(F.max_by("_list", order).alias("_list"),
                                                 F.max(order).alias("_replaced_at"))
-    replaced = last_list.select("profile_id", F.explode("_list").alias("_e")).select(
-        "profile_id", F.try_variant_get("_e", "$.pillar", "string").alias("pillar"),
+    replaced = last_list.select("profile_id", "_replaced_at.ts", F.explode("_list").alias("_e")).select(
+        "profile_id", F.col("ts").alias("created_at"), F.try_variant_get("_e", "$.pillar", "string").alias("pillar"),
         changes.value_truthy(F.variant_get("_e", "$.isPrimary", "variant")).alias("is_primary"),
         F.coalesce(F.when(F.schema_of_variant(F.variant_get("_e", "$.categories", "variant")).startswith("ARRAY"),
                           F.try_variant_get("_e", "$.categories", "array<string>")),
@@ -354,14 +457,15 @@ def updated_supplier_pillars(t: Tables) -> DataFrame:
         F.coalesce("_subs", "sub_categories").alias("sub_categories"), "iktva_score",
         F.when(F.col("_in_base").isNull(), F.lit(True)).otherwise(F.col("is_primary")).alias("is_primary"),
         F.coalesce("created_at", "_added_at").alias("created_at"))
-    return apply_defaults(out, "supplier_pillars").select(*t.supplier_pillars.columns)
+    # Every column is there, so no default is taken.
+    return apply_defaults(out, "supplier_pillars", as_of=F.col("created_at")).select(*t.supplier_pillars.columns)
 
 
 def updated_supplier_certifications(t: Tables) -> DataFrame:
     """Certifications with the owners' submitted ones and the standards listed
     by manufacturer registrations appended, unverified."""
-    new = changes.add_certifications(t).withColumn("id", new_id("supplier_certifications"))
-    targets = actor_companies(t)
+    new = _with_sent(t, "certification", changes.add_certifications(t)).withColumn("id", new_id("supplier_certifications"))
+    targets = _targets(t)
     mapping = _profile_of_company(t, targets).select("company_id", "profile_id")
     listed = (_accepted_manufacturers(t).join(targets, "request_id").join(mapping, "company_id")
               .select("request_id", "ts", "profile_id", F.posexplode(changes.list_or_empty("certifications"))
@@ -369,7 +473,7 @@ def updated_supplier_certifications(t: Tables) -> DataFrame:
               .filter(F.col("standard").isNotNull() & (F.col("standard") != ""))
               .select(F.sha2(F.concat_ws("|", F.lit("supplier_certifications"), "request_id", F.col("_pos").cast("string")),
                              256).substr(1, 32).alias("id"), F.col("profile_id").alias("supplier_id"), "standard",
-                      F.lit(False).alias("verified"), F.col("ts").alias("created_at")))
+                      F.lit(False).alias("verified"), "ts"))
     return appended(appended(t.supplier_certifications, new, "supplier_certifications"), listed,
                     "supplier_certifications")
 
@@ -378,8 +482,11 @@ def updated_rfqs(t: Tables) -> DataFrame:
     """RFQs with new requests, raised response counters and awarded statuses."""
     awarded = changes.award_rfqs(t).select(F.col("rfq_id").alias("id"), F.col("rfq_status").alias("_awarded")).distinct()
     rfqs = (changes.rfqs_with_quote_counts(t).join(awarded, "id", "left")
-            .withColumn("status", F.coalesce("_awarded", "status")).select(*t.rfqs.columns))
-    new = changes.create_rfqs(t).withColumn("id", new_id("rfqs")).withColumn("updated_at", F.col("created_at"))
+            .withColumn("status", F.coalesce("_awarded", "status")))
+    touched = (changes.submit_quotes(t).select("rfq_id", F.col("submitted_at").alias("ts"))
+               .unionByName(changes.accepted_awards(t).select("rfq_id", "ts")).groupBy(F.col("rfq_id").alias("id")).agg(F.max("ts").alias("_touched")))
+    rfqs = rfqs.join(touched, "id", "left").withColumn("updated_at", F.greatest("updated_at", "_touched")).select(*t.rfqs.columns)
+    new = _with_sent(t, "rfq", changes.create_rfqs(t)).withColumn("id", new_id("rfqs"))
     return appended(rfqs, new, "rfqs")
 
 
@@ -394,7 +501,7 @@ def updated_rfq_responses(t: Tables) -> DataFrame:
     quotes = (t.rfq_responses.join(statuses, "id", "left").withColumn("status", F.coalesce("_s", "status"))
               .select(*t.rfq_responses.columns))
     awarded = awards.select("rfq_id").distinct().withColumn("_awarded", F.lit(True))
-    new = (changes.submit_quotes(t).withColumn("id", new_id("rfq_responses")).join(awarded, "rfq_id", "left")
+    new = (changes.submit_quotes(t).withColumn("ts", F.col("submitted_at")).withColumn("id", new_id("rfq_responses")).join(awarded, "rfq_id", "left")
            .withColumn("status", F.when(F.col("_awarded"), F.lit("rejected")).otherwise(F.col("status")))
            .drop("_awarded"))
     return appended(quotes, new, "rfq_responses")
@@ -410,7 +517,7 @@ def updated_emergency_rfqs(t: Tables) -> DataFrame:
             .withColumn("assigned_supplier_id", F.when(F.col("_a"), F.col("_sup")).otherwise(F.col("assigned_supplier_id")))
             .withColumn("assigned_at", F.when(F.col("_a"), F.col("_at")).otherwise(F.col("assigned_at")))
             .select(*t.emergency_rfqs.columns))
-    new = changes.create_emergencies(t).withColumn("id", new_id("emergency_rfqs"))
+    new = _with_sent(t, "emergency", changes.create_emergencies(t)).withColumn("id", new_id("emergency_rfqs"))
     return appended(rows, new, "emergency_rfqs")
 
 
@@ -420,7 +527,7 @@ def updated_projects(t: Tables) -> DataFrame:
         F.col("row_id").alias("id"), F.col("views_count").alias("_views"))
     rows = (t.projects.join(views, "id", "left").withColumn("views_count", F.coalesce("_views", "views_count"))
             .select(*t.projects.columns))
-    new = changes.add_projects(t).withColumn("id", new_id("projects"))
+    new = _with_sent(t, "project", changes.add_projects(t)).withColumn("id", new_id("projects"))
     return appended(rows, new, "projects")
 
 
@@ -430,9 +537,7 @@ def updated_subscriptions(t: Tables) -> DataFrame:
                                                        F.col("cancelled_at").alias("_c"))
     rows = (t.subscriptions.join(cancelled, "id", "left")
             .withColumn("status", F.when(F.col("_c").isNotNull(), F.lit("cancelled")).otherwise(F.col("status")))
-            .withColumn("cancelled_at", F.coalesce("_c", "cancelled_at")).select(*t.subscriptions.columns))
+            .withColumn("cancelled_at", F.coalesce("_c", "cancelled_at")).withColumn("updated_at", F.greatest("updated_at", "_c")).select(*t.subscriptions.columns))
     plans = t.subscription_plans.select(F.col("slug").alias("plan_slug"), F.col("id").alias("plan_id"))
-    new = (changes.create_subscriptions(t).join(plans, "plan_slug").withColumn("id", new_id("subscriptions"))
-           .withColumn("started_at", F.col("current_period_start"))
-           .withColumn("created_at", F.col("current_period_start")))
+    new = _with_sent(t, "subscription", changes.create_subscriptions(t).join(plans, "plan_slug")).withColumn("id", new_id("subscriptions"))
     return appended(rows, new, "subscriptions")

@@ -229,9 +229,13 @@ def register_manufacturers(t: Tables) -> DataFrame:
     return rows.select("request_id", "company_id", "pillar", "sub_categories", new_company.alias("new_company"))
 
 
-def upsert_experts(t: Tables) -> DataFrame:
-    """Expert profiles after the submissions: one row per user (or created user)
-    from their last accepted submission; verification is not granted here."""
+# Stored fields of an expert submission; the expert report leaves the last three out.
+EXPERT_FIELDS = ["title", "specializations", "years_experience", "certifications", "aramco_badge", "sabic_badge",
+                 "available", "day_rate_sar", "location_city", "bio_en", "cv_url", "linkedin_url", "bio_ar"]
+
+
+def expert_submissions(t: Tables) -> DataFrame:
+    """Valid expert submissions with EXPERT_FIELDS, the lower-cased email, and whether they can open an account."""
     reqs = t.requests("expert").filter(rules.accepted(rules.rules_for("expert")))
     fields = [
         text("title").alias("title"), string_list("specializations").alias("specializations"),
@@ -241,11 +245,17 @@ def upsert_experts(t: Tables) -> DataFrame:
         F.when(present("sabicBadge"), truthy("sabicBadge")).otherwise(F.lit(False)).alias("sabic_badge"),
         F.when(present("available"), truthy("available")).otherwise(F.lit(True)).alias("available"),
         null_unless_truthy(number("dayRateSar", "decimal(10,2)"), "dayRateSar").alias("day_rate_sar"),
-        text("locationCity").alias("location_city"), text("bioEn").alias("bio_en")]
-    names = ["title", "specializations", "years_experience", "certifications", "aramco_badge", "sabic_badge",
-             "available", "day_rate_sar", "location_city", "bio_en"]
-    rows = reqs.select("request_id", "ts", "actor_user_id", F.lower(text("email")).alias("_email"),
-                       (truthy("email") & truthy("fullName")).alias("_account"), *fields)
+        text("locationCity").alias("location_city"), text("bioEn").alias("bio_en"), text("cvUrl").alias("cv_url"),
+        text("linkedinUrl").alias("linkedin_url"), text("bioAr").alias("bio_ar")]
+    return reqs.select("request_id", "ts", "actor_user_id", F.lower(text("email")).alias("_email"),
+                       (truthy("email") & truthy("fullName")).alias("_account"), text("fullName").alias("full_name"),
+                       null_unless_truthy(text("phone"), "phone").alias("phone"), *fields)
+
+
+def upsert_experts(t: Tables) -> DataFrame:
+    """Expert profiles after the submissions: one row per user (or created user)
+    from their last accepted submission; verification is not granted here."""
+    rows, names = expert_submissions(t), EXPERT_FIELDS[:-3]
     signed = last_per_key(rows.filter(F.col("actor_user_id").isNotNull()), "actor_user_id", names).withColumn(
         "user_id", F.col("actor_user_id"))
     anonymous = (rows.filter(F.col("actor_user_id").isNull() & F.col("_account"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tendara.plans import accounts, batch, changes, integrity, policies, rfq, scoring, search
 from tendara.sources import change_log
 from tendara.sources import tables as table_source
+from tendara.sources.commits import VersionedTables
 from tendara.sources.tables import Tables
 from tendara.streaming import emergencies, rfq_state, source, views
 
@@ -329,6 +330,7 @@ def export_supplier_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every request when the whole log is applied as one batch."""
-    _, outcomes = batch.apply_change_batch(Tables(spark, root))
-    return outcomes
+    """Applies the whole log as one batch and writes all updated tables; the outcome of every request, read back."""
+    store = VersionedTables(spark, source.scratch_folder(spark, "change-batch"))
+    batch.commit_change_batch(Tables(spark, root), store)
+    return store.read()["request_outcomes"]

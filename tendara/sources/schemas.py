@@ -73,11 +73,23 @@ TABLE_DDL: dict[str, str] = {
         "id STRING, user_id STRING, title STRING, specializations ARRAY<STRING>, "
         "years_experience INT, certifications ARRAY<STRING>, aramco_badge BOOLEAN, "
         "sabic_badge BOOLEAN, available BOOLEAN, day_rate_sar DECIMAL(10,2), "
-        "location_city STRING, bio_en STRING, verified BOOLEAN, views_count INT"),
+        "location_city STRING, cv_url STRING, linkedin_url STRING, bio_en STRING, bio_ar STRING, "
+        "verified BOOLEAN, views_count INT, created_at TIMESTAMP, updated_at TIMESTAMP"),
+    "billing_ledger": (
+        "id STRING, entry STRING, company_id STRING, status STRING, amount_sar DECIMAL(10,2), "
+        "created_at TIMESTAMP, subscription_id STRING, invoice_number STRING, zatca_status STRING, "
+        "issue_date DATE, supply_date DATE, due_date DATE, subtotal_sar DECIMAL(10,2), "
+        "vat_amount_sar DECIMAL(10,2), line_items STRING, invoice_id STRING, currency STRING, "
+        "payment_method STRING, paid_at TIMESTAMP, refunded_at TIMESTAMP, refund_reason STRING"),
+    "supplier_outreach": (
+        "no BIGINT, country STRING, priority_tier STRING, pillar STRING, company_name STRING, "
+        "specialization STRING, city_region STRING, certifications STRING, reference_source STRING, "
+        "website STRING, contact_status STRING, notes STRING"),
 }
 
-# The marketplace tables in load order. Expert profiles are a directory of their own, read only by its search.
-TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_DDL if name != "expert_profiles")
+# The marketplace tables in load order, without the directories and ledgers that single jobs read.
+TABLE_NAMES: tuple[str, ...] = tuple(
+    name for name in TABLE_DDL if name not in ("expert_profiles", "billing_ledger", "supplier_outreach"))
 
 # The site's enumerated domains, as its schema's CHECK constraints list them.
 USER_ROLES = ("buyer", "supplier", "expert", "investor", "admin")
@@ -114,6 +126,8 @@ TABLE_DEFAULTS: dict[str, dict[str, object]] = {
     "subscriptions": {"status": "active", "started_at": "now", "created_at": "now", "updated_at": "now"},
     "rfqs": {"standards_required": [], "attachments": [], "status": "open", "responses_count": 0,
              "created_at": "now", "updated_at": "now"},
+    "expert_profiles": {"specializations": [], "certifications": [], "aramco_badge": False, "sabic_badge": False,
+                        "available": True, "verified": False, "views_count": 0, "created_at": "now", "updated_at": "now"},
     "rfq_responses": {"attachments": [], "status": "submitted", "submitted_at": "now"},
     "emergency_rfqs": {"plant_down": False, "status": "new", "created_at": "now"},
     "projects": {"status": "Open", "tags": [], "is_published": True, "views_count": 0, "created_at": "now",

@@ -8,6 +8,7 @@ another type fails the job before any row is read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
         self._requests: DataFrame | None = read_requests(spark, request_store) if request_store else None
         self.batch_owners: DataFrame | None = None
+        self._shared: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:
@@ -88,8 +90,21 @@ class Tables:
         other._frames = {**self._frames, **frames}
         other._requests = None if "change_requests" in frames else self._requests
         other.batch_owners = self.batch_owners
+        other._shared = {} if frames else self._shared
         return other
 
+    def with_shared(self, **frames: DataFrame) -> "Tables":
+        """A bundle with intermediate results that several plans use, each computed once and
+        checkpointed to the session's checkpoint folder. They hold for these tables only."""
+        checkpoint_dir(self.spark)
+        other = self.replace()
+        other._shared = {**self._shared, **{name: df.checkpoint() for name, df in frames.items()}}
+        return other
+
+    def shared(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The shared result `name` if there is one, else a plan for it."""
+        return self._shared[name] if name in self._shared else make()
+
     def with_batch_owners(self, owners: DataFrame) -> "Tables":
         """A bundle where companies (and their profiles) created by requests of the
         same batch count as owned from their creating request on. `owners`:
