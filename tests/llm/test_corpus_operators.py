@@ -202,3 +202,23 @@ def test_licence_notices(spark, texts):
     docs = spark.createDataFrame(texts + [(200, f"some text\n{notice}\nmore", "x"), (201, "Licensed under the Apache License, Version 2.0.", "x")], DOCS)
     found = {(r.doc_id, r.paragraph, r.family) for r in licences.licence_notices(docs).collect() if r.family != "unknown"}
     assert found == {(200, 1, "mit"), (201, 0, "apache")}
+
+
+def test_a_long_benchmark_item(spark):
+    rng = random.Random(8)
+    item = sentence(rng, 100_000).split(" ")
+    docs = [(1, " ".join(item[70_000:70_040]), "x"), (2, sentence(rng, 60), "x")]
+    found = decontamination.leaked_passages(spark.createDataFrame(docs, DOCS), spark.createDataFrame([("long", " ".join(item))], "item_id string, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, "long")]
+
+
+def test_filters_leave_a_tables_own_columns_alone(spark):
+    rng = random.Random(9)
+    passage = sentence(rng, 60)
+    names = ["text_key", "_text_key", "cuts", "_cuts", "cut_id", "cut_key", "kept", "kept_id", "_id", "_key"]
+    rows = [(i, f"{sentence(rng, 50)} {passage} {sentence(rng, 50)}", *[f"{n}{i}" for n in names]) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([("b", sentence(rng, 30))], "item_id string, text string")
+    for kept in (jaccard_join.keep_one_of_each(docs), substring_dedup.drop_repeats(docs), decontamination.drop_contaminated(docs, benchmark)):
+        assert kept.columns == docs.columns
+        assert sorted((r.doc_id, *r[2:]) for r in kept.collect()) == [(r[0], *r[2:]) for r in rows]
