@@ -136,7 +136,7 @@ def _measured(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspac
     full = texts.mapInArrow(members, "k long, members array<long>")
     both = (likely.join(full.select(F.col("k").alias("k_a"), F.col("members").alias("m_a")), "k_a")
             .join(full.select(F.col("k").alias("k_b"), F.col("members").alias("m_b")), "k_b"))
-    difference = F.concat(F.array_except("m_a", "m_b"), F.array_except("m_b", "m_a"))
+    difference = F.concat(F.array_sort(F.array_except("m_b", "m_a")), F.array_sort(F.array_except("m_a", "m_b")))
     union = (F.size("m_a") + F.size("m_b") + F.size("difference")) / 2
     exact = both.withColumn("difference", difference).select("a", "b", "difference", (100 * (union - F.size("difference")) >= PERCENT * union).alias("linked"))
     return measured, work.save(exact, f"{name}-exact")
@@ -147,32 +147,31 @@ def _by_difference(near: DataFrame, groups: DataFrame, work: Workspace, step: st
 
     Only for pairs of which one isn't in the common set's group: such sets are so far from it that
     their difference must share members with any set they link to. These stand near the start of
-    both, the rarest first, so only starts meet. In the step "some", a set meets a few for each member.
+    both, so only starts meet. Members that the common set lacks come first, as few others have them.
+    In the step "some", a set meets a few others for each member.
     """
     led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
     near = near.join(groups, "id", "left").join(led, "lead", "left").select(
         "lead", "id", "n", "difference", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led"))
     near = work.save(near.join(near.filter("group != led").select("lead").distinct(), "lead", "left_semi"), f"{step}-near")
-    members = near.select("lead", "id", F.explode("difference").alias("member"))
-    ranked = members.join(members.groupBy("lead", "member").agg(F.count("*").alias("often")).filter("often > 1"), ["lead", "member"])
-    # Members that no other set has come first; they meet nothing, so only their number counts.
-    shared = ranked.groupBy("lead", "id").agg(F.array_sort(F.collect_list(F.struct("often", "member"))).alias("shared"))
-    starts = near.join(shared, ["lead", "id"]).select("lead", "id", "n", "group", "led", F.size("difference").alias("far"), F.size("shared").alias("size"), F.posexplode("shared").alias("at", "x"))
-    starts = work.save(starts.select("lead", "id", "n", "group", "led", "far", (F.col("size") - F.col("at")).alias("left"), F.col("x.member").alias("member"))
-                       .filter((F.col("left") >= 4 * F.col("far") / 9 - 0.5) | (F.col("group") != F.col("led"))), f"{step}-starts")
-    needed = (F.col("x.far") + F.col("y.far") - _most_apart(F.col("x.n"), F.col("y.n"))) / 2
+    size = F.size("difference")
+    starts = near.select("lead", "id", "n", "group", "led", size.alias("far"), F.posexplode("difference").alias("at", "member")).withColumn("left", F.col("far") - F.col("at"))
+    # Any partner has at least so many of its members left at the first one that both have.
     partners = starts.filter(F.col("left") >= 4 * F.col("far") / 9 - 0.5)
     if step == "some":  # those nearest to the common set, which link to most others
         partners = partners.groupBy("lead", "member", F.pmod(F.xxhash64("id"), F.lit(FIRST_PARTNERS)).alias("part")).agg(
             F.min(F.struct("far", "id", "n", "left", "group")).alias("y")).select("lead", "member", "y.*")
-    pairs = (starts.filter("group != led").alias("x").join(partners.alias("y"), ["lead", "member"])
+    needed = (F.col("x.far") + F.col("y.far") - _most_apart(F.col("x.n"), F.col("y.n"))) / 2
+    pairs = (starts.filter("group != led").filter(F.col("left") >= F.col("far") - F.col("n") / 4).alias("x").join(partners.alias("y"), ["lead", "member"])
              .filter("x.group != y.group").filter(F.least("x.left", "y.left") >= needed)
              .select("lead", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    of = lambda side: near.select("lead", F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("difference").alias(f"d_{side}"))
+    of = lambda side: near.select("lead", F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("group").alias(f"group_{side}"), F.col("difference").alias(f"d_{side}"))
     both = work.save(pairs, f"{step}-near-pairs").join(of("a"), ["lead", "a"]).join(of("b"), ["lead", "b"])
     apart = F.size("d_a") + F.size("d_b") - 2 * F.size(F.array_intersect("d_a", "d_b"))
     total = F.col("n_a") + F.col("n_b")
-    return both.filter(100 * (total - apart) >= PERCENT * (total + apart)).select("a", "b").distinct()
+    linked = both.filter(100 * (total - apart) >= PERCENT * (total + apart))
+    # One link joins two groups.
+    return linked.groupBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b")).agg(F.min(F.struct("a", "b")).alias("link")).select("link.a", "link.b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -222,7 +221,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
             _, exact = _measured(rest, rows, docs, work, step)
             links = work.save(links.union(_by_difference(near, groups, work, step)).union(exact.filter("linked").select("a", "b")), f"{step}-links")
-            work.drop(*(f"{step}-{x}" for x in ("grouped", "pairs", "ids", "sets", "measured", "texts", "exact", "near", "starts", "near-pairs")))
+            work.drop(*(f"{step}-{x}" for x in ("grouped", "pairs", "ids", "sets", "measured", "texts", "exact", "near", "near-pairs")))
         groups = components(links, work, "final").withColumnRenamed("node", "id")
 
         members = rows.select("doc_id", "text_key", "n", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
