@@ -189,12 +189,13 @@ def pack(docs: DataFrame, model: str, capacity: int = CAPACITY) -> DataFrame:
     slices, a very long one by itself. ``model`` is the text of a tokenizer file that drops white space.
     """
     with Workspace(docs.sparkSession) as work:
-        pieces = work.save(token_pieces(docs, model, capacity), "pieces")
+        # The result is read from the saved pieces and their numbers, which stay.
+        pieces = work.save(token_pieces(docs, model, capacity), "pieces", keep=True)
         made = work.save(pieces.groupBy("part", "length").agg(F.count("*").alias("n")), "made")
         counts = {r["length"]: r["n"] for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
         places = docs.sparkSession.sparkContext.broadcast(_places(plan(counts, capacity)))
         earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-        begins = broadcast_if_small(work.save(made.select("part", "length", F.coalesce(earlier, F.lit(0)).alias("begin")), "begins"))
+        begins = broadcast_if_small(work.save(made.select("part", "length", F.coalesce(earlier, F.lit(0)).alias("begin")), "begins", keep=True))
         numbered = pieces.join(begins, ["part", "length"]).select(
             "doc_id", "piece", "start", "length", "ids", (F.col("begin") + F.col("nth")).alias("number"))
 
@@ -210,7 +211,7 @@ def pack(docs: DataFrame, model: str, capacity: int = CAPACITY) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(table["sequence"][row] + within // each), pa.array(table["offset"][row] + within % each * length)],
                                                  ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
-        return work.save(numbered.mapInArrow(place, "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long"), "result", keep=True)
+        return numbered.mapInArrow(place, "doc_id long, piece int, start long, length long, ids array<int>, sequence_id long, offset long")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
