@@ -29,7 +29,8 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 # Distinct words whose ids a task remembers before it starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 400_000
+WORDS_AT_ONCE = 5_000
 
 
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
@@ -57,7 +58,9 @@ class WordEncoder:
             self._forget()
         new = [i for i, x in enumerate(hashes) if x not in self.known]
         words = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The tokenizer's own results take about a kilobyte a word, so only some are held at a time.
+        ids = [e.ids for i in range(0, len(words), WORDS_AT_ONCE)
+               for e in self.tokenizer.encode_batch_fast(words[i : i + WORDS_AT_ONCE], add_special_tokens=False)]
         self.known.update(zip((hashes[i] for i in new), range(len(self.known), len(self.known) + len(new))))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.int32)])
