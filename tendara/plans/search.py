@@ -212,7 +212,8 @@ def expert_search(t: Tables, specialization: str | None = None, city: str | None
     """Verified experts with their names, badge holders first, then by years of
     experience (unknown ones first). Specialization is an exact element, city a
     case-insensitive substring; search covers name, biography and title."""
-    e = t.expert_profiles.filter(is_true("verified"))
+    # The report shows when the user joined, not when the profile was made.
+    e = t.expert_profiles.drop("created_at").filter(is_true("verified"))
     if specialization is not None:
         e = e.filter(F.array_contains("specializations", specialization))
     if city is not None:
