@@ -150,7 +150,7 @@ def _chosen_quotes(t: Tables, awarded_only: bool) -> DataFrame:
     order = [~F.col("status").eqNullSafe("awarded"), F.col("price_sar").isNull(), F.col("price_sar"),
              F.col("submitted_at").isNull(), F.col("submitted_at"), F.col("response_id")]
     return first_per_key(q.withColumnRenamed("id", "response_id"), ["rfq_id"], order,
-                         ["response_id", "price_sar", "supplier_company_id"])
+                         ["response_id", "price_sar", "supplier_company_id", "lead_time_days"])
 
 
 def price_documents(t: Tables) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import accounts, batch, changes, integrity, policies, rfq, scoring, search
-from tendara.sources import change_log
+from tendara.plans import (accounts, batch, billing, changes, directory, documents, integrity, market, policies, rfq,
+                           scoring, search)
+from tendara.sources import change_log, supplier_list
 from tendara.sources import tables as table_source
 from tendara.sources.commits import VersionedTables
 from tendara.sources.tables import Tables
@@ -334,3 +335,61 @@ def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
     store = VersionedTables(spark, source.scratch_folder(spark, "change-batch"))
     batch.commit_change_batch(Tables(spark, root), store)
     return store.read()["request_outcomes"]
+
+
+def _stored(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables, written together as one version to a new folder and read back."""
+    store = VersionedTables(spark, source.scratch_folder(spark, name))
+    store.commit(tables)
+    return store.read()
+
+
+def bill_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices for all months without one, stored with their ledger entries."""
+    invoices = billing.bill_subscriptions(Tables(spark, root))
+    stored = _stored(spark, "billing", {"invoices": invoices, "billing_ledger": billing.ledger_entries(invoices)})
+    return stored["invoices"].select("subscription_id", "billing_date", "company_id", "invoice_number", "subtotal",
+                                     "vat", "total")
+
+
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    """What is open on every invoice, stored with the corrected invoices and the payments of no invoice."""
+    t = Tables(spark, root)
+    settled = billing.reconcile_payments(t)
+    return _stored(spark, "reconciliation", {
+        "settled": settled, "invoices": billing.corrected_invoices(t, settled),
+        "unmatched_payments": billing.unmatched_payments(t)})["settled"]
+
+
+def failed_payment_downgrades(spark: SparkSession, root: str) -> DataFrame:
+    return billing.failed_payment_downgrades(Tables(spark, root))
+
+
+def revenue_movements(spark: SparkSession, root: str) -> DataFrame:
+    return billing.revenue_movements(Tables(spark, root))
+
+
+def price_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return market.price_statistics(Tables(spark, root))
+
+
+def quote_and_invoice_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The figures of all quotations and invoices, stored with their printable pages."""
+    rows = documents.quote_and_invoice_documents(Tables(spark, root))
+    return _stored(spark, "documents", {"documents": rows, "pages": documents.printable(rows)})["documents"]
+
+
+def resolve_supplier_entities(spark: SparkSession, root: str) -> DataFrame:
+    """The entity of every supplier record, stored with the entities that need a look."""
+    entities = directory.resolve_supplier_entities(Tables(spark, root))
+    return _stored(spark, "entities", {
+        "entities": entities, "repeated_accounts": directory.repeated_accounts(entities),
+        "listed_with_account": directory.listed_with_account(entities)})["entities"]
+
+
+def import_supplier_list(spark: SparkSession, root: str) -> DataFrame:
+    """Imports the suppliers of the outreach list that have no account yet."""
+    t = Tables(spark, root)
+    new = directory.listed_without_account(directory.resolve_supplier_entities(t))
+    tables = supplier_list.import_supplier_list(t.supplier_outreach, new)
+    return supplier_list.imported_suppliers(_stored(spark, "supplier-list", tables))
