@@ -186,6 +186,12 @@ def issue_invoices(t: Tables, as_of: dt.date = dt.date(2026, 10, 1)) -> DataFram
         "rfq_id", "response_id", "supplier_company_id", "invoice_number", "subtotal", "vat", "total", "status")
 
 
+def refused_invoices(invoices: DataFrame) -> DataFrame:
+    """Awards that `issue_invoices` gave no invoice, with the reason."""
+    return invoices.filter(F.col("status") == "rejected").select(
+        "rfq_id", "response_id", "total", F.lit(f"the total exceeds {MAX_INVOICE_TOTAL}, the most an invoice can hold").alias("reason"))
+
+
 def invoice_history(t: Tables, keys: DataFrame | None = None, n: int = 24,
                     as_of: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
     """Each invoicing company's n latest issued invoices, newest first.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tendara.plans import (accounts, batch, billing, changes, directory, documents, integrity, market, policies, rfq,
+from tendara.plans import (accounts, alerts, batch, billing, changes, directory, documents, integrity, market, policies, rfq,
                            scoring, search)
 from tendara.sources import change_log, supplier_list
 from tendara.sources import tables as table_source
@@ -18,6 +18,13 @@ from tendara.sources.tables import Tables
 from tendara.streaming import emergencies, rfq_state, source, views
 
 
+def _stored(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables, written together as one version to a new folder and read back."""
+    store = VersionedTables(spark, source.scratch_folder(spark, name))
+    store.commit(tables)
+    return store.read()
+
+
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
     return table_source.load_tables(spark, root)
 
@@ -87,7 +94,9 @@ def price_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return rfq.issue_invoices(Tables(spark, root))
+    """Invoices of all awards, stored with the awards that were refused one and why."""
+    invoices = rfq.issue_invoices(Tables(spark, root))
+    return _stored(spark, "invoices", {"invoices": invoices, "refused": rfq.refused_invoices(invoices)})["invoices"]
 
 
 def invoice_history(spark: SparkSession, root: str) -> DataFrame:
@@ -337,13 +346,6 @@ def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
     return store.read()["request_outcomes"]
 
 
-def _stored(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables, written together as one version to a new folder and read back."""
-    store = VersionedTables(spark, source.scratch_folder(spark, name))
-    store.commit(tables)
-    return store.read()
-
-
 def bill_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     """Invoices for all months without one, stored with their ledger entries."""
     invoices = billing.bill_subscriptions(Tables(spark, root))
@@ -393,3 +395,10 @@ def import_supplier_list(spark: SparkSession, root: str) -> DataFrame:
     new = directory.listed_without_account(directory.resolve_supplier_entities(t))
     tables = supplier_list.import_supplier_list(t.supplier_outreach, new)
     return supplier_list.imported_suppliers(_stored(spark, "supplier-list", tables))
+
+
+def alert_emergency_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers to alert to new emergencies, stored with a pending notice for each."""
+    t = Tables(spark, root)
+    found = alerts.alert_emergency_suppliers(t)
+    return _stored(spark, "alerts", {"alerts": found, "notices": alerts.emergency_notices(t, found)})["alerts"]

@@ -5,12 +5,13 @@ import decimal
 
 import pytest
 
-from tendara.plans import billing, documents, market
+from tendara.plans import alerts, billing, documents, market, rfq
 from tendara.sources.schemas import TABLE_DDL
 from tendara.sources.tables import Tables
 from tests.conftest import assert_same, rows_of_duck, rows_of_spark
 
 CASES = {
+    "alert_emergency_suppliers": (alerts.alert_emergency_suppliers, alerts.ALERT_EMERGENCY_SUPPLIERS_SQL),
     "reconcile_payments": (billing.reconcile_payments, billing.RECONCILE_PAYMENTS_SQL),
     "revenue_movements": (billing.revenue_movements, billing.REVENUE_MOVEMENTS_SQL),
     "price_statistics": (market.price_statistics, market.PRICE_STATISTICS_SQL),
@@ -63,3 +64,21 @@ def test_texts_in_documents_are_escaped(spark):
                        '&lt;' supplier_name, CAST(NULL AS INT) lead_time_days, 1.00 subtotal, 0.15 vat, 1.15 total""")
     page = documents.printable(row).first().page
     assert "<td>A &amp; B &lt;b&gt;</td>" in page and "<td>&amp;lt;</td>" in page and "<td>—</td>" in page
+
+
+def test_refused_invoices_have_a_reason(spark, sf001):
+    t = Tables(spark, sf001)
+    award = t.rfq_responses.filter("status = 'awarded' AND price_sar IS NOT NULL").join(
+        t.rfqs.filter("status = 'awarded'").selectExpr("id AS rfq_id"), "rfq_id", "left_semi").first()
+    dear = t.rfq_responses.filter(f"rfq_id = '{award.rfq_id}'").selectExpr(
+        "* EXCEPT (price_sar)", "CAST(99000000 AS DECIMAL(12,2)) AS price_sar")
+    refused = rfq.refused_invoices(rfq.issue_invoices(t.replace(rfq_responses=dear))).collect()
+    assert [(r.rfq_id, "exceeds 99999999.99" in r.reason) for r in refused] == [(award.rfq_id, True)]
+
+
+def test_each_alerted_supplier_has_a_pending_notice(spark, sf001):
+    t = Tables(spark, sf001)
+    found = alerts.alert_emergency_suppliers(t)
+    notices = alerts.emergency_notices(t, found).collect()
+    assert sorted(n.company_id for n in notices) == sorted(r.company_id for r in found.collect())
+    assert {n.status for n in notices} <= {"pending"}
