@@ -60,6 +60,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """(first row, texts) runs of at most ``most`` bytes, or one longer text."""
     _, offsets = utf8(texts)
@@ -97,16 +102,6 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     return Words(span_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
-def lower_spans(texts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Spans of the texts' bytes as strings, A-Z as a-z."""
-    data, _ = utf8(texts)
-    sizes = ends - starts
-    to = np.cumsum(sizes)
-    spots = np.arange(to[-1] if len(to) else 0) + np.repeat(starts - (to - sizes), sizes)
-    offsets = np.concatenate([[0], to]).astype(np.int32)
-    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[spots]]))
-
-
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` successive words; a shorter sequence is one run, an empty one none."""
     n = len(hashes)

@@ -10,6 +10,7 @@ import re
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tendara.llm import (archive, chat, decontamination, hashing, jaccard_join, language_model, licences, pieces, quality_rules,
                          substring_dedup, url_rules)
@@ -197,6 +198,16 @@ def test_language_model_scores(spark, texts):
     assert by_id[5].held_out and by_id[5].score > -0.5 * len(text)
 
 
+def test_language_model_reads_across_words(spark):
+    docs = [(i, "red fish blue bird " * 20) for i in range(1, 20)] + [(20, "red fish blue bird"), (21, "bird blue fish red"), (22, ""), (23, None)]
+    score = lambda: {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 20).collect()}
+    whole = score()
+    assert whole[20] > whole[21] + 1 and whole[22] == whole[23] < 0
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_model, "MODEL_ROWS", 20)  # several passes
+        assert score() == pytest.approx(whole)
+
+
 def test_licence_notices(spark, texts):
     notice = "Released under the MIT License."
     docs = spark.createDataFrame(texts + [(200, f"some text\n{notice}\nmore", "x"), (201, "Licensed under the Apache License, Version 2.0.", "x")], DOCS)
