@@ -31,6 +31,8 @@ TOKENIZER = "word_bpe_49k.json"
 # Distinct words whose ids a task remembers before it starts anew.
 MOST_WORDS = 400_000
 WORDS_AT_ONCE = 5_000
+# Texts are encoded in slices of this many bytes (or one longer text): a task's arrays are several times as large.
+SLICE_BYTES = 512 << 10
 
 
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
@@ -65,6 +67,11 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(ids), np.int32)])
 
+    def slices(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """First row, number of texts and ``encode``'s answer for each slice of the texts."""
+        for row, part in hashing.slices(texts, SLICE_BYTES):
+            yield row, len(part), *self.encode(part)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row and where each text's begin, each text ending in END_ID."""
         data, offsets = hashing.utf8(texts)
@@ -100,11 +107,10 @@ def token_pieces(docs: DataFrame, model: str, capacity: int) -> DataFrame:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part, made = WordEncoder(model), uuid.uuid4().int >> 65, np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for row, texts in hashing.slices(batch.column(1)):
-                ids, offsets = encoder.encode(texts)
+            for row, n, ids, offsets in encoder.slices(batch.column(1)):
                 lengths = np.diff(offsets)
                 pieces = -(-lengths // capacity)
-                document = np.repeat(np.arange(len(texts)), pieces)
+                document = np.repeat(np.arange(n), pieces)
                 piece = np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 length = np.minimum(lengths[document] - piece * capacity, capacity)
                 order = np.argsort(length, kind="stable")
@@ -113,7 +119,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int) -> DataFrame:
                 nth[order] = np.arange(len(length)) - np.repeat(first - made[size], count)
                 made[size] += count
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(length), part)), pa.array(nth), batch.column(0).slice(row, len(texts)).take(pa.array(document)), pa.array(piece, pa.int32()),
+                    pa.array(np.full(len(length), part)), pa.array(nth), batch.column(0).slice(row, n).take(pa.array(document)), pa.array(piece, pa.int32()),
                     pa.array(piece * capacity), pa.array(length), pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()), pa.array(ids))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "part long, nth long, doc_id long, piece int, start long, length long, ids array<int>")

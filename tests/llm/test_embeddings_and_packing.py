@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -101,3 +103,14 @@ def test_packed_ids_read_back(spark):
     assert all(whole[r.sequence_id][r.offset : r.offset + r.length] == r.ids for r in found.collect())
     assert max(map(len, whole.values())) <= 128 and sum(map(len, whole.values())) == found.agg(F.sum("length")).first()[0]
     assert packing.pack(docs.limit(0), model).count() == 0
+
+
+def test_encoding_many_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"word{i % 997}" for i in range(k, k + 2000)) for k in range(300)])
+    encoder = packing.WordEncoder(packing.read_tokenizer())
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    encoded = sum(n for _, n, _, _ in encoder.slices(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert encoded == len(texts) and peak < 5 * texts.nbytes
