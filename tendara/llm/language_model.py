@@ -29,6 +29,8 @@ from tendara.llm.workspace import Workspace, broadcast_if_small
 DEPTH = 4
 # Documents are handled in chunks of this many bytes (or one longer text), each with its own word list.
 CHUNK_BYTES = 4 << 20
+# Chunks take several MB each, so files hold only a few.
+FILE_CHUNKS = 4
 # So many scored events (16 bytes each) are sent to the tasks at once; a larger model takes several passes over the texts.
 MODEL_ROWS = 4_000_000
 # No UTF-8 text has this byte: it ends each text, and stands before its start.
@@ -161,13 +163,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         work.drop("events", "decisions", *(f"depth-{depth}" for depth in range(DEPTH + 1)))
         trees = _text_scores(docs, scored, work)
 
-        chunks = work.save(_chunks(docs), "chunks")
+        chunks = work.save(_chunks(docs), "chunks", file_rows=FILE_CHUNKS)
         texts, total = chunks.select(F.coalesce(F.sum(F.size(F.filter("held", lambda x: ~x))), F.lit(0)),
                                      F.coalesce(F.sum(F.aggregate("trained", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
         same = Window.partitionBy("word")
         counted = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "trained")).alias("place", "x")).select("chunk", "place", F.col("x.words").alias("word"), "x.trained")
                    .select("chunk", "place", F.sum("trained").over(same).alias("n"), (F.col("chunk") == F.min("chunk").over(same)).alias("first")).filter("n > 0"))
-        answers = work.save(counted.groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"), F.count_if("first").alias("seen")), "answers")
+        answers = work.save(counted.groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("answers"), F.count_if("first").alias("seen")), "answers", file_rows=FILE_CHUNKS)
         seen = answers.select(F.coalesce(F.sum("seen"), F.lit(0))).first()[0] + (texts > 0)
         total += texts
 

@@ -43,9 +43,13 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, df: DataFrame, name: str, keep: bool = False) -> DataFrame:
+    def save(self, df: DataFrame, name: str, keep: bool = False, file_rows: int = 0) -> DataFrame:
+        """``df``, written and read again; ``file_rows`` bounds the rows of a file (0: any number).
+
+        Files are written and read thousands of rows at a time, which is too much for rows of several MB.
+        """
         path = self.path(name)
-        df.write.parquet(path)
+        df.write.option("maxRecordsPerFile", file_rows).parquet(path)
         if not keep:
             self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)

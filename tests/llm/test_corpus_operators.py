@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tendara.llm import (archive, chat, decontamination, hashing, jaccard_join, language_model, licences, pieces, quality_rules,
                          substring_dedup, url_rules)
+from tendara.llm.workspace import Workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, words string"
@@ -208,6 +209,22 @@ def test_language_model_reads_across_words(spark):
         assert score() == pytest.approx(whole)
 
 
+def test_language_model_keeps_few_chunks_in_a_file(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 10)
+    most, save = {}, Workspace.save
+
+    def spy(work, df, name, **options):
+        saved = save(work, df, name, **options)
+        if name in ("chunks", "answers"):
+            most[name] = saved.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", spy)
+    docs = spark.createDataFrame([(i, f"valve number {i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    assert language_model.score_documents(docs, F.lit(False)).count() == 40
+    assert set(most) == {"chunks", "answers"} and max(most.values()) <= 4
+
+
 def test_licence_notices(spark, texts):
     notice = "Released under the MIT License."
     docs = spark.createDataFrame(texts + [(200, f"some text\n{notice}\nmore", "x"), (201, "Licensed under the Apache License, Version 2.0.", "x")], DOCS)
