@@ -5,11 +5,16 @@ are runs of PARAGRAPH words that start where the text itself says so: at the sma
 hash of any REACH successive starts. Two documents that share PARAGRAPH + REACH - 1 words in a row
 (51) therefore share at least one whole paragraph, wherever it stands.
 
-Paragraphs are similar if their sets of word n-grams are, by PERCENT. At this length that allows one
-n-gram to differ, which can only be the first or the last: similar paragraphs share all words but
-one, in a row, and are found by the hash of those. The exception are loops, paragraphs that have
-three words in a row twice. Bands of MinHash values make similar loops collide (ROWS values each;
-95 % of the pairs at a similarity of 0.8), and all that collide are compared n-gram by n-gram.
+Paragraphs are similar if their sets of word n-grams are, by PERCENT. Bands of MinHash values (ROWS
+each) make similar ones collide. The n-grams are dealt over as many bins as there are values, and
+each value is the smallest of one bin. At this length one n-gram of each set may differ, which
+changes two bins and so two bands at most: similar paragraphs always collide in a third one.
+
+What collides is compared. One differing n-gram can only be the first or the last, so similar
+paragraphs have all words but one in common, in a row. The exception are loops, paragraphs that have
+three words in a row twice. Their sets are smaller and leave bins empty, so they also have bands of
+values over all their n-grams (95 % of the pairs at a similarity of 0.8 collide), and those that
+collide there are compared n-gram by n-gram.
 
 Components of similar paragraphs form one repeated passage. Of each, the document with the
 smallest id keeps its copy. The others lose theirs, with all words before and after it that
@@ -74,36 +79,47 @@ def paragraph_starts(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 class Paragraphs(NamedTuple):
-    """Paragraphs of several texts (start, content hash, hashes of all words but the last or first), and which are loops."""
+    """Paragraphs of several texts (start, content hash, hashes of all words but the last or first, bands), and which are loops."""
 
     at: np.ndarray
     whole: np.ndarray
     near: np.ndarray
-    loops: np.ndarray
     bands: np.ndarray
+    loops: np.ndarray
+    loop_bands: np.ndarray
     members: np.ndarray
 
 
+def _banded(least: list[np.ndarray]) -> np.ndarray:
+    """A key for each band of ROWS successive MinHash values."""
+    keys = []
+    for band in range(BANDS):
+        key = np.full(len(least[0]), band, np.uint64)
+        for row in range(ROWS):
+            key = hashing.mix(key * np.uint64(31) + least[band * ROWS + row])
+        keys.append(key)
+    return np.stack(keys, 1)
+
+
 def _signatures(found: hashing.Words) -> Paragraphs:
-    """The paragraphs of several texts; ``bands`` and ``members`` (word n-grams) have a row for each loop only."""
+    """The paragraphs of several texts; ``loop_bands`` and ``members`` (word n-grams) have a row for each loop only."""
     words = found.hashes
     if len(words) < PARAGRAPH:
         none = np.zeros(0, np.uint64)
-        return Paragraphs(np.zeros(0, np.int64), none, none.reshape(0, 2), np.zeros(0, np.int64), none.reshape(0, BANDS), none.reshape(0, MEMBERS))
+        return Paragraphs(np.zeros(0, np.int64), none, none.reshape(0, 2), none.reshape(0, BANDS), np.zeros(0, np.int64), none.reshape(0, BANDS),
+                          none.reshape(0, MEMBERS))
     shingles = hashing.window_hashes(words, hashing.SHINGLE_WORDS)
     at = paragraph_starts(shingles, found.first)
     near = np.stack([hashing.span_hashes(words, at + k, at + k + PARAGRAPH - 1) for k in (0, 1)], 1)
+    # Paragraphs start at small hashes, so those are spread anew before they choose a bin.
+    members = hashing.mix(shingles ^ _SEEDS[0])[at[:, None] + np.arange(MEMBERS)]
+    bins = members % np.uint64(BANDS * ROWS)
+    bands = _banded([np.where(bins == i, members, ~np.uint64(0)).min(1) for i in range(BANDS * ROWS)])
     triples = np.sort(hashing.window_hashes(words, 3)[at[:, None] + np.arange(PARAGRAPH - 2)], 1)
     loops = np.flatnonzero((triples[:, 1:] == triples[:, :-1]).any(1))
     members = shingles[at[loops][:, None] + np.arange(MEMBERS)]
     least = [((members ^ seed) * np.uint64(0xBF58476D1CE4E5B9) ^ (members >> np.uint64(29))).min(1) for seed in _SEEDS]
-    bands = []
-    for band in range(BANDS):
-        key = np.full(len(loops), band, np.uint64)
-        for row in range(ROWS):
-            key = hashing.mix(key * np.uint64(31) + least[band * ROWS + row])
-        bands.append(key)
-    return Paragraphs(at, hashing.span_hashes(words, at, at + PARAGRAPH), near, loops, np.stack(bands, 1), members)
+    return Paragraphs(at, hashing.span_hashes(words, at, at + PARAGRAPH), near, bands, loops, _banded(least), members)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -119,7 +135,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     """
     longs, lists = pa.list_(pa.int64()), pa.list_(pa.list_(pa.int64()))
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_words", pa.int32()), ("at", pa.list_(pa.int32())), ("whole", longs), ("near", lists),
-                        ("joints", longs), ("loop", longs), ("bands", lists), ("members", lists)])
+                        ("bands", lists), ("joints", longs), ("loop", longs), ("loop_bands", lists), ("members", lists)])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,28 +151,31 @@ def paragraphs(docs: DataFrame) -> DataFrame:
                 own = batch.slice(first, len(part))
                 long = lambda x: pa.array(x.view(np.int64))
                 columns = [(texts, pa.array(made.at - np.repeat(found.first[:-1], np.diff(texts)), pa.int32())), (texts, long(made.whole)), (texts, _lists(made.near)),
+                           (texts, _lists(made.bands)),
                            (texts + np.arange(len(texts), dtype=np.int32), long(joints)),
-                           (loops, long(made.whole[made.loops])), (loops, _lists(made.bands)), (loops, _lists(made.members))]
+                           (loops, long(made.whole[made.loops])), (loops, _lists(made.loop_bands)), (loops, _lists(made.members))]
                 yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), pa.array(np.diff(found.first), pa.int32()),
                                                   *(pa.ListArray.from_arrays(pa.array(a, pa.int32()), x) for a, x in columns)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         build, "doc_id long, text_key long, n_words int, at array<int>, whole array<long>, near array<array<long>>, "
-               "joints array<long>, loop array<long>, bands array<array<long>>, members array<array<long>>")
+               "bands array<array<long>>, joints array<long>, loop array<long>, loop_bands array<array<long>>, members array<array<long>>")
 
 
 def _similar(found: DataFrame, work: Workspace) -> DataFrame:
     """Links (a, b) that connect all similar paragraphs, directly or through others."""
-    keyed = (found.select(F.explode(F.arrays_zip("whole", "near")).alias("p")).select("p.whole", F.explode("p.near").alias("key")).distinct())
-    keyed = work.save(keyed, "near")
-    shared = keyed.groupBy("key").agg(F.min("whole").alias("a"), F.max("whole").alias("last")).filter("a != last").select("key", "a")
-    links = keyed.join(shared, "key").filter("whole != a").select("a", F.col("whole").alias("b"))
-
-    loops = (found.select(F.explode(F.arrays_zip("loop", "bands", "members")).alias("p")).select("p.*").dropDuplicates(["loop"])
-             .select("loop", F.array_distinct("members").alias("m"), "bands"))
+    banded = (found.select(F.explode(F.arrays_zip("whole", "near", "bands")).alias("p"))
+              .select("p.whole", "p.near", F.explode("p.bands").alias("band")))
+    several = work.save(banded.groupBy("band").agg(F.min("whole").alias("a"), F.max("whole").alias("last")).filter("a != last").select("band"), "bands")
+    met = work.save(banded.join(broadcast_if_small(several), "band", "left_semi").select("whole", "band", F.explode("near").alias("key")).distinct(), "near")
+    shared = met.groupBy("band", "key").agg(F.min("whole").alias("a"), F.max("whole").alias("last")).filter("a != last").select("band", "key", "a")
+    links = met.join(shared, ["band", "key"]).filter("whole != a").select("a", F.col("whole").alias("b"))
+
+    loops = (found.select(F.explode(F.arrays_zip("loop", "loop_bands", "members")).alias("p")).select("p.*").dropDuplicates(["loop"])
+             .select("loop", F.array_distinct("members").alias("m"), "loop_bands"))
     loops = work.save(loops, "loops")
-    banded = loops.select("loop", "m", F.explode("bands").alias("key"))
-    both = banded.join(banded.select("key", F.col("loop").alias("other"), F.col("m").alias("n")), "key").filter("loop < other")
+    looped = loops.select("loop", "m", F.explode("loop_bands").alias("key"))
+    both = looped.join(looped.select("key", F.col("loop").alias("other"), F.col("m").alias("n")), "key").filter("loop < other")
     common = F.size(F.array_intersect("m", "n"))
     alike = both.filter(100 * common >= PERCENT * (F.size("m") + F.size("n") - common)).select(F.col("loop").alias("a"), F.col("other").alias("b"))
     return links.union(alike)

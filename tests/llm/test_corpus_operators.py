@@ -94,6 +94,23 @@ def test_every_variant_of_a_common_paragraph_finds_its_like(spark):
     assert {(r.doc_id, r.removed) for r in found} == {(i, i % 2 == 1) for i in range(120)}
 
 
+def test_similar_paragraphs_always_collide():
+    rng = random.Random(6)
+    texts = []
+    for i in range(300):
+        words = [f"w{rng.randint(0, 10 ** 6)}" for _ in range(21)]
+        texts += [" ".join(x) for x in (words[:20], words[1:], [*words[:19], "other"], ["other", *words[1:20]])]
+    found = substring_dedup._signatures(hashing.words(pa.array(texts)))
+    assert len(found.at) == len(found.bands) == len(texts)
+    sets = [shingles(t) for t in texts]
+    for i in range(len(texts)):
+        for j in range(i - i % 4, i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                assert (found.bands[i] == found.bands[j]).any()
+    pairs = [(i, j) for i in range(0, len(texts), 4) for j in range(0, i, 4)]
+    assert not any((found.bands[i] == found.bands[j]).any() for i, j in pairs)
+
+
 @pytest.mark.parametrize("last", ["", None, "word", "one two three"])
 def test_paragraphs_before_a_short_last_text(last):
     text = sentence(random.Random(3), 200)
