@@ -40,8 +40,8 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
     reqs = reqs.persist()
     write_batch(reqs.select("request_id"), f"{out}/seen", batch_id)
     # Largest ts among rows received before each row: earlier batches, then this
-    # batch in arrival order (a distributed prefix maximum).
-    rows = max_before(batch.select(*LOG_COLUMNS), [F.col("received_at").asc(), F.col("request_id").asc()],
+    # batch in arrival order (a distributed prefix maximum). Bodies stay out of this sort.
+    rows = max_before(batch.select("request_id", "ts", "received_at"), [F.col("received_at").asc(), F.col("request_id").asc()],
                       "ts", "_before")
     if prior_max is not None:
         rows = rows.withColumn("_before", F.greatest(F.col("_before"), F.lit(prior_max)))
@@ -59,9 +59,9 @@ def state_batch(t: Tables, batch: DataFrame, batch_id: int, out: str, lateness:
     touched = events.filter((F.col("batch_id") == batch_id) & F.col("rfq_id").isNotNull()).select("rfq_id").distinct()
     events = events.join(touched, "rfq_id", "left_semi").select(*LOG_COLUMNS)
     # Only the touched RFQs can change; their state depends on their own rows only.
-    sub = t.replace(change_requests=events,
-                    rfqs=t.rfqs.join(touched.withColumnRenamed("rfq_id", "id"), "id", "left_semi"),
-                    rfq_responses=t.rfq_responses.join(touched, "rfq_id", "left_semi"))
+    # Kept events are distinct requests already.
+    sub = t.replace(rfqs=t.rfqs.join(touched.withColumnRenamed("rfq_id", "id"), "id", "left_semi"),
+                    rfq_responses=t.rfq_responses.join(touched, "rfq_id", "left_semi")).with_requests(events)
     write_batch(rfq_lifecycle_state(sub), f"{out}/state", batch_id)
 
 
