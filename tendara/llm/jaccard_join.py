@@ -9,7 +9,7 @@ n-gram near the start of both, so only those starts are indexed: one list of set
   have its group as their answer, so what is left to compare in the list are the sets outside its
   group: with the group's members and with each other. Sets near the first one are compared by
   their differences from it, which are short: what two sets don't share is what their differences
-  don't share. Sets far from it can't link to those linked to it. So a list of near copies costs
+  don't share. Sketches tell beforehand which pairs of sets are too different. Sets far from it can't link to those linked to it. So a list of near copies costs
   one comparison each, not one for every pair.
 
 Equal sets are one set to begin with. What passes is compared exactly, n-gram by n-gram.
@@ -35,8 +35,8 @@ BUCKET_BITS = 19
 # Counts are added up in so many sections.
 SECTIONS = 64
 FIRST_PARTNERS = 8
-# Sketch of a set: the parity of its members in each bit. Two sketches differ in no more bits than the sets in members.
-SKETCH_LONGS = 16
+# So many sets near a list's first one are compared pair by pair; more meet by their differences.
+FEW = 32
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -66,9 +66,22 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return np.concatenate([found.get(i, np.zeros((1 << BUCKET_BITS) // SECTIONS, np.int64)) for i in range(SECTIONS)])
 
 
-def _sketch(shingles: np.ndarray) -> list[int]:
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH_LONGS - 1)).astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of a set's members in each bit. Two sketches differ in no more bits than the sets in members.
+
+    The number of bits is a power of 2 and at least twice the set's size, so that sketches of large sets tell them apart too.
+    """
+    size = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    bits = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _sketches_apart(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ, the longer one folded once; null if it is over twice as long, as no linked sets' is."""
+    longs = F.least(F.size(a), F.size(b))
+    folded = lambda s: F.when(F.size(s) == longs, s).otherwise(
+        F.zip_with(F.slice(s, 1, longs), F.slice(s, longs + 1, F.size(s) - longs), lambda x, y: x.bitwiseXOR(y)))
+    return F.aggregate(F.zip_with(folded(a), folded(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
 
 
 def shingle_sets(docs: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -113,16 +126,17 @@ def _can_link(n: Column, m: Column, i: Column, j: Column) -> Column:
 def _measured(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspace, name: str, reach: int = 1) -> tuple[DataFrame, DataFrame]:
     """The pairs (a, b) of set ids with ``apart``, the least number of members that only one of them has, by their sketches.
 
-    Second, the pairs up to ``reach`` times as far apart as linked ones, with the members that only
-    one of the sets has as ``difference``, and whether they are ``linked``.
+    Second, the linked pairs. With a ``reach`` above 1, these are all pairs up to so many times as far
+    apart as linked ones, with the members that only one of the sets has as ``difference``, size and
+    sketch of b, and whether they are ``linked``.
     """
     pairs = work.save(pairs, f"{name}-pairs")
     ids = broadcast_if_small(work.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-ids"))
     sets = work.save(rows.join(ids, "id", "left_semi").select("id", "n", "sketch", "text_key").dropDuplicates(["id"]), f"{name}-sets")
     of = lambda side: sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"s_{side}"), F.col("text_key").alias(f"k_{side}"))
-    apart = sum((F.bit_count(F.get("s_a", F.lit(i)).bitwiseXOR(F.get("s_b", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
-    measured = work.save(pairs.join(of("a"), "a").join(of("b"), "b").select(
-        "a", "b", "k_a", "k_b", apart.alias("apart"), (apart <= reach * _most_apart(F.col("n_a"), F.col("n_b"))).alias("near")), f"{name}-measured")
+    both = pairs.join(of("a"), "a").join(of("b"), "b").withColumn("apart", _sketches_apart(F.col("s_a"), F.col("s_b")))
+    measured = work.save(both.select("a", "b", "k_a", "k_b", "n_b", "s_b", "apart", (F.col("apart") <= reach * _most_apart(F.col("n_a"), F.col("n_b"))).alias("near")),
+                         f"{name}-measured")
     likely = measured.filter("near")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,35 +152,47 @@ def _measured(pairs: DataFrame, rows: DataFrame, docs: DataFrame, work: Workspac
             .join(full.select(F.col("k").alias("k_b"), F.col("members").alias("m_b")), "k_b"))
     difference = F.concat(F.array_sort(F.array_except("m_b", "m_a")), F.array_sort(F.array_except("m_a", "m_b")))
     union = (F.size("m_a") + F.size("m_b") + F.size("difference")) / 2
-    exact = both.withColumn("difference", difference).select("a", "b", "difference", (100 * (union - F.size("difference")) >= PERCENT * union).alias("linked"))
+    exact = both.withColumn("difference", difference).withColumn("linked", 100 * (union - F.size("difference")) >= PERCENT * union)
+    exact = exact.select("a", "b", "n_b", "s_b", "difference", "linked") if reach > 1 else exact.filter("linked").select("a", "b")
     return measured, work.save(exact, f"{name}-exact")
 
 
-def _by_difference(near: DataFrame, groups: DataFrame, work: Workspace, step: str) -> DataFrame:
-    """Links (a, b) between sets by their differences from a common one, ``near`` (lead, id, n, difference).
+def _by_difference(near: DataFrame, differences: DataFrame, groups: DataFrame, work: Workspace, step: str) -> DataFrame:
+    """Links (a, b) between sets ``near`` (lead, id, n, sketch, far) a common one, by their ``differences`` (lead, id, difference) from it.
 
-    Only for pairs of which one isn't in the common set's group: such sets are so far from it that
-    their difference must share members with any set they link to. These stand near the start of
-    both, so only starts meet. Members that the common set lacks come first, as few others have them.
-    In the step "some", a set meets a few others for each member.
+    Only for pairs of which one isn't in the common set's group. Where few sets are near, sketches
+    tell which pairs may link, in the step "some". Where many are, those outside the group are so far
+    from the common set that their difference must share members with any set they link to. These
+    stand near the start of both, so only starts meet. Members that the common set lacks come first,
+    as few others have them. In the step "some", a set meets a few others for each member.
     """
     led = groups.select(F.col("id").alias("lead"), F.col("component").alias("led"))
     near = near.join(groups, "id", "left").join(led, "lead", "left").select(
-        "lead", "id", "n", "difference", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led"))
+        "lead", "id", "n", "sketch", "far", F.coalesce("component", "id").alias("group"), F.coalesce("led", "lead").alias("led"))
     near = work.save(near.join(near.filter("group != led").select("lead").distinct(), "lead", "left_semi"), f"{step}-near")
-    size = F.size("difference")
-    starts = near.select("lead", "id", "n", "group", "led", size.alias("far"), F.posexplode("difference").alias("at", "member")).withColumn("left", F.col("far") - F.col("at"))
+    many = near.groupBy("lead").count().filter(F.col("count") > FEW).select("lead")
+    pair = ["lead", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+
+    starts = near.join(many, "lead", "left_semi").drop("sketch").join(differences, ["lead", "id"]).select(
+        "lead", "id", "n", "group", "led", "far", F.posexplode("difference").alias("at", "member")).withColumn("left", F.col("far") - F.col("at"))
     # Any partner has at least so many of its members left at the first one that both have.
     partners = starts.filter(F.col("left") >= 4 * F.col("far") / 9 - 0.5)
     if step == "some":  # those nearest to the common set, which link to most others
         partners = partners.groupBy("lead", "member", F.pmod(F.xxhash64("id"), F.lit(FIRST_PARTNERS)).alias("part")).agg(
             F.min(F.struct("far", "id", "n", "left", "group")).alias("y")).select("lead", "member", "y.*")
-    needed = (F.col("x.far") + F.col("y.far") - _most_apart(F.col("x.n"), F.col("y.n"))) / 2
+    most = _most_apart(F.col("x.n"), F.col("y.n"))
     pairs = (starts.filter("group != led").filter(F.col("left") >= F.col("far") - F.col("n") / 4).alias("x").join(partners.alias("y"), ["lead", "member"])
-             .filter("x.group != y.group").filter(F.least("x.left", "y.left") >= needed)
-             .select("lead", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    of = lambda side: near.select("lead", F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("group").alias(f"group_{side}"), F.col("difference").alias(f"d_{side}"))
-    both = work.save(pairs, f"{step}-near-pairs").join(of("a"), ["lead", "a"]).join(of("b"), ["lead", "b"])
+             .filter("x.group != y.group").filter(F.least("x.left", "y.left") >= (F.col("x.far") + F.col("y.far") - most) / 2).select(*pair))
+    if step == "some":
+        few = near.join(many, "lead", "left_anti")
+        pairs = pairs.union(few.filter("group != led").alias("x").join(few.alias("y"), "lead").filter("x.group != y.group")
+                            .filter(_sketches_apart(F.col("x.sketch"), F.col("y.sketch")) <= most).select(*pair))
+    pairs = work.save(pairs.distinct(), f"{step}-near-pairs")
+
+    asked = broadcast_if_small(work.save(pairs.select("lead", F.explode(F.array("a", "b")).alias("id")).distinct(), f"{step}-near-ids"))
+    known = near.select("lead", "id", "n", "group").join(asked, ["lead", "id"], "left_semi").join(differences.join(asked, ["lead", "id"], "left_semi"), ["lead", "id"])
+    of = lambda side: known.select("lead", F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("group").alias(f"group_{side}"), F.col("difference").alias(f"d_{side}"))
+    both = pairs.join(of("a"), ["lead", "a"]).join(of("b"), ["lead", "b"])
     apart = F.size("d_a") + F.size("d_b") - 2 * F.size(F.array_intersect("d_a", "d_b"))
     total = F.col("n_a") + F.col("n_b")
     linked = both.filter(100 * (total - apart) >= PERCENT * (total + apart))
@@ -193,7 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         first = entries.filter("id != lead").filter(_can_link(*(F.col(x) for x in ("n", "lead_n", "at", "lead_at"))))
         measured, exact = _measured(first.select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct(), rows, docs, work, "first", reach=2)
         links = exact.filter("linked").select("a", "b")
-        near = exact.select(F.col("a").alias("lead"), F.col("b").alias("id"), "difference").join(rows.select("id", "n").dropDuplicates(["id"]), "id")
+        near = exact.select(F.col("a").alias("lead"), F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("s_b").alias("sketch"), F.size("difference").alias("far"))
+        differences = exact.select(F.col("a").alias("lead"), F.col("b").alias("id"), "difference")
 
         # How far each set is from its list's first one, at least, and exactly if it is near.
         unseen = F.col("n") + F.col("lead_n") - 2 * F.least(F.col("n") - F.col("at"), F.col("lead_n") - F.col("lead_at"))
@@ -220,8 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .filter("x.group != y.group" + (" and (y.group = y.led or x.id < y.id)" if step == "all" else "")))
             rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
             _, exact = _measured(rest, rows, docs, work, step)
-            links = work.save(links.union(_by_difference(near, groups, work, step)).union(exact.filter("linked").select("a", "b")), f"{step}-links")
-            work.drop(*(f"{step}-{x}" for x in ("grouped", "pairs", "ids", "sets", "measured", "texts", "exact", "near", "near-pairs")))
+            links = work.save(links.union(_by_difference(near, differences, groups, work, step)).union(exact), f"{step}-links")
+            work.drop(*(f"{step}-{x}" for x in ("grouped", "pairs", "ids", "sets", "measured", "texts", "exact", "near", "near-pairs", "near-ids")))
         groups = components(links, work, "final").withColumnRenamed("node", "id")
 
         members = rows.select("doc_id", "text_key", "n", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))

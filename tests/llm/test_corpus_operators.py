@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -71,6 +72,43 @@ def test_different_texts_with_null_or_equal_ids_all_stay(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_sketches_tell_large_sets_apart(spark):
+    rng = np.random.default_rng(2)
+    first = rng.integers(0, 2 ** 63, 5000, np.uint64)
+    rows, differ = [], []
+    for kept, size in ((4900, 5000), (4000, 5000), (3750, 4000), (3900, 4900), (0, 5000)):
+        other = np.concatenate([first[:kept], rng.integers(0, 2 ** 63, size - kept, np.uint64)])
+        rows.append((len(rows), *(jaccard_join._sketch(x).tolist() for x in (first, other))))
+        differ.append(5000 + size - 2 * kept)
+    frame = spark.createDataFrame(rows, "i int, a array<long>, b array<long>")
+    apart = [r.apart for r in frame.select("i", jaccard_join._sketches_apart(F.col("a"), F.col("b")).alias("apart")).orderBy("i").collect()]
+    assert all(x <= y for x, y in zip(apart, differ))
+    # Linked sets of these sizes differ in at most 1111 members.
+    assert apart[0] < 1111 < min(apart[1], apart[3], apart[4])
+
+
+@pytest.mark.parametrize("few", [0, 4, 32])
+def test_variants_near_a_common_text_link_as_in_all_pairs(spark, monkeypatch, few):
+    monkeypatch.setattr(jaccard_join, "FEW", few)
+    rng = random.Random(few)
+    rows = []
+    for base in range(6):
+        words = sentence(rng, 120).split(" ")
+        for i in range(10):
+            changed = list(words)
+            for _ in range(rng.randint(1, 5)):
+                changed[rng.randrange(120)] = f"new{rng.randint(0, 99)}"
+            rows.append((100 * base + i, " ".join(changed), "x"))
+    sets, group = [shingles(t) for _, t, _ in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    want = {d: min(e for h, (e, _, _) in zip(group, rows) if h == g) for g, (d, _, _) in zip(group, rows)}
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: r.component_id for r in found} == want
+
+
 def test_repeated_passages_stay_in_one_document(spark, texts):
     docs = spark.createDataFrame(texts, DOCS)
     found = substring_dedup.repeated_passages(docs).filter("doc_id between 60 and 62").collect()
