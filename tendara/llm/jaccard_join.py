@@ -9,8 +9,9 @@ n-gram near the start of both, so only those starts are indexed: one list of set
   have its group as their answer, so what is left to compare in the list are the sets outside its
   group: with the group's members and with each other. Sets near the first one are compared by
   their differences from it, which are short: what two sets don't share is what their differences
-  don't share. Sketches tell beforehand which pairs of sets are too different. Sets far from it can't link to those linked to it. So a list of near copies costs
-  one comparison each, not one for every pair.
+  don't share. Sketches tell beforehand which pairs are too different. Sets far from the first one
+  can't link to those linked to it. So a list of near copies costs one comparison each, not one for
+  every pair.
 
 Equal sets are one set to begin with. What passes is compared exactly, n-gram by n-gram.
 """
